@@ -98,9 +98,10 @@ def unparsed_lines(texts: DataFrame) -> DataFrame:
 def raw_records(texts: DataFrame) -> DataFrame:
     """One row per line: the seven fields when the whole line is a record,
     otherwise all NULL (trailing referrer/agent, truncated, blank, foreign)."""
-    full = texts.select("line_id", log_fields(F.col("text"), full=True).alias("_f"))
+    ids = [c for c in texts.columns if c == "line_id"]
+    full = texts.select(*ids, log_fields(F.col("text"), full=True).alias("_f"))
     return full.select(
-        "line_id",
+        *ids,
         *[field(F.col("_f"), name).alias(name) for name in ("host", "identity", "user", "time", "request")],
         field(F.col("_f"), "status").cast("int").alias("status"),
         field(F.col("_f"), "size").alias("size"),
