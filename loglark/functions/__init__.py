@@ -4,6 +4,8 @@ from loglark.functions.text import lenient_utf8, strip_final_cr, is_blank
 from loglark.functions.logformat import (
     LOG_PATTERN,
     log_fields,
+    log_parts,
+    is_record,
     field,
     size_value,
     request_tokens,
@@ -29,6 +31,8 @@ __all__ = [
     "is_blank",
     "LOG_PATTERN",
     "log_fields",
+    "log_parts",
+    "is_record",
     "field",
     "size_value",
     "request_tokens",

@@ -28,8 +28,9 @@ _SEP = "\n"
 _JOINED_GROUPS = _SEP.join(f"${i}" for i in range(1, 8))
 
 
-def log_fields(text: Column, full: bool = False) -> Column:
-    """ARRAY of the seven captured fields, or NULL when the line does not match.
+def log_parts(text: Column, full: bool = False) -> Column:
+    """ARRAY of the seven captured fields when the line matches, else a
+    one-element array; see :func:`is_record`.
 
     ``full=False`` accepts a line that *starts* with a record (trailing
     referrer and agent are ignored), as the file parser and the cleaner do.
@@ -38,8 +39,18 @@ def log_fields(text: Column, full: bool = False) -> Column:
     """
     tail = r"\z" if full else ".*"
     joined = F.regexp_replace(text, F.lit("(?s)" + LOG_PATTERN + tail), F.lit(_JOINED_GROUPS))
-    parts = F.split(joined, _SEP, -1)
-    return F.when(F.size(parts) == len(FIELD_NAMES), parts)
+    return F.split(joined, _SEP, -1)
+
+
+def is_record(parts: Column) -> Column:
+    """True when :func:`log_parts` matched."""
+    return F.size(parts) == len(FIELD_NAMES)
+
+
+def log_fields(text: Column, full: bool = False) -> Column:
+    """ARRAY of the seven captured fields, or NULL when the line does not match."""
+    parts = log_parts(text, full)
+    return F.when(is_record(parts), parts)
 
 
 def field(fields: Column, name: str) -> Column:

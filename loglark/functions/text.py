@@ -37,7 +37,8 @@ def lenient_utf8(raw: Column) -> Column:
     guarded = F.replace(text, F.lit(REPLACEMENT_CHAR), F.lit(_PLACEHOLDER))
     repaired = F.replace(F.make_valid_utf8(guarded), F.lit(REPLACEMENT_CHAR), F.lit(""))
     restored = F.replace(repaired, F.lit(_PLACEHOLDER), F.lit(REPLACEMENT_CHAR))
-    return strip_final_cr(restored)
+    # Nearly every line is valid already; only the others pay for the repair.
+    return strip_final_cr(F.when(F.is_valid_utf8(text), text).otherwise(restored))
 
 
 def is_blank(text: Column) -> Column:

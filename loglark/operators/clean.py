@@ -16,14 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglark.functions import field, log_fields
+from loglark.functions import field
+from loglark.operators.parse import matched_records
 
 _TSV_FIELDS = ("host", "identity", "user", "time", "request", "status")
 
 
 def clean_records(texts: DataFrame) -> DataFrame:
     """``line``: one tab-joined record per distinct record, sorted by bytes."""
-    fields = texts.select(log_fields(F.col("text")).alias("_f")).where(F.col("_f").isNotNull())
+    fields = matched_records(texts, ())
     size = field(F.col("_f"), "size")
     line = F.concat_ws(
         "\t",

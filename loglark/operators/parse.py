@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from loglark.functions import (
     field,
     is_blank,
+    is_record,
+    log_parts,
     iso_date,
     iso_month,
     log_fields,
@@ -43,6 +45,17 @@ RAW_COLUMNS = ("line_id", "host", "identity", "user", "time", "request", "status
 WAREHOUSE_COLUMNS = ("host", "identity", "user", "request", "status", "size", "log_date")
 
 
+def matched_records(texts: DataFrame, keep: list[str] | tuple[str, ...], full: bool = False) -> DataFrame:
+    """Rows of ``texts`` whose text is a record, with the seven fields as ``_f``.
+
+    The optional record is exploded (zero or one row per line) rather than
+    filtered: a filter on the match would be pushed below the projection and
+    evaluate the pattern a second time.
+    """
+    parts = texts.select(*keep, log_parts(F.col("text"), full).alias("_p"))
+    return parts.select(*keep, F.explode(F.when(is_record(F.col("_p")), F.array(F.col("_p")))).alias("_f"))
+
+
 def parse_records(texts: DataFrame) -> DataFrame:
     """Parsed log rows of decoded lines (``line_id, batch_id, line_no, text``).
 
@@ -50,9 +63,7 @@ def parse_records(texts: DataFrame) -> DataFrame:
     ``offset_seconds`` (the logged UTC offset, NULL when none was logged).
     Repeated lines are kept.
     """
-    matched = texts.select(
-        "line_id", "batch_id", "line_no", log_fields(F.col("text")).alias("_f")
-    ).where(F.col("_f").isNotNull())
+    matched = matched_records(texts, ("line_id", "batch_id", "line_no"))
     fields = matched.select(
         "line_id", "batch_id", "line_no",
         *[field(F.col("_f"), name).alias(name) for name in ("host", "identity", "user", "time", "request")],
@@ -89,7 +100,7 @@ def parsed_log(texts: DataFrame) -> DataFrame:
 
 def unparsed_lines(texts: DataFrame) -> DataFrame:
     """Lines the parser cannot read, with a reason: ``blank`` or ``unparsed``."""
-    return texts.where(log_fields(F.col("text")).isNull()).select(
+    return texts.where(~is_record(log_parts(F.col("text")))).select(
         "line_id", "batch_id", "line_no", "text",
         F.when(is_blank(F.col("text")), F.lit("blank")).otherwise(F.lit("unparsed")).alias("reason"),
     )

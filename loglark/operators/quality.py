@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglark.functions import field, is_blank, log_fields, parse_log_time, size_value
+from loglark.functions import field, is_blank, is_record, log_parts, parse_log_time, size_value
 
 _ONE = F.lit(1)
 
@@ -14,17 +14,17 @@ def parse_quality_per_landing(texts: DataFrame, batches: DataFrame) -> DataFrame
     """One row per landing (replaced and empty ones included): lines, parsed
     (starts with a record), full_match (is a record end to end), blank,
     undated (parsed, time unreadable) and bad_size (parsed, size not numeric)."""
-    flagged = texts.select(
+    matched = texts.select(
         "batch_id",
-        "text",
-        log_fields(F.col("text")).alias("_f"),
-    ).select(
-        "batch_id",
-        F.col("_f").isNotNull().alias("parsed"),
-        log_fields(F.col("text"), full=True).isNotNull().alias("full_match"),
+        is_record(log_parts(F.col("text"))).alias("parsed"),
+        log_parts(F.col("text")).alias("_f"),
+        is_record(log_parts(F.col("text"), full=True)).alias("full_match"),
         is_blank(F.col("text")).alias("blank"),
-        (F.col("_f").isNotNull() & parse_log_time(field(F.col("_f"), "time")).isNull()).alias("undated"),
-        (F.col("_f").isNotNull() & size_value(field(F.col("_f"), "size")).isNull()).alias("bad_size"),
+    )
+    flagged = matched.select(
+        "batch_id", "parsed", "full_match", "blank",
+        (F.col("parsed") & parse_log_time(field(F.col("_f"), "time")).isNull()).alias("undated"),
+        (F.col("parsed") & size_value(field(F.col("_f"), "size")).isNull()).alias("bad_size"),
     )
     per_batch = flagged.groupBy("batch_id").agg(
         F.count(_ONE).alias("lines"),

@@ -14,13 +14,48 @@ from loglark.sources.landings import current_lines, decode_lines
 from loglark.sources.scratch import scratch_path
 
 
-def ingest_landing(spark: SparkSession, raw_dir: str, table: str, batch_name: str, lines: DataFrame) -> int:
+def _days_of(texts: DataFrame) -> list:
+    """Distinct ``log_date`` values of decoded lines (a calendar-bounded list)."""
+    rows = warehouse_rows(raw_records(texts)).select("log_date").distinct().collect()
+    return [r["log_date"] for r in rows]
+
+
+def _on_days(df: DataFrame, days: list):
+    """Rows of ``df`` whose ``log_date`` is one of ``days`` (NULL included);
+    on the warehouse table this is a partition filter."""
+    values = [d for d in days if d is not None]
+    cond = F.col("log_date").isin(values) if values else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col("log_date").isNull()
+    return df.where(cond)
+
+
+def ingest_landing(spark: SparkSession, raw_dir: str, table: str, batch_name: str, lines: DataFrame,
+                   rows_before: int) -> int:
     """Land one file (replacing a file of the same name), reload the warehouse
-    from the whole raw directory, and return the table's row count."""
+    from the whole raw directory, and return the table's row count.
+
+    A reload replaces every day present in the raw directory with that day's
+    rows. Only the days of the new file and of the file it replaces can
+    change, so only those days are rewritten (the other days would be
+    rewritten with identical rows); the rows come from the whole directory.
+    The row count is kept from ``rows_before`` with partition-pruned counts of
+    the rewritten days before and after the write.
+    """
+    target = f"{raw_dir.rstrip('/')}/{batch_name}"
+    try:
+        old_days = _days_of(files.read_raw_directory(spark, target))
+    except AnalysisException:
+        old_days = []
     files.land_file(raw_dir, batch_name, lines)
-    rows = warehouse_rows(raw_records(files.read_raw_directory(spark, raw_dir)))
+    days = sorted(set(old_days) | set(_days_of(files.read_raw_directory(spark, target))), key=lambda d: (d is None, d))
+    if not days:
+        return rows_before
+    before = _on_days(spark.table(table), days).count()
+    rows = _on_days(warehouse_rows(raw_records(files.read_raw_directory(spark, raw_dir))), days)
     warehouse.load_processed_table(spark, table, rows)
-    return spark.table(table).count()
+    after = _on_days(spark.table(table), days).count()
+    return rows_before - before + after
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +70,12 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = batches.orderBy("landed_at", "batch_id").select("batch_id", "batch_name").toLocalIterator()
     table = new_warehouse(spark, data_dir)
     raw_dir = scratch_path(spark, "raw")
+    total = spark.table(table).count()
     report = []
     for landing in arrivals:
         batch_lines = lines.where(F.col("batch_id") == landing["batch_id"]).select("line_no", "line")
-        report.append((landing["batch_id"], ingest_landing(spark, raw_dir, table, landing["batch_name"], batch_lines)))
+        total = ingest_landing(spark, raw_dir, table, landing["batch_name"], batch_lines, total)
+        report.append((landing["batch_id"], total))
     return spark.createDataFrame(report, "batch_id BIGINT, total_rows BIGINT")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglark.operators.parse import parsed_log, raw_records
 from loglark.plans.inputs import texts
-from loglark.plans.table_jobs import load_processed_logs
+from loglark.plans.table_jobs import shared_warehouse
 
 # The six classic analyses over the warehouse table, by name.
 NAMED_ANALYSES = {
@@ -42,7 +42,7 @@ NAMED_ANALYSES = {
 
 def register_log_views(spark: SparkSession, data_dir: str) -> None:
     """Register ``processed_logs``, ``parsed_logs`` and ``raw_logs``."""
-    load_processed_logs(spark, data_dir).createOrReplaceTempView("processed_logs")
+    shared_warehouse(spark, data_dir).createOrReplaceTempView("processed_logs")
     current = texts(spark, data_dir)
     parsed_log(current).createOrReplaceTempView("parsed_logs")
     raw_records(current).createOrReplaceTempView("raw_logs")

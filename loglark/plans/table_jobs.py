@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,10 @@ def clean_access_logs(spark: SparkSession, data_dir: str, out: str | None = None
     return files.read_lines(spark, out, "line")
 
 
-def new_warehouse(spark: SparkSession, data_dir: str, storage: str = "parquet") -> str:
+def new_warehouse(spark: SparkSession, data_dir: str, storage: str = "parquet", name: str | None = None) -> str:
     """Create a warehouse table in the scratch folder holding the data folder's
     earlier warehouse state (``processed_logs``). Returns its name."""
-    name = unique_name("processed_logs")
+    name = name or unique_name("processed_logs")
     warehouse.create_processed_table(spark, name, scratch_path(spark, "warehouse"), storage)
     warehouse.load_processed_table(spark, name, tables.processed_logs(spark, data_dir))
     return name
@@ -72,48 +74,75 @@ def current_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_rows(raw_records(texts(spark, data_dir))).drop("line_id")
 
 
-def load_processed_logs(spark: SparkSession, data_dir: str, storage: str = "parquet") -> DataFrame:
-    """Load every current raw line into the warehouse, replacing the days they
-    hold and keeping the others; returns the table."""
-    name = new_warehouse(spark, data_dir, storage)
+def load_warehouse(spark: SparkSession, data_dir: str, storage: str = "parquet", name: str | None = None) -> str:
+    """Create the warehouse from its earlier state and load every current raw
+    line into it, replacing the days they hold and keeping the others."""
+    name = new_warehouse(spark, data_dir, storage, name)
     warehouse.load_processed_table(spark, name, current_warehouse_rows(spark, data_dir))
-    return spark.table(name)
+    return name
+
+
+def load_processed_logs(spark: SparkSession, data_dir: str, storage: str = "parquet") -> DataFrame:
+    """The warehouse table after loading the current raw lines."""
+    return spark.table(load_warehouse(spark, data_dir, storage))
 
 
 def load_processed_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_processed_logs(spark, data_dir, storage="text")
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    """A fingerprint of the data folder's inputs (paths, sizes, modification times)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in (tables.LOG_LINES, tables.LOG_BATCHES, tables.PROCESSED_LOGS):
+        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def shared_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse table loaded from the data folder, loaded once per session
+    and input state and then shared by every analysis (load once, query often)."""
+    name = f"processed_logs_{_input_state(spark, data_dir)}"
+    if not spark.catalog.tableExists(name):
+        staging = load_warehouse(spark, data_dir)
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    return spark.table(name)
+
+
 def top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.top_requests(load_processed_logs(spark, data_dir))
+    return warehouse_analyses.top_requests(shared_warehouse(spark, data_dir))
 
 
 def top_paths_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.top_paths_processed(load_processed_logs(spark, data_dir))
+    return warehouse_analyses.top_paths_processed(shared_warehouse(spark, data_dir))
 
 
 def requests_per_log_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.requests_per_log_date(load_processed_logs(spark, data_dir))
+    return warehouse_analyses.requests_per_log_date(shared_warehouse(spark, data_dir))
 
 
 def unique_hosts_per_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.unique_hosts_per_month_name(load_processed_logs(spark, data_dir))
+    return warehouse_analyses.unique_hosts_per_month_name(shared_warehouse(spark, data_dir))
 
 
 def count_404s_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.count_404s_processed(load_processed_logs(spark, data_dir))
+    return warehouse_analyses.count_404s_processed(shared_warehouse(spark, data_dir))
 
 
 def top_hosts_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.top_hosts_processed(load_processed_logs(spark, data_dir))
+    return warehouse_analyses.top_hosts_processed(shared_warehouse(spark, data_dir))
 
 
 def avg_size_by_status_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.avg_size_by_status_processed(load_processed_logs(spark, data_dir))
+    return warehouse_analyses.avg_size_by_status_processed(shared_warehouse(spark, data_dir))
 
 
 def total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.total_rows(load_processed_logs(spark, data_dir))
+    return warehouse_analyses.total_rows(shared_warehouse(spark, data_dir))
 
 
 def export_top_hosts_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
