@@ -25,6 +25,7 @@ FEATURE_COLUMNS = (
     "share_2xx", "share_3xx", "share_304", "share_4xx", "share_5xx", "share_query", "share_asset",
     "share_crawler_path", "share_root", "share_http10", "share_http2", "share_night", "hour_spread",
     "share_undated", "share_ident", "share_user", "log_mean_size", "share_zero_size", "days_active_ratio",
+    "log_requests_per_session", "mean_log_gap", "sd_log_gap", "share_fast_gaps",
 )
 
 
@@ -91,14 +92,30 @@ def host_features(parsed: DataFrame) -> DataFrame:
         share(F.coalesce(F.col("size"), F.lit(0)) <= 0).alias("share_zero_size"),
     )
     span = F.datediff(F.to_date("last_date"), F.to_date("first_date")) + 1
+    # Request timing comes from the host's consecutive requests, ordered with
+    # the skew-safe session windows.
+    from loglark.operators.sessions import session_rows
+
+    log_gap = F.log1p(F.col("gap_seconds").cast("double"))
+    timing = session_rows(parsed).groupBy("host").agg(
+        F.max("session_no").alias("sessions"),
+        F.avg(log_gap).alias("mean_log_gap"),
+        F.stddev_pop(log_gap).alias("sd_log_gap"),
+        F.try_divide(F.count(F.when(F.col("gap_seconds") <= 60, _ONE)), F.count(F.col("gap_seconds"))).alias(
+            "share_fast_gaps"),
+    )
+    agg = agg.join(timing, "host", "left")
     return agg.select(
         "host",
         "requests",
         F.log1p("requests").alias("log_requests"),
         (F.col("paths") / F.col("requests")).alias("path_diversity"),
-        *[c for c in FEATURE_COLUMNS if c.startswith("share_") or c == "hour_spread"],
+        *[c for c in FEATURE_COLUMNS if (c.startswith("share_") or c == "hour_spread") and c != "share_fast_gaps"],
         F.log1p(F.greatest(F.col("mean_size"), F.lit(0.0))).alias("log_mean_size"),
         F.coalesce(F.col("days") / span, F.lit(0.0)).alias("days_active_ratio"),
+        F.log1p(F.coalesce(F.col("requests") / F.col("sessions"), F.col("requests").cast("double"))).alias(
+            "log_requests_per_session"),
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("mean_log_gap", "sd_log_gap", "share_fast_gaps")],
     )
 
 
@@ -107,22 +124,28 @@ def holdout_fold(host, folds: int = 5):
     return F.pmod(F.xxhash64(host), F.lit(folds))
 
 
-def train_bot_classifier(features: DataFrame, labels: DataFrame, holdout: int = 0, folds: int = 5):
-    """Fit a gradient-boosted tree classifier on labelled hosts outside the
-    held-out fold. Returns ``(model, held_out_accuracy)``."""
+def train_bot_classifier(features: DataFrame, labels: DataFrame, holdout: int | None = 0, folds: int = 5):
+    """Fit a random-forest classifier on labelled hosts outside the held-out
+    fold. Returns ``(model, held_out_accuracy)``.
+
+    Training runs on one row per labelled host; the trees are grown by Spark
+    ML's distributed aggregation of split statistics."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
     verdicts = current_verdicts(labels).where(F.col("verdict").isNotNull())
     labelled = features.join(verdicts, "host").withColumn(
         "label", (F.col("verdict") == "automated").cast("double")
     ).withColumn("fold", holdout_fold(F.col("host"), folds))
-    train = labelled.where(F.col("fold") != holdout)
-    test = labelled.where(F.col("fold") == holdout)
+    if holdout is None:
+        train, test = labelled, labelled.limit(0)
+    else:
+        train = labelled.where(F.col("fold") != holdout)
+        test = labelled.where(F.col("fold") == holdout)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7),
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=200, maxDepth=8, seed=7),
     ])
     model = pipeline.fit(train)
     scored = model.transform(test)

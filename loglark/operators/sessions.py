@@ -46,9 +46,9 @@ def with_instant(parsed: DataFrame) -> DataFrame:
 
 def session_rows(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Dated rows with ``session_no`` (1, 2, ... per host), ``is_start`` and
+    """Dated rows with ``session_no`` (1, 2, ... per host), ``is_start``,
     ``prev_path`` (the path of the previous row of the same host, NULL for the
-    host's first row)."""
+    host's first row) and ``gap_seconds`` (seconds since that row)."""
     rows = with_instant(parsed).select(
         "host", "line_id", "path", "instant", "ts",
         F.floor(F.col("ts") / bucket_seconds).alias("bucket"),
@@ -87,7 +87,7 @@ def session_rows(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
             ),
             F.lit(0),
         ),
-    ).select("host", "bucket", "prev_last_path", "first_start", "starts_before")
+    ).select("host", "bucket", "prev_last_ts", "prev_last_path", "first_start", "starts_before")
 
     joined = rows.join(summary, ["host", "bucket"])
     first = F.col("rn") == 1
@@ -96,6 +96,7 @@ def session_rows(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         F.when(first, F.col("first_start") == 1).otherwise(F.col("gap_start") == 1).alias("is_start"),
         (F.col("starts_before") + F.col("first_start") + F.col("inner_starts")).cast("int").alias("session_no"),
         F.when(first, F.col("prev_last_path")).otherwise(F.col("prev_path_in")).alias("prev_path"),
+        (F.col("ts") - F.when(first, F.col("prev_last_ts")).otherwise(F.col("prev_ts_in"))).alias("gap_seconds"),
     )
 
 

@@ -49,7 +49,7 @@ TEXTS_CTE = (
 _SIZE = "CASE WHEN {s} = '-' THEN 0::BIGINT WHEN regexp_full_match({s}, '-?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END"
 
 # The parsed log of the current landings, with the logged offset in seconds.
-PARSED_CTE = TEXTS_CTE + f""",
+_PARSED_BODY = f""",
 matched AS (
   SELECT line_id, batch_id, line_no, regexp_extract(text, '{_RECORD}', {_FIELDS}) AS f
   FROM texts WHERE regexp_matches(text, '{_RECORD}')),
@@ -77,6 +77,9 @@ parsed AS (
          WHEN datetime IS NOT NULL AND tp.sg = '+' THEN TRY_CAST(tp.oh AS INTEGER) * 3600 + TRY_CAST(tp.om AS INTEGER) * 60
     END AS offset_seconds
   FROM timed)"""
+PARSED_CTE = TEXTS_CTE + _PARSED_BODY
+# The parsed log of every landing, replaced ones included (as a stream sees it).
+ALL_PARSED_CTE = f"texts AS ({_decoded('log_lines')})" + _PARSED_BODY
 
 # Raw table rows (whole-line match, else all NULL) and warehouse rows.
 RAW_CTE = TEXTS_CTE + f""",
@@ -267,3 +270,18 @@ COUNT_404S_PROCESSED_SQL = _with(RAW_CTE, "SELECT count(*) FILTER (WHERE status
 TOP_HOSTS_PROCESSED_SQL = _with(RAW_CTE, _top("host", "total_requests", "loaded"))
 AVG_SIZE_BY_STATUS_PROCESSED_SQL = _with(RAW_CTE, "SELECT status, avg(size) AS avg_response_size FROM loaded "
                                          "GROUP BY status ORDER BY status NULLS FIRST")
+
+# Warehouse rows per landing and day, over every landing (replaced ones too).
+LANDING_DAY_COUNTS_SQL = _with(ALL_TEXTS_CTE, f""",
+days AS (SELECT batch_id, CASE WHEN regexp_matches(text, '{_RECORD}$')
+  THEN regexp_extract(text, '{_RECORD}$', {_FIELDS}).time END AS time FROM all_texts)
+SELECT batch_id, CASE WHEN length(time) > 0 THEN substr(time, 1, 11) END AS log_date, count(*) AS n
+FROM days GROUP BY ALL""")
+
+STREAM_PARSE_TO_TABLE_SQL = _with(ALL_PARSED_CTE, "SELECT line_id, batch_id, host, datetime, date, request, path, "
+                                  "status, size FROM parsed")
+STREAM_REQUESTS_PER_DAY_SQL = _with(ALL_PARSED_CTE, "SELECT date, count(*) AS count FROM parsed "
+                                    "WHERE date IS NOT NULL GROUP BY date")
+STREAM_STATUS_PER_HOUR_SQL = _with(ALL_PARSED_CTE, "SELECT date_trunc('hour', datetime - to_seconds("
+                                   "coalesce(offset_seconds, 0))) AS window_start, status, count(*) AS requests "
+                                   "FROM parsed WHERE datetime IS NOT NULL GROUP BY ALL")
