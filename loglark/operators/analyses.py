@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from loglark.functions import resource_of
 from loglark.operators.topk import count_top_k, top_k, top_k_per_group
 
-_ONE = F.lit(1)
 
 
 def _rows(name: str):
-    return F.count(_ONE).alias(name)
+    return F.count(F.lit(1)).alias(name)
 
 
 def _bytes(name: str = "total_bytes"):
@@ -62,7 +61,7 @@ def unique_hosts_per_month(parsed: DataFrame) -> DataFrame:
 
 def count_status(parsed: DataFrame, code: int = 404, name: str = "total_404s") -> DataFrame:
     """Exactly one row: the number of rows with the status code (0 if none)."""
-    return parsed.agg(F.count(F.when(F.col("status") == code, _ONE)).alias(name))
+    return parsed.agg(F.count(F.when(F.col("status") == code, F.lit(1))).alias(name))
 
 
 def avg_size_by_status(parsed: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def size_bucket(size) -> "F.Column":
     def power_of_two(bits):
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), bits)
 
-    guess = F.floor(F.log2(size)).cast("int")
+    guess = F.least(F.floor(F.log2(size)).cast("int"), F.lit(62))
     low = F.when(power_of_two(guess) > size, guess - 1).otherwise(guess)
     exact = F.when((low < 62) & (power_of_two(low + 1) <= size), low + 1).otherwise(low)
     return F.when(size >= 1, exact).when(size <= 0, F.lit(-1))
@@ -139,14 +138,14 @@ def bytes_per_day(parsed: DataFrame) -> DataFrame:
     return dated(parsed).groupBy("date").agg(
         _rows("requests"),
         _bytes(),
-        F.count(F.when(F.col("size").isNull(), _ONE)).alias("null_size_rows"),
+        F.count(F.when(F.col("size").isNull(), F.lit(1))).alias("null_size_rows"),
     )
 
 
 def error_rate_per_host(parsed: DataFrame, min_requests: int = 100) -> DataFrame:
     per_host = parsed.groupBy("host").agg(
         _rows("requests"),
-        F.count(F.when(F.col("status") >= 400, _ONE)).alias("errors"),
+        F.count(F.when(F.col("status") >= 400, F.lit(1))).alias("errors"),
     )
     return per_host.where(F.col("requests") >= min_requests).withColumn(
         "error_rate", F.col("errors") / F.col("requests")

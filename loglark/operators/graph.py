@@ -24,6 +24,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
+    # The edge list is materialised once; every step reads it from there.
+    edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     n = nodes.count()
     if n == 0:

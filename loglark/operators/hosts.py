@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loglark.functions import resource_of
 
-_ONE = F.lit(1)
 
 # Resource suffixes of page assets (images, styles, scripts, fonts).
 ASSET_SUFFIXES = r"\.(?:png|jpe?g|gif|svg|webp|ico|css|js|woff2?|ttf)$"
@@ -33,7 +32,7 @@ def current_verdicts(labels: DataFrame) -> DataFrame:
     """Per labelled host: ``verdict`` (label of its latest day, NULL when that
     day holds both labels) and ``verdicts`` (its number of label rows)."""
     per_day = labels.groupBy("host", "labelled_on").agg(
-        F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(_ONE).alias("n")
+        F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias("n")
     )
     per_host = per_day.groupBy("host").agg(
         F.max_by(F.struct("lo", "hi"), "labelled_on").alias("latest"),
@@ -48,7 +47,7 @@ def current_verdicts(labels: DataFrame) -> DataFrame:
 
 def label_coverage(labels: DataFrame, parsed: DataFrame) -> DataFrame:
     """Labelled hosts with their current verdict, label count and parsed rows."""
-    requests = parsed.groupBy("host").agg(F.count(_ONE).alias("requests"))
+    requests = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
     return current_verdicts(labels).join(requests, "host", "left").select(
         "host", "verdict", "verdicts", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")
     )
@@ -57,13 +56,13 @@ def label_coverage(labels: DataFrame, parsed: DataFrame) -> DataFrame:
 def host_features(parsed: DataFrame) -> DataFrame:
     """One row per host with the behaviour features in ``FEATURE_COLUMNS``."""
     def share(cond):
-        return F.count(F.when(cond, _ONE)) / F.count(_ONE)
+        return F.count(F.when(cond, F.lit(1))) / F.count(F.lit(1))
 
     method = F.upper(F.col("method"))
     hour = F.hour("datetime")
     resource = resource_of(F.col("path"))
     agg = parsed.groupBy("host").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct("path").alias("paths"),
         F.count_distinct("date").alias("days"),
         F.min("date").alias("first_date"),
@@ -101,7 +100,7 @@ def host_features(parsed: DataFrame) -> DataFrame:
         F.max("session_no").alias("sessions"),
         F.avg(log_gap).alias("mean_log_gap"),
         F.stddev_pop(log_gap).alias("sd_log_gap"),
-        F.try_divide(F.count(F.when(F.col("gap_seconds") <= 60, _ONE)), F.count(F.col("gap_seconds"))).alias(
+        F.try_divide(F.count(F.when(F.col("gap_seconds") <= 60, F.lit(1))), F.count(F.col("gap_seconds"))).alias(
             "share_fast_gaps"),
     )
     agg = agg.join(timing, "host", "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loglark.functions import field, is_blank, is_record, log_parts, parse_log_time, size_value
 
-_ONE = F.lit(1)
 
 
 def parse_quality_per_landing(texts: DataFrame, batches: DataFrame) -> DataFrame:
@@ -27,8 +26,8 @@ def parse_quality_per_landing(texts: DataFrame, batches: DataFrame) -> DataFrame
         (F.col("parsed") & size_value(field(F.col("_f"), "size")).isNull()).alias("bad_size"),
     )
     per_batch = flagged.groupBy("batch_id").agg(
-        F.count(_ONE).alias("lines"),
-        *[F.count(F.when(F.col(c), _ONE)).alias(c) for c in ("parsed", "full_match", "blank", "undated", "bad_size")],
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(F.col(c), F.lit(1))).alias(c) for c in ("parsed", "full_match", "blank", "undated", "bad_size")],
     )
     counts = ("lines", "parsed", "full_match", "blank", "undated", "bad_size")
     return batches.select("batch_id", "batch_name").join(per_batch, "batch_id", "left").select(
@@ -45,6 +44,6 @@ def duplicate_lines(texts: DataFrame) -> DataFrame:
     """
     return (
         texts.groupBy("text")
-        .agg(F.count(_ONE).alias("occurrences"), F.min("line_id").alias("first_line_id"))
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_id").alias("first_line_id"))
         .where(F.col("occurrences") >= 2)
     )

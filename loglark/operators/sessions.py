@@ -23,17 +23,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglark.functions import to_instant
+from loglark.sources.scratch import checkpoint_root
 
 SESSION_GAP_SECONDS = 1800
 BUCKET_SECONDS = 900
 LINE_CHUNK = 100_000
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_seconds(ntz: Column) -> Column:
     """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ taken as UTC."""
-    return F.timestamp_diff("SECOND", _EPOCH, ntz)
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """TIMESTAMP_NTZ of whole seconds since 1970-01-01 (UTC)."""
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def with_instant(parsed: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def session_rows(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     ``prev_path`` (the path of the previous row of the same host, NULL for the
     host's first row) and ``gap_seconds`` (seconds since that row)."""
     rows = with_instant(parsed).select(
-        "host", "line_id", "path", "instant", "ts",
+        "host", "line_id", "path", "ts",
         F.floor(F.col("ts") / bucket_seconds).alias("bucket"),
     )
     in_bucket = Window.partitionBy("host", "bucket").orderBy("ts", "line_id")
@@ -64,6 +67,12 @@ def session_rows(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     ).withColumn(
         "gap_start", (F.col("prev_ts_in").isNotNull() & ((F.col("ts") - F.col("prev_ts_in")) > gap_seconds)).cast("int")
     ).withColumn("inner_starts", F.sum("gap_start").over(upto_row))
+    # The windowed rows feed both the per-bucket summary and the final join.
+    # A reliable checkpoint (in the shared checkpoint folder) computes the
+    # parse and the shuffle once; it keeps the (host, bucket) partitioning, so
+    # neither consumer shuffles the rows again.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
 
     summary = rows.groupBy("host", "bucket").agg(
         F.min("ts").alias("first_ts"),
@@ -92,7 +101,7 @@ def session_rows(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     joined = rows.join(summary, ["host", "bucket"])
     first = F.col("rn") == 1
     return joined.select(
-        "host", "line_id", "path", "instant", "ts",
+        "host", "line_id", "path", from_epoch_seconds(F.col("ts")).alias("instant"), "ts",
         F.when(first, F.col("first_start") == 1).otherwise(F.col("gap_start") == 1).alias("is_start"),
         (F.col("starts_before") + F.col("first_start") + F.col("inner_starts")).cast("int").alias("session_no"),
         F.when(first, F.col("prev_last_path")).otherwise(F.col("prev_path_in")).alias("prev_path"),
@@ -137,16 +146,21 @@ def out_of_order_lines(parsed: DataFrame, min_lag_seconds: int = 3600, chunk: in
     """Lines logged more than ``min_lag_seconds`` before the latest instant of
     an earlier line (lower line_no) of the same landing."""
     rows = with_instant(parsed).select(
-        "line_id", "batch_id", "line_no", "instant", "ts",
+        "line_id", "batch_id", "line_no", "ts",
         F.floor(F.col("line_no") / chunk).alias("chunk"),
     )
-    in_chunk = Window.partitionBy("batch_id", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    part = Window.partitionBy("batch_id", "chunk")
+    in_chunk = part.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("prior_in", F.max("ts").over(in_chunk))
+    # Materialised once (see session_rows) for the summary and the join.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     summary = rows.groupBy("batch_id", "chunk").agg(F.max("ts").alias("chunk_max"))
     before = Window.partitionBy("batch_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select("batch_id", "chunk", F.max("chunk_max").over(before).alias("prior_chunks"))
     joined = rows.join(summary, ["batch_id", "chunk"])
     prior = F.greatest("prior_in", "prior_chunks")
     return joined.where((prior - F.col("ts")) > min_lag_seconds).select(
-        "line_id", "batch_id", "line_no", "instant", (prior - F.col("ts")).cast("bigint").alias("lag_seconds")
+        "line_id", "batch_id", "line_no", from_epoch_seconds(F.col("ts")).alias("instant"),
+        (prior - F.col("ts")).cast("bigint").alias("lag_seconds"),
     )

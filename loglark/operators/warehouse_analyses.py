@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loglark.functions import request_path, request_tokens
 from loglark.operators.topk import count_top_k
 
-_ONE = F.lit(1)
 
 
 def top_requests(table: DataFrame, n: int = 10) -> DataFrame:
@@ -31,7 +30,7 @@ def top_paths_processed(table: DataFrame, n: int = 10) -> DataFrame:
 def requests_per_log_date(table: DataFrame) -> DataFrame:
     return (
         table.groupBy("log_date")
-        .agg(F.count(_ONE).alias("daily_requests"))
+        .agg(F.count(F.lit(1)).alias("daily_requests"))
         .orderBy(F.asc_nulls_first("log_date"))
     )
 
@@ -46,7 +45,7 @@ def unique_hosts_per_month_name(table: DataFrame) -> DataFrame:
 
 
 def count_404s_processed(table: DataFrame) -> DataFrame:
-    return table.agg(F.count(F.when(F.col("status") == 404, _ONE)).alias("total_404s"))
+    return table.agg(F.count(F.when(F.col("status") == 404, F.lit(1))).alias("total_404s"))
 
 
 def top_hosts_processed(table: DataFrame, n: int = 10) -> DataFrame:
@@ -62,4 +61,4 @@ def avg_size_by_status_processed(table: DataFrame) -> DataFrame:
 
 
 def total_rows(table: DataFrame) -> DataFrame:
-    return table.agg(F.count(_ONE).alias("total_rows"))
+    return table.agg(F.count(F.lit(1)).alias("total_rows"))

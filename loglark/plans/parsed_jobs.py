@@ -173,5 +173,11 @@ def host_bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.score_hosts(model, features)
 
 
+def host_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-host behaviour features (request mix, statuses, resource kinds,
+    hours, request timing) that feed bot scoring and clustering."""
+    return hosts.host_features(parsed(spark, data_dir))
+
+
 def host_clustering(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     return hosts.cluster_hosts(hosts.host_features(parsed(spark, data_dir)), k)

@@ -179,10 +179,11 @@ series AS (SELECT CAST(g.day AS DATE) AS day, coalesce(d.requests, 0) AS request
   FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM daily) g
   LEFT JOIN daily d ON d.day = CAST(g.day AS DATE)),
 stats AS (SELECT day, requests,
-  count(*) OVER w AS n, avg(requests) OVER w AS m, stddev_pop(requests) OVER w AS sd
+  count(*) OVER w AS n, sum(requests) OVER w AS s, sum(requests * requests) OVER w AS ss
   FROM series WINDOW w AS (ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
-SELECT CAST(day AS VARCHAR) AS date, requests, m AS baseline_mean, sd AS baseline_sd FROM stats
-WHERE n = 7 AND sd > 1e-9 AND abs(requests - m) > 3 * sd""")
+SELECT CAST(day AS VARCHAR) AS date, requests, s / 7 AS baseline_mean, sqrt((7 * ss - s * s) / 49) AS baseline_sd
+FROM stats
+WHERE n = 7 AND 7 * ss - s * s > 0 AND (7 * requests - s) * (7 * requests - s) > 9 * (7 * ss - s * s)""")
 LABEL_COVERAGE_SQL = _with(PARSED_CTE, """,
 lab AS (SELECT host, labelled_on, min(label) AS lo, max(label) AS hi,
   count(*) AS n FROM host_labels GROUP BY host, labelled_on),

@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from loglark.functions import lenient_utf8
 
-_LATEST = F.struct("landed_at", "batch_id")
+
+
+def _latest():
+    """Ordering key of landings: later landed_at wins, then the larger batch_id."""
+    return F.struct("landed_at", "batch_id")
 
 
 def current_landing_ids(batches: DataFrame) -> DataFrame:
     """``batch_id`` of the current landing of every ``batch_name``."""
     return (
         batches.groupBy("batch_name")
-        .agg(F.max_by("batch_id", _LATEST).alias("batch_id"))
+        .agg(F.max_by("batch_id", _latest()).alias("batch_id"))
         .select("batch_id")
     )
 
@@ -51,10 +55,10 @@ def effective_landings(lines: DataFrame, batches: DataFrame) -> DataFrame:
     per_batch = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     landed = batches.join(per_batch, "batch_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     named = landed.groupBy("batch_name").agg(
-        F.max_by("batch_id", _LATEST).alias("batch_id"),
-        F.max_by("landed_at", _LATEST).alias("landed_at"),
+        F.max_by("batch_id", _latest()).alias("batch_id"),
+        F.max_by("landed_at", _latest()).alias("landed_at"),
         F.count(F.lit(1)).alias("landings"),
-        F.max_by("n", _LATEST).alias("lines"),
+        F.max_by("n", _latest()).alias("lines"),
         F.sum("n").alias("all_lines"),
     )
     return named.select(
