@@ -35,11 +35,10 @@ def approx_top_paths(parsed: DataFrame, support: float = 0.01) -> DataFrame:
     counts carry no error.
     """
     counts = parsed.groupBy("path").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = parsed.agg(F.count(F.lit(1)).alias("n"))
-    # A single scalar (the row count) is the threshold.
-    n = total.first()["n"]
-    cut = 0.75 * support * n
-    return counts.where(F.col("approx_count") >= F.lit(cut))
+    # The row count is a scalar subquery over the same counts, so the parse
+    # and its partial aggregation are shared with the main query.
+    total = counts.agg(F.sum("approx_count")).scalar()
+    return counts.where(F.col("approx_count") >= F.lit(0.75 * support) * total)
 
 
 def approx_size_quantiles(parsed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -118,6 +118,20 @@ def host_features(parsed: DataFrame) -> DataFrame:
     )
 
 
+def materialised_features(parsed: DataFrame) -> DataFrame:
+    """Host features written once to the shared checkpoint folder.
+
+    Model fitting passes over its input many times (k-means iterations, one
+    pass per tree level); reading one row per host from a checkpoint keeps
+    each pass from parsing the log again.
+    """
+    from loglark.sources.scratch import checkpoint_root
+
+    features = host_features(parsed)
+    checkpoint_root(features.sparkSession)
+    return features.checkpoint()
+
+
 def holdout_fold(host, folds: int = 5):
     """The fold (0 .. folds-1) of a host, by a stable hash of its name."""
     return F.pmod(F.xxhash64(host), F.lit(folds))

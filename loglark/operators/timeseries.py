@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglark.sources.scratch import checkpoint_root
+
 
 def daily_counts(parsed: DataFrame) -> DataFrame:
     """``date, requests`` for every day with rows (rows with NULL date left out)."""
@@ -103,6 +105,10 @@ def traffic_forecast(parsed: DataFrame, horizon_days: int = 14) -> DataFrame:
     series = days.join(daily, days["day"] == F.to_date(daily["date"]), "left").select(
         "day", F.coalesce("requests", F.lit(0)).alias("requests")
     )
+    # Model fitting reads the series several times; it is one row per day,
+    # so it is materialised once instead of re-reading the log each pass.
+    checkpoint_root(series.sparkSession)
+    series = series.checkpoint()
     # Two scalars (the first and last day) are all the driver needs.
     bounds = series.agg(F.min("day").alias("d0"), F.max("day").alias("d1")).first()
     if bounds is None or bounds["d0"] is None:

@@ -168,7 +168,7 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on labelled hosts (a fifth held out by hash) and score every host."""
-    features = hosts.host_features(parsed(spark, data_dir)).cache()
+    features = hosts.materialised_features(parsed(spark, data_dir))
     model, _accuracy = hosts.train_bot_classifier(features, tables.host_labels(spark, data_dir))
     return hosts.score_hosts(model, features)
 
@@ -180,4 +180,4 @@ def host_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_clustering(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    return hosts.cluster_hosts(hosts.host_features(parsed(spark, data_dir)), k)
+    return hosts.cluster_hosts(hosts.materialised_features(parsed(spark, data_dir)), k)

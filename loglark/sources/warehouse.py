@@ -26,18 +26,25 @@ from pyspark.sql import functions as F
 from loglark.operators.parse import WAREHOUSE_COLUMNS
 
 NUM_BUCKETS = 8
+# Below this estimated input size a load is written by hash partitioning on
+# (day, bucket) over the default parallelism; above it, adaptive rebalancing
+# sizes the write tasks and splits oversized day-buckets.
+SMALL_WRITE_BYTES = 256 * 1024 * 1024
 
 _SCHEMA_SQL = (
     "host STRING, identity STRING, `user` STRING, request STRING, "
     "status INT, size BIGINT, log_date STRING"
 )
 
-# Options of the tab-delimited storage: tab separator, RFC 4180 quoting with
-# doubled quotes, no trimming, \N for NULL.
+# Options of the tab-delimited storage: tab separator, every value quoted
+# (RFC 4180, quotes doubled), no trimming, \N for NULL. Quoting every value
+# keeps a leading byte-order mark of a file's first value, which a reader
+# would otherwise take for the file's own mark.
 TEXT_TABLE_OPTIONS = {
     "sep": "\t",
     "quote": '"',
     "escape": '"',
+    "quoteAll": "true",
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -80,7 +87,10 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
     NULL, which is how a partition value reads back. The write is rebalanced
     on (day, bucket): each day and bucket normally becomes one file, and
     adaptive execution splits an oversized day-bucket (a hot host on a busy
-    day) across several tasks instead of one.
+    day) across several tasks instead of one. When Spark's size estimate of
+    the input is small, the many small day-bucket files are instead spread
+    over parallel tasks by hash partitioning, since adaptive execution would
+    coalesce them into a single writing task.
     """
     if not _overwrites_dynamically(spark, name):
         raise ValueError(f"table {name} does not replace days dynamically; refusing to overwrite it")
@@ -88,9 +98,20 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
         *[F.col(c) for c in WAREHOUSE_COLUMNS if c != "log_date"],
         F.nullif(F.col("log_date"), F.lit("")).alias("log_date"),
     )
-    bucket = F.pmod(F.hash("host"), F.lit(buckets))
-    balanced = shaped.withColumn("_bucket", bucket).hint("rebalance", "log_date", "_bucket").drop("_bucket")
-    balanced.write.insertInto(name, overwrite=True)
+    keyed = shaped.withColumn("_bucket", F.pmod(F.hash("host"), F.lit(buckets)))
+    if _estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        spread = keyed.repartition(spark.sparkContext.defaultParallelism, "log_date", "_bucket")
+    else:
+        spread = keyed.hint("rebalance", "log_date", "_bucket")
+    spread.drop("_bucket").write.insertInto(name, overwrite=True)
+
+
+def _estimated_bytes(df: DataFrame) -> float:
+    """Catalyst's size estimate of a plan (from file sizes); infinite if unknown."""
+    try:
+        return float(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return float("inf")
 
 
 def warehouse_table(spark: SparkSession, name: str) -> DataFrame:

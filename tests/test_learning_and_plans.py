@@ -35,10 +35,16 @@ def test_clean_lines_are_sorted_and_the_folder_is_new(spark, small_dir, tmp_dir)
     import pytest
     from loglark.plans import table_jobs
 
+    import glob
+
     out = f"{tmp_dir}/clean"
-    lines = [r.line for r in table_jobs.clean_access_logs(spark, small_dir, out).collect()]
-    assert lines == sorted(lines, key=lambda s: s.encode("utf-8"))
-    assert len(lines) == len(set(lines))
+    back = [r.line for r in table_jobs.clean_access_logs(spark, small_dir, out).collect()]
+    written = []
+    for part in sorted(glob.glob(f"{out}/part-*")):
+        with open(part, "rb") as fh:
+            written += fh.read().decode("utf-8").split("\n")[:-1]
+    assert written == sorted(written, key=lambda s: s.encode("utf-8"))
+    assert len(written) == len(set(written)) and sorted(back) == sorted(written)
     with pytest.raises(Exception):
         table_jobs.clean_access_logs(spark, small_dir, out)
 

@@ -65,10 +65,11 @@ def test_text_table_round_trips_values(spark, tmp_dir):
         ("h2", "", "-", "back\\slash end ", 404, None, "01/Jul/1995"),
         ("h3", "-", None, "", 200, 0, "02/Jul/1995"),
         (" h4 ", "-", "-", "a,b;c", None, 5, None),
+        ("\ufeffh5", "-", "-", "GET / HTTP/1.1", 200, 7, "03/Jul/1995"),
     ]
     warehouse.load_processed_table(spark, name, spark.createDataFrame(rows, schema))
-    got = sorted(tuple(r) for r in spark.table(name).collect())
-    assert got == sorted(rows, key=lambda r: tuple((v is None, v) for v in r)) or set(got) == set(rows)
+    assert set(tuple(r) for r in spark.table(name).collect()) == set(rows)
+    assert spark.table(name).count() == len(rows)
 
 
 def test_refuses_a_table_without_day_replacement(spark, tmp_dir):
