@@ -70,26 +70,31 @@ def parse_records(texts: DataFrame) -> DataFrame:
         field(F.col("_f"), "status").cast("int").alias("status"),
         size_value(field(F.col("_f"), "size")).alias("size"),
     )
-    timed = fields.select(
+    parts = fields.select(
         "*",
         time_parts(F.col("time")).alias("_t"),
         request_tokens(F.col("request")).alias("_r"),
     )
-    dated = timed.select(
-        "*",
+    # The derived columns come out of a one-row generator: a filter on them
+    # (``date IS NOT NULL``, ``path = ...``) then stays above it instead of
+    # being pushed below and re-evaluating the time pattern per reference.
+    derived = F.struct(
         wall_clock(F.col("_t")).alias("datetime"),
+        # Only meaningful where datetime is not NULL.
         offset_of(F.col("_t")).alias("offset_seconds"),
-    ).withColumn("date", iso_date(F.col("datetime")))
-    return dated.select(
-        "line_id", "batch_id", "line_no", "host", "identity", "user", "time", "datetime", "date",
-        iso_month(F.col("date")).alias("month"),
-        "request",
         request_method(F.col("_r")).alias("method"),
         request_path(F.col("_r"), F.col("request")).alias("path"),
         request_protocol(F.col("_r")).alias("protocol"),
-        "status", "size",
-        # A time that does not parse has no usable offset either.
-        F.when(F.col("datetime").isNotNull(), F.col("offset_seconds")).alias("offset_seconds"),
+    )
+    exploded = parts.select(
+        "line_id", "batch_id", "line_no", "host", "identity", "user", "time", "request", "status", "size",
+        F.inline(F.array(derived)),
+    )
+    return exploded.select(
+        "line_id", "batch_id", "line_no", "host", "identity", "user", "time", "datetime",
+        iso_date(F.col("datetime")).alias("date"),
+        iso_month(iso_date(F.col("datetime"))).alias("month"),
+        "request", "method", "path", "protocol", "status", "size", "offset_seconds",
     )
 
 
