@@ -77,7 +77,9 @@ def parse_records(texts: DataFrame) -> DataFrame:
     )
     # The derived columns come out of a one-row generator: a filter on them
     # (``date IS NOT NULL``, ``path = ...``) then stays above it instead of
-    # being pushed below and re-evaluating the time pattern per reference.
+    # being pushed below and re-evaluating the time pattern at each use, and
+    # nested-column pruning drops the fields a query does not read (a query on
+    # paths never evaluates the time pattern).
     derived = F.struct(
         wall_clock(F.col("_t")).alias("datetime"),
         # Only meaningful where datetime is not NULL.
@@ -88,13 +90,17 @@ def parse_records(texts: DataFrame) -> DataFrame:
     )
     exploded = parts.select(
         "line_id", "batch_id", "line_no", "host", "identity", "user", "time", "request", "status", "size",
-        F.inline(F.array(derived)),
+        F.explode(F.array(derived)).alias("_d"),
     )
+    wall = F.col("_d.datetime")
     return exploded.select(
-        "line_id", "batch_id", "line_no", "host", "identity", "user", "time", "datetime",
-        iso_date(F.col("datetime")).alias("date"),
-        iso_month(iso_date(F.col("datetime"))).alias("month"),
-        "request", "method", "path", "protocol", "status", "size", "offset_seconds",
+        "line_id", "batch_id", "line_no", "host", "identity", "user", "time", wall.alias("datetime"),
+        iso_date(wall).alias("date"),
+        iso_month(iso_date(wall)).alias("month"),
+        "request",
+        *[F.col(f"_d.{c}").alias(c) for c in ("method", "path", "protocol")],
+        "status", "size",
+        F.col("_d.offset_seconds").alias("offset_seconds"),
     )
 
 

@@ -25,8 +25,12 @@ def test_parse_runs_in_the_jvm_and_prunes_columns(spark, small_dir):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert python_node not in plan
     assert "TakeOrderedAndProject" in plan
-    # The record pattern is evaluated once per line (no filter re-evaluating it).
-    assert plan.count("regexp_replace") <= 2
+    # The record pattern appears once (no pushed filter re-evaluating it), and a
+    # query on paths never parses the time.
+    assert plan.count("(\\d{3}) (\\S+)") == 1
+    assert "try_make_timestamp_ntz" not in plan
+    dated = plan_text(analyses.requests_per_day(parsed))
+    assert dated.count("(\\d{3}) (\\S+)") == 1 and dated.count("try_make_timestamp_ntz") == 1
     meta = scan_metadata(parsed.select("host"))
     assert "line_no" not in meta.split("ReadSchema")[1]
 

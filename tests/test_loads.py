@@ -1,12 +1,12 @@
 """Landing files one by one and resuming incremental loads."""
 
-from loglark.plans import loads, reference_sql, table_jobs
+from loglark.plans import loads, duckdb_sql, table_jobs
 from tests.helpers import as_multiset, duckdb_rows
 
 
 def _expected_ingest(data_dir):
     counts = {}
-    for batch, day, n in duckdb_rows(data_dir, reference_sql.LANDING_DAY_COUNTS_SQL):
+    for batch, day, n in duckdb_rows(data_dir, duckdb_sql.LANDING_DAY_COUNTS_SQL):
         counts.setdefault(batch, {})[day] = n
     table = {}
     for day, n in duckdb_rows(data_dir, "SELECT nullif(log_date, '') AS d, count(*) FROM processed_logs GROUP BY 1"):

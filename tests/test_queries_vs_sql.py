@@ -2,7 +2,7 @@
 
 import pytest
 
-from loglark.plans import loads, named, parsed_jobs, reference_sql as R, table_jobs
+from loglark.plans import loads, named, parsed_jobs, duckdb_sql as R, table_jobs
 from tests.helpers import as_multiset, duckdb_rows
 
 PARSED = [
