@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglark.operators import analyses, quality, warehouse_analyses
 from loglark.operators.clean import clean_records
@@ -106,7 +105,11 @@ def _input_state(spark: SparkSession, data_dir: str) -> str:
 def shared_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table loaded from the data folder, loaded once per session
     and input state and then shared by every analysis (load once, query often)."""
-    name = f"processed_logs_{_input_state(spark, data_dir)}"
+    try:
+        name = f"processed_logs_{_input_state(spark, data_dir)}"
+    except Exception:
+        # Without access to file status the input state is unknown: load anew.
+        return load_processed_logs(spark, data_dir)
     if not spark.catalog.tableExists(name):
         staging = load_warehouse(spark, data_dir)
         spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
