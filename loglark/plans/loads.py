@@ -63,22 +63,35 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     after each; ``batch_id, total_rows`` per landing.
 
     The loop runs over landings (one row of metadata per file); every step is
-    a distributed write, reload and count.
+    a distributed write, reload and count. The lines are first written once,
+    partitioned by landing, so each step reads only its own landing's files
+    instead of scanning every line again.
     """
-    lines = tables.log_lines(spark, data_dir)
     batches = tables.log_batches(spark, data_dir)
+    by_landing = scratch_path(spark, "lines-by-landing")
+    tables.log_lines(spark, data_dir).select("batch_id", "line_no", "line").write.partitionBy(
+        "batch_id").parquet(by_landing)
     arrivals = batches.orderBy("landed_at", "batch_id").select("batch_id", "batch_name").toLocalIterator()
     table = new_warehouse(spark, data_dir)
     raw_dir = scratch_path(spark, "raw")
     total = spark.table(table).count()
     report = []
     for landing in arrivals:
-        batch_lines = lines.where(F.col("batch_id") == landing["batch_id"]).select("line_no", "line")
+        batch_lines = _landing_lines(spark, by_landing, landing["batch_id"])
         total = ingest_landing(spark, raw_dir, table, landing["batch_name"], batch_lines, total)
         report.append((landing["batch_id"], total))
     return spark.createDataFrame(report, "batch_id BIGINT, total_rows BIGINT")
 
 
+def _landing_lines(spark: SparkSession, by_landing: str, batch_id: int) -> DataFrame:
+    """``line_no, line`` of one landing from the per-landing layout (empty for
+    a landing without lines)."""
+    try:
+        return spark.read.schema("line_no INT, line BINARY").parquet(f"{by_landing}/batch_id={batch_id}")
+    except AnalysisException:
+        return spark.createDataFrame([], "line_no INT, line BINARY")
+
+
 def _loaded_landings(spark: SparkSession, ledger: str) -> DataFrame:
     try:
         return spark.read.parquet(ledger).select("batch_id")
