@@ -16,6 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglark.sources.scratch import checkpoint_root
+
+#: Up to this many repeated hashes are broadcast, so that only copies are shuffled.
+BROADCAST_ROWS = 1_000_000
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -33,13 +38,16 @@ def copy_groups(docs: DataFrame, keep: str = "smallest", content_hash: Callable[
     other; other columns are ignored. An empty table gives an empty result. If
     a doc_id repeats, each of its rows is judged and returned.
     """
+    checkpoint_root(docs.sparkSession)
     best = {"smallest": F.min, "largest": F.max}[keep]
     texts = docs.select("doc_id", normalised(F.col("text")).alias("_text"))
-    rows = texts.select("doc_id", content_hash(F.col("_text")).alias("_hash"), F.sha2("_text", 256).alias("text_sha256"))
-    repeated = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    rows = texts.select(
+        "doc_id", content_hash(F.col("_text")).alias("_hash"), F.sha2("_text", 256).alias("text_sha256")).checkpoint()
+    repeated = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint()
+    few = F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated
     compared = (
         texts.withColumn("_hash", content_hash(F.col("_text")))
-        .join(repeated, "_hash", "left_semi")
+        .join(few, "_hash", "left_semi")
         .groupBy("_hash", "_text")
         .agg(best("doc_id").alias("_id"), F.count(F.lit(1)).alias("_size"))
         .select("_hash", F.sha2("_text", 256).alias("text_sha256"), "_id", "_size")

@@ -13,7 +13,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglark.llm import exact_dedup, near_dedup, packing, quality_classifier, toxicity
+from loglark.llm import (
+    decontamination, exact_dedup, near_dedup, ngram_model, packing, quality_classifier, substring_dedup,
+    toxicity, url_filter,
+)
 from loglark.sources.scratch import checkpoint_root
 from loglark.sources.tables import read_table
 
@@ -60,11 +63,50 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_copy_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
-def pack_documents(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
-    """Every document's token pieces and their places in sequences of 2048.
-    ``vocabulary_dir`` (else the environment's TOKENIZER_DIR) holds the
-    vocabulary on every worker."""
-    checkpoint_root(spark)
+def packed(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
+    """Token pieces of ``docs``, with a CRC-32 of their ids, and their places in
+    sequences of 2048. ``vocabulary_dir`` (else the environment's TOKENIZER_DIR)
+    holds the vocabulary on every worker."""
+    checkpoint_root(docs.sparkSession)
     ranks = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), ranks)
+    pieces = packing.token_pieces(docs, ranks)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint())
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in training sequences."""
+    return packed(read_table(spark, data_dir, "documents"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ngram_model.train(docs.where(_remainder(7) != 2))
+    return ngram_model.score(docs, model).select(
+        "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold texts of the benchmark."""
+    return decontamination.benchmark_passages(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without repeated 100-byte passages."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
