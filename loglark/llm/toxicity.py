@@ -27,8 +27,9 @@ from loglark.llm import words as W
 MAX_TRAINING_ROWS = 50_000
 #: Total weight of the Dirichlet prior, in documents.
 PRIOR = 20.0
-#: A word needs log-odds this many standard deviations above zero to score.
-MIN_DEVIATIONS = 3.0
+#: A word scores only if it is in at least this many toxic documents, and more of
+#: them than any word of the vocabulary is expected to be by chance.
+MIN_TOXIC_DOCS = 3
 #: Score of a word without evidence.
 BACKGROUND = -0.5
 #: Passages expected by chance more often than this are not significant.
@@ -116,13 +117,16 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                  pa.array(np.bincount(place, minlength=len(kinds)).astype(np.int64))], ["word", "toxic", "docs"])
 
 
-def _scores(counts, toxic_docs: int, docs: int):
-    """Log-odds with a Dirichlet prior, and how many deviations they are above zero."""
+def _scores(counts, toxic_docs: int, docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's log-odds with a Dirichlet prior, and the log of how unlikely
+    its share of toxic documents is by chance."""
     t, n = counts["toxic"].to_numpy(float), counts["docs"].to_numpy(float)
     prior = PRIOR * n / docs + 0.01
     other, other_docs = n - t, docs - toxic_docs
-    odds = (np.log((t + prior) / (toxic_docs + PRIOR - t)) - np.log((other + prior) / (other_docs + PRIOR - other)))
-    return odds, odds / np.sqrt(1 / (t + prior) + 1 / (other + prior))
+    odds = np.log((t + prior) / (toxic_docs + PRIOR - t)) - np.log((other + prior) / (other_docs + PRIOR - other))
+    share = toxic_docs / docs
+    surprise = t * np.log(t / (n * share)) + other * np.log(np.maximum(other, 1) / (n * (1 - share)))
+    return odds, surprise
 
 
 def _decay(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -155,10 +159,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     if toxic_docs in (0, total):
         return model
     counts = sample.select("text", "label").mapInArrow(_word_batches, "word BIGINT, toxic BIGINT, docs BIGINT").groupBy(
-        "word").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-    rows = counts.where((F.col("toxic") >= 3) & (F.col("toxic") * total > 2 * toxic_docs * F.col("docs"))).toPandas()
-    odds, deviations = _scores(rows, toxic_docs, total)
-    rows = rows.assign(odds=odds)[deviations >= MIN_DEVIATIONS]
+        "word").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")).where(
+        F.col("docs") >= MIN_TOXIC_DOCS).checkpoint()
+    rows = counts.where((F.col("toxic") >= MIN_TOXIC_DOCS) & (F.col("toxic") * total > 2 * toxic_docs * F.col("docs"))).toPandas()
+    odds, surprise = _scores(rows, toxic_docs, total)
+    rows = rows.assign(odds=odds)[surprise >= np.log(max(1, counts.count()))]
     hashes = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     model.hashes, model.scores = hashes[order], rows["odds"].to_numpy(float)[order]
