@@ -31,11 +31,11 @@ from loglark.sources.scratch import checkpoint_root
 WINDOW = 100
 GRAM = 32
 REACH = WINDOW - GRAM + 1
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: The filter of repeated anchors takes 128 KB a segment at most so many times.
 FILTER_SEGMENTS = 512
-#: Tables of removed spans up to this many documents are broadcast.
-BROADCAST_ROWS = 1_000_000
+#: Up to this many removed spans in all, at some 40 bytes each, are broadcast.
+BROADCAST_SPANS = 1_000_000
 #: Bytes of surviving text that a merging task compares at a time.
 MERGE_BYTES = 8 << 20
 
@@ -241,8 +241,8 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans`` of the documents that lose bytes: the ranges to remove,
-    which may overlap, as (``start``, ``length``) in UTF-8 bytes."""
+    """``doc_id, spans`` of the documents that lose bytes: the separate ranges
+    to remove, in order, as (``start``, ``length``) in UTF-8 bytes."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     counts = docs.select("text").mapInArrow(_anchor_batches, "gram BIGINT, n BIGINT").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -251,19 +251,36 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     survivors = docs.mapInArrow(_shard_batches(repeated), "gram BIGINT, doc_id BIGINT, start BIGINT, length BIGINT, bytes BINARY")
     spans = survivors.repartition("gram").sortWithinPartitions("gram").mapInArrow(
         _merge_batches, "doc_id BIGINT, start BIGINT, length BIGINT")
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans")).mapInArrow(
+        _joined_batches, "doc_id BIGINT, spans ARRAY<STRUCT<start: BIGINT, length: BIGINT>>")
 
 
-def _remove(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-    """What is left of the text, and how many separate runs were taken out."""
-    kept, at, runs = [], 0, 0
+def _joined(spans: list[dict]) -> list[dict]:
+    """Overlapping and touching spans as one."""
+    out: list[dict] = []
     for start, length in sorted((s["start"], s["length"]) for s in spans):
-        if start > at or not runs:
-            kept.append(text[at:start])
-            runs += 1
-        at = max(at, start + length)
-    kept.append(text[at:])
-    return b"".join(kept), runs
+        if out and start <= out[-1]["start"] + out[-1]["length"]:
+            out[-1]["length"] = max(out[-1]["length"], start + length - out[-1]["start"])
+        else:
+            out.append({"start": start, "length": length})
+    return out
+
+
+def _joined_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        joined = [_joined(spans) for spans in batch["spans"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(joined, _SPANS)], ["doc_id", "spans"])
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
+
+
+def _remove(text: bytes, spans: list[dict]) -> bytes:
+    kept, at = [], 0
+    for span in spans:
+        kept.append(text[at : span["start"]])
+        at = span["start"] + span["length"]
+    return b"".join([*kept, text[at:]])
 
 
 def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,7 +288,8 @@ def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for low in range(0, len(batch), 1000):
             part = batch.slice(low, 1000)
             texts = [(text or "").encode() for text in part["text"].to_pylist()]
-            left, runs = zip(*[_remove(t, s) if s else (t, 0) for t, s in zip(texts, part["spans"].to_pylist())])
+            spans = [s or [] for s in part["spans"].to_pylist()]
+            left, runs = [_remove(t, s) for t, s in zip(texts, spans)], [len(s) for s in spans]
             sizes = np.array([len(t) for t in texts])
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"], pa.array(sizes), pa.array(sizes - [len(x) for x in left]), pa.array(runs, pa.int64()),
@@ -287,6 +305,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     be unique; rows with a null doc_id stay whole."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spans = repeated_spans(texts.where("doc_id IS NOT NULL")).checkpoint()
-    few = F.broadcast(spans) if spans.count() <= BROADCAST_ROWS else spans
+    total = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
+    few = F.broadcast(spans) if total <= BROADCAST_SPANS else spans
     return texts.join(few, "doc_id", "left").mapInArrow(
         _kept_batches, "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY")
