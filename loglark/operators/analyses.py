@@ -22,7 +22,13 @@ def _rows(name: str):
 
 
 def _bytes(name: str = "total_bytes"):
-    return F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias(name)
+    """Sum of sizes as DECIMAL: a few sizes near the largest BIGINT don't overflow it."""
+    return F.coalesce(F.sum(F.col("size").cast("decimal(19,0)")), F.lit(0)).cast("decimal(38,0)").alias(name)
+
+
+def _as_bigint(df: DataFrame, name: str = "total_bytes") -> DataFrame:
+    """The finished sum as BIGINT, NULL if it doesn't fit."""
+    return df.withColumn(name, F.col(name).try_cast("bigint"))
 
 
 def dated(parsed: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def host_history(parsed: DataFrame, host: str) -> DataFrame:
 
 def bytes_by_host(parsed: DataFrame, n: int = 10) -> DataFrame:
     per_host = parsed.groupBy("host").agg(_rows("requests"), _bytes())
-    return top_k(per_host, "host", "total_bytes", n)
+    return _as_bigint(top_k(per_host, "host", "total_bytes", n))
 
 
 def method_protocol_mix(parsed: DataFrame) -> DataFrame:
@@ -110,11 +116,12 @@ def size_bucket(size) -> "F.Column":
 
 
 def size_histogram(parsed: DataFrame) -> DataFrame:
-    return (
+    sums = (
         parsed.select(size_bucket(F.col("size")).alias("bucket"), "size")
         .groupBy("bucket")
         .agg(_rows("requests"), _bytes())
     )
+    return _as_bigint(sums)
 
 
 def hour_of(wall) -> "F.Column":
@@ -135,11 +142,12 @@ def status_class_per_day(parsed: DataFrame) -> DataFrame:
 
 
 def bytes_per_day(parsed: DataFrame) -> DataFrame:
-    return dated(parsed).groupBy("date").agg(
+    sums = dated(parsed).groupBy("date").agg(
         _rows("requests"),
         _bytes(),
         F.count(F.when(F.col("size").isNull(), F.lit(1))).alias("null_size_rows"),
     )
+    return _as_bigint(sums)
 
 
 def error_rate_per_host(parsed: DataFrame, min_requests: int = 100) -> DataFrame:

@@ -20,7 +20,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     """``node, rank`` for a weighted directed graph given as ``src, dst, weight``.
 
     Ranks sum to 1; iteration stops when the total absolute change of a step
-    falls below ``tol`` (or after ``max_iter`` steps).
+    falls below ``tol``. Not reaching that within ``max_iter`` steps is an error.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -65,5 +65,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         ranks = new.select("node", "has_out", "rank")
         dangling = stats["dangling"]
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still moved by {stats['delta']:.3g} in step {max_iter}")

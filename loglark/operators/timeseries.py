@@ -54,24 +54,25 @@ def anomalous_days(parsed: DataFrame, window_days: int = 7, threshold: float = 3
     series = days.join(daily, days["day"] == F.to_date(daily["date"]), "left").select(
         "day", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")
     )
+    exact = F.col("prev").cast("decimal(19,0)")  # squares of daily counts can exceed BIGINT
     spread = series.select(
         "day", F.explode(F.sequence(F.lit(1), F.lit(window_days))).alias("k"), F.col("requests").alias("prev")
     ).select(F.date_add("day", F.col("k")).alias("day"), "prev")
     baseline = spread.groupBy("day").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("prev").alias("s"),
-        F.sum(F.col("prev") * F.col("prev")).alias("ss"),
+        F.sum(exact).cast("decimal(19,0)").alias("s"),
+        F.sum(exact * exact).cast("decimal(37,0)").alias("ss"),
     )
-    w = window_days
+    w = F.lit(window_days).cast("decimal(1,0)" if window_days < 10 else "decimal(4,0)")
     joined = series.join(baseline.where(F.col("n") == w), "day")
     spread_num = F.col("ss") * w - F.col("s") * F.col("s")
-    dev = F.col("requests") * w - F.col("s")
+    dev = F.col("requests").cast("decimal(17,0)") * w - F.col("s").cast("decimal(18,0)")
     flagged = joined.where((spread_num > 0) & (dev * dev > F.lit(threshold * threshold) * spread_num))
     return flagged.select(
         F.col("day").cast("string").alias("date"),
         "requests",
-        (F.col("s") / w).cast("double").alias("baseline_mean"),
-        F.sqrt(spread_num.cast("double") / (w * w)).alias("baseline_sd"),
+        (F.col("s").cast("double") / window_days).alias("baseline_mean"),
+        F.sqrt(spread_num.cast("double") / (window_days * window_days)).alias("baseline_sd"),
     )
 
 

@@ -42,10 +42,12 @@ def ingest_landing(spark: SparkSession, raw_dir: str, table: str, batch_name: st
     The row count is kept from ``rows_before`` with partition-pruned counts of
     the rewritten days before and after the write.
     """
-    target = f"{raw_dir.rstrip('/')}/{batch_name}"
+    target = files.landed_path(raw_dir, batch_name)
     try:
         old_days = _days_of(files.read_raw_directory(spark, target))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not files.is_missing_path(error):
+            raise
         old_days = []
     files.land_file(raw_dir, batch_name, lines)
     days = sorted(set(old_days) | set(_days_of(files.read_raw_directory(spark, target))), key=lambda d: (d is None, d))
@@ -88,53 +90,74 @@ def _landing_lines(spark: SparkSession, by_landing: str, batch_id: int) -> DataF
     a landing without lines)."""
     try:
         return spark.read.schema("line_no INT, line BINARY").parquet(f"{by_landing}/batch_id={batch_id}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not files.is_missing_path(error):
+            raise
         return spark.createDataFrame([], "line_no INT, line BINARY")
 
 
 def _loaded_landings(spark: SparkSession, ledger: str) -> DataFrame:
     try:
-        return spark.read.parquet(ledger).select("batch_id")
-    except AnalysisException:
+        return spark.read.schema("batch_id BIGINT").parquet(ledger)
+    except AnalysisException as error:
+        if not files.is_missing_path(error):
+            raise
         return spark.createDataFrame([], "batch_id BIGINT")
 
 
 def incremental_load(spark: SparkSession, table: str, ledger: str, lines: DataFrame, batches: DataFrame,
-                     landed_until=None, commit: bool = True) -> int:
+                     earlier: DataFrame, landed_until=None, commit: bool = True) -> int:
     """One run: load the landings not yet in the ledger.
 
     The days the new landings touch (and the days of the earlier landings of
     the same names, which they replace) are reloaded from the current raw
     directory (latest landing per name among those landed so far); other days
-    are kept. The ledger is appended only after the table write succeeds, so a
-    run stopped in between is simply repeated: it reloads the same days from
-    the same files and writes the same table. Returns the number of landings
-    loaded. ``commit=False`` performs the load without recording it.
+    are kept. A touched day that no current file holds any more goes back to its
+    rows in ``earlier``, the table's state before any landing, or is cleared.
+    So the table doesn't depend on how landings were split into runs.
+
+    The ledger is appended only after the table write succeeds, so a run stopped
+    in between is simply repeated: it reloads the same days from the same files
+    and writes the same table. Returns the number of landings loaded.
+    ``commit=False`` performs the load without recording it.
     """
     landed = batches if landed_until is None else batches.where(F.col("landed_at") <= landed_until)
     pending = landed.join(_loaded_landings(spark, ledger), "batch_id", "left_anti").select("batch_id", "batch_name")
-    pending = pending.cache()
+    pending = pending.checkpoint()
     count = pending.count()
     if count == 0:
-        pending.unpersist()
         return 0
     affected = landed.join(pending.select("batch_name").distinct(), "batch_name", "left_semi").select("batch_id")
-    touched_rows = warehouse_rows(raw_records(decode_lines(lines.join(affected, "batch_id", "left_semi"))))
-    days = touched_rows.select("log_date").distinct()
+    touched = _stored_days(warehouse_rows(raw_records(decode_lines(lines.join(affected, "batch_id", "left_semi"))))).checkpoint()
     current = warehouse_rows(raw_records(decode_lines(current_lines(lines, landed)))).drop("line_id")
-    reload = current.join(days, current["log_date"].eqNullSafe(days["log_date"]), "left_semi")
-    warehouse.load_processed_table(spark, table, reload)
+    held = _stored_days(current).checkpoint()
+    orphaned = touched.join(held, touched["log_date"].eqNullSafe(held["log_date"]), "left_anti").checkpoint()
+    earlier = earlier.select(*current.columns)
+    restored = _on_stored_days(earlier, orphaned)
+    warehouse.load_processed_table(spark, table, _on_stored_days(current, touched).unionByName(restored))
+    known = _stored_days(earlier)
+    gone = orphaned.join(known, orphaned["log_date"].eqNullSafe(known["log_date"]), "left_anti")
+    for row in gone.toLocalIterator():
+        warehouse.clear_day(spark, table, row["log_date"])
     if commit:
         pending.select("batch_id").write.mode("append").parquet(ledger)
-    pending.unpersist()
     return count
 
 
+def _stored_days(rows: DataFrame) -> DataFrame:
+    return rows.select(warehouse.stored_day(F.col("log_date")).alias("log_date")).distinct()
+
+
+def _on_stored_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    return rows.join(days, warehouse.stored_day(rows["log_date"]).eqNullSafe(days["log_date"]), "left_semi")
+
+
 def incremental_load_restart(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Load all landings in ``runs`` arrival-ordered runs, with one run stopped
     before recording its landings and then repeated; returns the table."""
     lines = tables.log_lines(spark, data_dir)
     batches = tables.log_batches(spark, data_dir)
+    earlier = tables.processed_logs(spark, data_dir)
     table = new_warehouse(spark, data_dir)
     ledger = scratch_path(spark, "ledger")
     # Run boundaries: landed_at quantiles, a handful of scalars.
@@ -145,7 +168,7 @@ def incremental_load_restart(spark: SparkSession, data_dir: str, runs: int = 3)
     horizons = [F.timestamp_micros(F.lit(int(q))) for q in sorted(set(cut))]
     for i, horizon in enumerate(horizons):
         if i == len(horizons) // 2:
-            incremental_load(spark, table, ledger, lines, batches, horizon, commit=False)
-        incremental_load(spark, table, ledger, lines, batches, horizon)
-    incremental_load(spark, table, ledger, lines, batches)
+            incremental_load(spark, table, ledger, lines, batches, earlier, horizon, commit=False)
+        incremental_load(spark, table, ledger, lines, batches, earlier, horizon)
+    incremental_load(spark, table, ledger, lines, batches, earlier)
     return spark.table(table)

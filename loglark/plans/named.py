@@ -1,7 +1,7 @@
 """Running SQL text or one of the six classic analyses against the log tables.
 
-The analyses are Spark SQL over the view ``processed_logs`` (the warehouse
-table); ``parsed_logs`` (the parsed log) and ``raw_logs`` (the raw table) are
+The analyses read the view ``processed_logs`` (the warehouse table);
+``parsed_logs`` (the parsed log) and ``raw_logs`` (the raw table) are
 registered too, so any SQL text over the three views can run.
 """
 
@@ -9,34 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglark.operators import warehouse_analyses
 from loglark.operators.parse import parsed_log, raw_records
 from loglark.plans.inputs import texts
 from loglark.plans.table_jobs import shared_warehouse
 
-# The six classic analyses over the warehouse table, by name.
+# The six classic analyses of the warehouse table, by name.
 NAMED_ANALYSES = {
-    "top_urls": (
-        "SELECT coalesce(get(regexp_extract_all(request, '\\\\S+', 0), 1), request) AS path, "
-        "count(*) AS count FROM processed_logs GROUP BY 1 "
-        "ORDER BY count DESC, path ASC NULLS LAST LIMIT 10"
-    ),
-    "requests_per_day": (
-        "SELECT log_date, count(*) AS daily_requests FROM processed_logs "
-        "GROUP BY log_date ORDER BY log_date ASC NULLS FIRST"
-    ),
-    "unique_users_per_month": (
-        "SELECT substr(log_date, 4, 3) AS month, count(DISTINCT host) AS unique_users "
-        "FROM processed_logs GROUP BY substr(log_date, 4, 3) ORDER BY month ASC NULLS FIRST"
-    ),
-    "count_404s": "SELECT count(*) AS total_404s FROM processed_logs WHERE status = 404",
-    "top_hosts": (
-        "SELECT host, count(*) AS total_requests FROM processed_logs GROUP BY host "
-        "ORDER BY total_requests DESC, host ASC NULLS LAST LIMIT 10"
-    ),
-    "avg_size_by_status": (
-        "SELECT status, avg(size) AS avg_response_size FROM processed_logs "
-        "GROUP BY status ORDER BY status ASC NULLS FIRST"
-    ),
+    "top_urls": warehouse_analyses.top_paths_processed,
+    "requests_per_day": warehouse_analyses.requests_per_log_date,
+    "unique_users_per_month": warehouse_analyses.unique_hosts_per_month_name,
+    "count_404s": warehouse_analyses.count_404s_processed,
+    "top_hosts": warehouse_analyses.top_hosts_processed,
+    "avg_size_by_status": warehouse_analyses.avg_size_by_status_processed,
 }
 
 
@@ -50,7 +35,9 @@ def register_log_views(spark: SparkSession, data_dir: str) -> None:
 
 def run_analysis(spark: SparkSession, query: str) -> DataFrame:
     """Run a named analysis, or ``query`` itself as SQL text."""
-    return spark.sql(NAMED_ANALYSES.get(query, query))
+    if query in NAMED_ANALYSES:
+        return NAMED_ANALYSES[query](spark.table("processed_logs"))
+    return spark.sql(query)
 
 
 def run_named_analysis(spark: SparkSession, data_dir: str, query: str = "top_hosts") -> DataFrame:

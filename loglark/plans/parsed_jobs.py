@@ -18,8 +18,8 @@ def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_log(texts(spark, data_dir))
 
 
-def top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_paths(parsed(spark, data_dir))
+def top_paths(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return analyses.top_paths(parsed(spark, data_dir), n)
 
 
 def requests_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def count_404s(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.count_status(parsed(spark, data_dir), 404, "total_404s")
 
 
-def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_hosts(parsed(spark, data_dir))
+def top_hosts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return analyses.top_hosts(parsed(spark, data_dir), n)
 
 
 def avg_size_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,12 @@ def host_history(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST) -
     return analyses.host_history(parsed(spark, data_dir), host)
 
 
-def top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_resources(parsed(spark, data_dir))
+def top_resources(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return analyses.top_resources(parsed(spark, data_dir), n)
 
 
-def bytes_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.bytes_by_host(parsed(spark, data_dir))
+def bytes_by_host(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return analyses.bytes_by_host(parsed(spark, data_dir), n)
 
 
 def method_protocol_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +78,16 @@ def bytes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.bytes_per_day(parsed(spark, data_dir))
 
 
-def top_404_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_404_paths(parsed(spark, data_dir))
+def top_404_paths(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return analyses.top_404_paths(parsed(spark, data_dir), n)
 
 
 def error_rate_per_host(spark: SparkSession, data_dir: str, min_requests: int = 100) -> DataFrame:
     return analyses.error_rate_per_host(parsed(spark, data_dir), min_requests)
 
 
-def top_paths_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_paths_per_day(parsed(spark, data_dir))
+def top_paths_per_day(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    return analyses.top_paths_per_day(parsed(spark, data_dir), n)
 
 
 def unique_hosts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglark.operators import analyses, quality, warehouse_analyses
 from loglark.operators.clean import clean_records
@@ -61,7 +62,7 @@ def clean_access_logs(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, storage: str = "parquet", name: str | None = None) -> str:
-    """Create a warehouse table in the scratch folder holding the data folder's
+    """A warehouse table in the scratch folder that holds the data folder's
     earlier warehouse state (``processed_logs``). Returns its name."""
     name = name or unique_name("processed_logs")
     warehouse.create_processed_table(spark, name, scratch_path(spark, "warehouse"), storage)
@@ -73,17 +74,33 @@ def current_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_rows(raw_records(texts(spark, data_dir))).drop("line_id")
 
 
+def rows_of_other_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """``rows`` whose ``log_date`` isn't in ``days``; NULL is a day."""
+    day = warehouse.stored_day(rows["log_date"])
+    return rows.join(days, day.eqNullSafe(days["log_date"]), "left_anti")
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, storage: str = "parquet", name: str | None = None) -> str:
-    """Create the warehouse from its earlier state and load every current raw
-    line into it, replacing the days they hold and keeping the others."""
-    name = new_warehouse(spark, data_dir, storage, name)
-    warehouse.load_processed_table(spark, name, current_warehouse_rows(spark, data_dir))
+    """Load every current raw line into the warehouse table ``name``, replacing
+    the days they hold and keeping the others.
+
+    An existing table is loaded in place. A new one also gets the days of the
+    earlier warehouse state that the lines lack, in the same write."""
+    rows = current_warehouse_rows(spark, data_dir)
+    if not (name and spark.catalog.tableExists(name)):
+        name = name or unique_name("processed_logs")
+        warehouse.create_processed_table(spark, name, scratch_path(spark, "warehouse"), storage)
+        days = rows.select(warehouse.stored_day(rows["log_date"]).alias("log_date")).distinct()
+        earlier = tables.processed_logs(spark, data_dir).select(*rows.columns)
+        rows = rows.unionByName(rows_of_other_days(earlier, days))
+    warehouse.load_processed_table(spark, name, rows)
     return name
 
 
-def load_processed_logs(spark: SparkSession, data_dir: str, storage: str = "parquet") -> DataFrame:
-    """The warehouse table after loading the current raw lines."""
-    return spark.table(load_warehouse(spark, data_dir, storage))
+def load_processed_logs(spark: SparkSession, data_dir: str, storage: str = "parquet", name: str | None = None) -> DataFrame:
+    """The warehouse table after loading the current raw lines. With a ``name``
+    the table lasts, and later loads add to it."""
+    return warehouse.warehouse_table(spark, load_warehouse(spark, data_dir, storage, name))
 
 
 def load_processed_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,37 +108,32 @@ def load_processed_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _input_state(spark: SparkSession, data_dir: str) -> str:
-    """A fingerprint of the data folder's inputs (paths, sizes, modification times)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """A fingerprint of the data folder's input files, in subfolders too: their
+    paths, sizes and times of change, combined where the files are read."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
     parts = []
     for name in (tables.LOG_LINES, tables.LOG_BATCHES, tables.PROCESSED_LOGS):
-        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        files = tables.read_table(spark, data_dir, name).select(F.xxhash64(*file).alias("h")).distinct()
+        parts.append(str(files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()))
+    return hashlib.sha1("|".join([data_dir, *parts]).encode()).hexdigest()[:16]
 
 
 def shared_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table loaded from the data folder, loaded once per session
     and input state and then shared by every analysis (load once, query often)."""
-    try:
-        name = f"processed_logs_{_input_state(spark, data_dir)}"
-    except Exception:
-        # Without access to file status the input state is unknown: load anew.
-        return load_processed_logs(spark, data_dir)
+    name = f"processed_logs_{_input_state(spark, data_dir)}"
     if not spark.catalog.tableExists(name):
         staging = load_warehouse(spark, data_dir)
         spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     return spark.table(name)
 
 
-def top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.top_requests(shared_warehouse(spark, data_dir))
+def top_requests(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return warehouse_analyses.top_requests(shared_warehouse(spark, data_dir), n)
 
 
-def top_paths_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.top_paths_processed(shared_warehouse(spark, data_dir))
+def top_paths_processed(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return warehouse_analyses.top_paths_processed(shared_warehouse(spark, data_dir), n)
 
 
 def requests_per_log_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +148,8 @@ def count_404s_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_analyses.count_404s_processed(shared_warehouse(spark, data_dir))
 
 
-def top_hosts_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_analyses.top_hosts_processed(shared_warehouse(spark, data_dir))
+def top_hosts_processed(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return warehouse_analyses.top_hosts_processed(shared_warehouse(spark, data_dir), n)
 
 
 def avg_size_by_status_processed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,11 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,12 +32,23 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
+def landed_path(raw_dir: str, batch_name: str) -> str:
+    """The folder of a landed file. Names are encoded, since Spark skips folders
+    that begin with ``_`` or ``.`` and takes brackets for patterns."""
+    return f"{raw_dir.rstrip('/')}/log-{quote(batch_name, safe='').replace('%', '=')}"
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing lies at the path, and not otherwise."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def land_file(raw_dir: str, batch_name: str, lines: DataFrame) -> str:
     """Write one landed file's lines (``line_no``, ``line`` BINARY) under its
     name, replacing a file of that name. Returns the file's folder.
 
     A large file is written as several ordered parts by parallel tasks."""
-    target = f"{raw_dir.rstrip('/')}/{batch_name}"
+    target = landed_path(raw_dir, batch_name)
     (
         lines.orderBy("line_no")
         .select(F.col("line").cast("string").alias("value"))
@@ -53,6 +69,60 @@ def read_raw_directory(spark: SparkSession, raw_dir: str) -> DataFrame:
     return raw.select(lenient_utf8(F.col("value")).alias("text"))
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a log file, or of all files in a directory and its
+    subdirectories, as :func:`loglark.operators.parse.parse_records` takes them.
+
+    Only LF ends a line, and a byte-order mark before one is dropped. ``batch_id`` tells files apart and ``line_id`` lines;
+    both may differ between reads. Names that begin with ``_`` or ``.`` are
+    skipped by Spark's readers, so workers read those files themselves."""
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(_literal(path)).select(
+        F.col("value").cast("binary").alias("line"), F.col("_metadata.file_path").alias("_file"))
+    hidden = [(file,) for file in _hidden_files(spark, path)]
+    if hidden:
+        names = spark.createDataFrame(hidden, "_file STRING").repartition(len(hidden))
+        raw = raw.union(names.mapInArrow(_lines_of_files, "line BINARY, _file STRING"))
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"), F.xxhash64("_file").alias("batch_id"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.regexp_replace(lenient_utf8(F.col("line")), "^\ufeff", "").alias("text"))
+
+
+def _literal(path: str) -> str:
+    """The path with characters of file patterns taken literally."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """Files at or below ``path`` that Spark's readers leave out for their names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName()[0] in "_.":
+            found.append(file.toString())
+    return found
+
+
+def _lines_of_files(batches):
+    """``line, _file`` of each named file, some thousand lines at a time."""
+    from pyarrow import fs
+
+    for batch in batches:
+        for name in batch["_file"].to_pylist():
+            system, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", quote(name, safe=":/")))
+            rest = b""
+            with system.open_input_stream(unquote(path)) as stream:
+                while block := stream.read(1 << 20):
+                    *lines, rest = (rest + block).split(b"\n")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(lines, pa.binary()), pa.array([name] * len(lines), pa.string())], ["line", "_file"])
+            if rest:
+                yield pa.RecordBatch.from_arrays([pa.array([rest], pa.binary()), pa.array([name])], ["line", "_file"])
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a (small) result as one UTF-8 CSV file with a header row.
 

@@ -3,13 +3,12 @@
 Jobs that materialise data (warehouse loads, checkpoints of iterative work,
 stream checkpoints) write under the shared folder named by the session's
 ``spark.checkpoint.dir``, which on a cluster is storage every executor sees.
-Only when the session names no such folder (a local test session) is a fresh
-local folder created and registered as the checkpoint folder.
+When the session names no such folder, a new one under the warehouse folder
+(``spark.sql.warehouse.dir``), which is shared as well, takes its place.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,10 +17,10 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a new local folder if unset."""
+    """The session's checkpoint folder; set to a new folder if unset."""
     root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="loglark-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints-{uuid.uuid4().hex[:12]}"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -13,9 +13,9 @@ delete every other day. :func:`load_processed_table` refuses a table that lacks
 the option.
 
 Two storage formats are supported: Parquet (the default) and tab-delimited
-text whose values read back unchanged (tabs and quotes are quoted, a quote is
-doubled, white space is kept, ``\\N`` marks NULL and an empty string stays
-empty).
+text. In text, ``\\N`` marks NULL; a backslash, line feed or carriage return of a
+value is stored as an escape, which :func:`warehouse_table` turns back, so all
+values read back unchanged.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ from pyspark.sql import functions as F
 from loglark.operators.parse import WAREHOUSE_COLUMNS
 
 NUM_BUCKETS = 8
-# Below this estimated input size a load is written by hash partitioning on
-# (day, bucket) over the default parallelism; above it, adaptive rebalancing
-# sizes the write tasks and splits oversized day-buckets.
-SMALL_WRITE_BYTES = 256 * 1024 * 1024
 
 _SCHEMA_SQL = (
     "host STRING, identity STRING, `user` STRING, request STRING, "
@@ -48,8 +44,14 @@ TEXT_TABLE_OPTIONS = {
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
 
+# Characters of values and how text storage writes them. Every backslash that
+# is stored begins one of these, or the NULL marker.
+_TEXT_ESCAPES = (("\\", "\\b"), ("\r", "\\r"), ("\n", "\\n"))
+_TEXT_COLUMNS = ("host", "identity", "user", "request")
+
 
 def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -75,9 +77,19 @@ def create_processed_table(spark: SparkSession, name: str, location: str, storag
     )
 
 
-def _overwrites_dynamically(spark: SparkSession, name: str) -> bool:
-    props = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Storage Properties").collect()
-    return any("partitionOverwriteMode=dynamic" in (r["data_type"] or "") for r in props)
+def _storage(spark: SparkSession, name: str) -> dict[str, str]:
+    """``Provider`` and ``Storage Properties`` of a table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name").isin("Provider", "Storage Properties"))
+    return {r["col_name"]: r["data_type"] or "" for r in rows.collect()}
+
+
+def _replaced(df: DataFrame, pairs) -> DataFrame:
+    for column in _TEXT_COLUMNS:
+        value = F.col(column)
+        for old, new in pairs:
+            value = F.replace(value, F.lit(old), F.lit(new))
+        df = df.withColumn(column, value)
+    return df
 
 
 def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, buckets: int = NUM_BUCKETS) -> None:
@@ -87,32 +99,36 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
     NULL, which is how a partition value reads back. The write is rebalanced
     on (day, bucket): each day and bucket normally becomes one file, and
     adaptive execution splits an oversized day-bucket (a hot host on a busy
-    day) across several tasks instead of one. When Spark's size estimate of
-    the input is small, the many small day-bucket files are instead spread
-    over parallel tasks by hash partitioning, since adaptive execution would
-    coalesce them into a single writing task.
+    day) across several tasks.
     """
-    if not _overwrites_dynamically(spark, name):
+    storage = _storage(spark, name)
+    if "partitionOverwriteMode=dynamic" not in storage.get("Storage Properties", ""):
         raise ValueError(f"table {name} does not replace days dynamically; refusing to overwrite it")
     shaped = rows.select(
         *[F.col(c) for c in WAREHOUSE_COLUMNS if c != "log_date"],
-        F.nullif(F.col("log_date"), F.lit("")).alias("log_date"),
+        stored_day(F.col("log_date")).alias("log_date"),
     )
+    if storage.get("Provider") == "csv":
+        shaped = _replaced(shaped, _TEXT_ESCAPES)
     keyed = shaped.withColumn("_bucket", F.pmod(F.hash("host"), F.lit(buckets)))
-    if _estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-        spread = keyed.repartition(spark.sparkContext.defaultParallelism, "log_date", "_bucket")
-    else:
-        spread = keyed.hint("rebalance", "log_date", "_bucket")
-    spread.drop("_bucket").write.insertInto(name, overwrite=True)
+    keyed.hint("rebalance", "log_date", "_bucket").drop("_bucket").write.insertInto(name, overwrite=True)
+
+
+def stored_day(log_date):
+    """``log_date`` as the table holds it: an empty one is NULL."""
+    return F.nullif(log_date, F.lit(""))
 
 
-def _estimated_bytes(df: DataFrame) -> float:
-    """Catalyst's size estimate of a plan (from file sizes); infinite if unknown."""
-    try:
-        return float(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return float("inf")
+def clear_day(spark: SparkSession, name: str, log_date: str | None) -> None:
+    """Leave the table without rows of one day."""
+    day = "NULL" if log_date is None else _sql_string(log_date)
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (log_date = {day}) "
+              "SELECT '', '', '', '', 0, 0L WHERE false")
 
 
 def warehouse_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
+    """The table's rows, whatever its storage."""
+    table = spark.table(name)
+    if _storage(spark, name).get("Provider") == "csv":
+        return _replaced(table, [(new, old) for old, new in reversed(_TEXT_ESCAPES)])
+    return table

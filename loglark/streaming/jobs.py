@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglark.operators.parse import parse_records
 from loglark.operators.sessions import with_instant
+from loglark.sources.files import is_missing_path
 from loglark.sources.landings import decode_lines
 
 LINE_SCHEMA = "line_id BIGINT, batch_id BIGINT, line_no INT, line BINARY"
@@ -90,7 +91,9 @@ def read_latest_counts(spark: SparkSession, out_dir: str, keys: list[str], schem
     """The newest written row of every key across the micro-batch folders."""
     try:
         written = spark.read.schema(schema + ", epoch BIGINT").parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in written.columns if c not in keys and c != "epoch"]
     latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))

@@ -42,5 +42,40 @@ def test_a_second_run_loads_nothing(spark, small_dir):
     table = table_jobs.new_warehouse(spark, small_dir)
     ledger = scratch_path(spark, "ledger")
     lines, batches = tables.log_lines(spark, small_dir), tables.log_batches(spark, small_dir)
-    assert loads.incremental_load(spark, table, ledger, lines, batches) == batches.count()
-    assert loads.incremental_load(spark, table, ledger, lines, batches) == 0
+    earlier = tables.processed_logs(spark, small_dir)
+    assert loads.incremental_load(spark, table, ledger, lines, batches, earlier) == batches.count()
+    assert loads.incremental_load(spark, table, ledger, lines, batches, earlier) == 0
+
+
+def _made_up_folder(spark, folder):
+    """Three landings made up for the test: the second replaces the first and
+    lacks two of its days, one of which the earlier table holds."""
+    line = '{} - - [{} +0000] "GET /{} HTTP/1.1" 200 1'
+    days = {1: ["01/Jul/2023:01:00:00", "02/Jul/2023:01:00:00", "03/Jul/2023:01:00:00"], 2: ["02/Jul/2023:02:00:00"],
+            3: ["04/Jul/2023:01:00:00"]}
+    rows = [(b * 10 + i, b, i, line.format("h.example", t, b).encode()) for b, times in days.items() for i, t in enumerate(times)]
+    spark.createDataFrame(rows, "line_id BIGINT, batch_id BIGINT, line_no INT, line BINARY").write.parquet(
+        f"{folder}/log_lines.parquet/landed=1")
+    spark.createDataFrame([(1, "a.log", "s", "2023-07-05 00:00:00"), (2, "a.log", "s", "2023-07-06 00:00:00"),
+                           (3, "b.log", "s", "2023-07-07 00:00:00")], "batch_id BIGINT, batch_name STRING, server STRING, t STRING").selectExpr(
+        "batch_id", "batch_name", "server", "cast(t AS TIMESTAMP) AS landed_at").write.parquet(f"{folder}/log_batches.parquet")
+    spark.createDataFrame([("h.example", "-", "-", "GET /old HTTP/1.1", 200, 1, "01/Jul/2023")],
+                          "host STRING, identity STRING, `user` STRING, request STRING, status INT, size BIGINT, log_date STRING"
+                          ).write.parquet(f"{folder}/processed_logs.parquet")
+    return folder
+
+
+def test_days_that_a_replaced_file_alone_held_do_not_stay(spark, tmp_dir):
+    folder = _made_up_folder(spark, tmp_dir)
+    full = as_multiset(table_jobs.load_processed_logs(spark, folder).collect())
+    assert {r[6] for r in full} == {"01/Jul/2023", "02/Jul/2023", "04/Jul/2023"}
+    for runs in (1, 3):
+        assert as_multiset(loads.incremental_load_restart(spark, folder, runs=runs).collect()) == full
+
+
+def test_a_file_added_in_a_subfolder_is_loaded(spark, tmp_dir):
+    folder = _made_up_folder(spark, tmp_dir)
+    assert table_jobs.total_rows(spark, folder).first()[0] == 3
+    spark.createDataFrame([(99, 3, 1, b"no record")], "line_id BIGINT, batch_id BIGINT, line_no INT, line BINARY").write.mode("append").parquet(
+        f"{folder}/log_lines.parquet/landed=1")
+    assert table_jobs.total_rows(spark, folder).first()[0] == 4

@@ -1,5 +1,6 @@
 """Skew-safe sessions and late lines against a per-host brute force."""
 
+import re
 import datetime
 import random
 
@@ -86,6 +87,6 @@ def test_out_of_order_lines_across_chunks(spark):
 def test_session_plan_never_partitions_by_host_alone(spark):
     df = spark.createDataFrame(_made_up_rows(50), SCHEMA)
     plan = sessions.session_rows(df)._jdf.queryExecution().executedPlan().toString()
-    # Rows are partitioned by (host, bucket); only the per-bucket summary is windowed per host.
-    assert "hashpartitioning(host" in plan
-    assert F is not None
+    # Rows are dealt by host and time bucket; no shuffle of rows is by host alone.
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("bucket" in keys for keys in dealt), dealt

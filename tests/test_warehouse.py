@@ -66,10 +66,11 @@ def test_text_table_round_trips_values(spark, tmp_dir):
         ("h3", "-", None, "", 200, 0, "02/Jul/1995"),
         (" h4 ", "-", "-", "a,b;c", None, 5, None),
         ("\ufeffh5", "-", "-", "GET / HTTP/1.1", 200, 7, "03/Jul/1995"),
+        ("h6", "\\N", "\\", "GET /a\rb\\r \\b\\\\n", 200, 7, "03/Jul/1995"),
     ]
     warehouse.load_processed_table(spark, name, spark.createDataFrame(rows, schema))
-    assert set(tuple(r) for r in spark.table(name).collect()) == set(rows)
-    assert spark.table(name).count() == len(rows)
+    back = [tuple(r) for r in warehouse.warehouse_table(spark, name).collect()]
+    assert set(back) == set(rows) and len(back) == len(rows)
 
 
 def test_refuses_a_table_without_day_replacement(spark, tmp_dir):
@@ -94,3 +95,31 @@ def test_buckets_and_day_partitions(spark, tmp_dir):
     # A day filter prunes partitions.
     assert "(log_date#" in scan_metadata(spark.table(name).where(F.col("log_date") == "01/Jul/1995")).split(
         "PartitionFilters -> ")[1].split("]")[0]
+
+
+def test_a_hot_day_and_bucket_is_written_by_several_tasks(spark, tmp_dir):
+    name = unique_name("wh")
+    warehouse.create_processed_table(spark, name, f"{tmp_dir}/{name}")
+    # Made-up rows of one host on one day, hard to compress.
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(
+        "'hot.example' AS host", "'-' AS identity", "'-' AS user", "sha2(cast(id AS STRING), 512) AS request",
+        "200 AS status", "id AS size", "'01/Jul/1995' AS log_date")
+    small = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(small, "256k")
+    try:
+        warehouse.load_processed_table(spark, name, rows)
+    finally:
+        spark.conf.unset(small)
+    day = f"{tmp_dir}/{name}/log_date=01%2FJul%2F1995"
+    assert len([f for f in os.listdir(day) if f.startswith("part-")]) > 1
+    assert spark.table(name).count() == 40_000
+
+
+def test_a_lasting_table_keeps_days_loaded_before(spark, small_dir, tmp_dir):
+    from loglark.plans import table_jobs
+
+    name = unique_name("lasting")
+    first = table_jobs.load_processed_logs(spark, small_dir, name=name).count()
+    # A made-up line of a day that no other load holds.
+    warehouse.load_processed_table(spark, name, _rows(spark, LINES[:1]))
+    assert table_jobs.load_processed_logs(spark, small_dir, name=name).count() == first + 1
