@@ -1,8 +1,8 @@
 """Skew-safe sessions and late lines against a per-host brute force."""
 
-import re
 import datetime
 import random
+import re
 
 from pyspark.sql import functions as F
 
