@@ -66,7 +66,7 @@ def _pairs(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _count_batches(order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.slices(batch["text"], 8 * W.SLICE_BYTES):
+            for part in W.slices(batch["text"], 2 * W.SLICE_BYTES):
                 tokens, bounds = _tokens(part)
                 kinds, counts = np.unique(tokens if order == 1 else _pairs(tokens, bounds), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(counts)], ["gram", "n"])
