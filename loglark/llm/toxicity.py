@@ -150,8 +150,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     n = known.count()
     if n > max_rows:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(1_000_000 * max_rows / n)))
-    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id").select(
-        "doc_id", "text", "label").checkpoint()
+    # The labels are few by now, so no text is shuffled or stored.
+    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
+        F.broadcast(known.checkpoint()), "doc_id").select("doc_id", "text", "label")
     toxic_docs, total = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
     none = np.zeros(0)
     share = (toxic_docs + 1) / (total + 2)
