@@ -31,7 +31,7 @@ from loglark.sources.scratch import checkpoint_root
 WINDOW = 100
 GRAM = 32
 REACH = WINDOW - GRAM + 1
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 #: The filter of repeated anchors takes 128 KB a segment at most so many times.
 FILTER_SEGMENTS = 512
 #: Up to this many removed spans in all, at some 40 bytes each, are broadcast.
