@@ -7,6 +7,7 @@ from loglark.functions.logformat import (
     log_parts,
     is_record,
     field,
+    record_tail,
     size_value,
     request_tokens,
     request_method,
@@ -34,6 +35,7 @@ __all__ = [
     "log_parts",
     "is_record",
     "field",
+    "record_tail",
     "size_value",
     "request_tokens",
     "request_method",

@@ -28,23 +28,25 @@ _SEP = "\n"
 _JOINED_GROUPS = _SEP.join(f"${i}" for i in range(1, 8))
 
 
-def log_parts(text: Column, full: bool = False) -> Column:
+def log_parts(text: Column, full: bool = False, tail: bool = False) -> Column:
     """ARRAY of the seven captured fields when the line matches, else a
     one-element array; see :func:`is_record`.
 
     ``full=False`` accepts a line that *starts* with a record (trailing
     referrer and agent are ignored), as the file parser and the cleaner do.
     ``full=True`` requires the record to span the whole text, as the raw table
-    does. The pattern is evaluated once per line.
+    does. ``tail=True`` appends what follows the record as an eighth element.
+    The pattern is evaluated once per line.
     """
-    tail = r"\z" if full else ".*"
-    joined = F.regexp_replace(text, F.lit("(?s)" + LOG_PATTERN + tail), F.lit(_JOINED_GROUPS))
+    rest = r"\z" if full else "(.*)"
+    groups = _JOINED_GROUPS + (_SEP + "$8" if tail else "")
+    joined = F.regexp_replace(text, F.lit("(?s)" + LOG_PATTERN + rest), F.lit(groups))
     return F.split(joined, _SEP, -1)
 
 
 def is_record(parts: Column) -> Column:
     """True when :func:`log_parts` matched."""
-    return F.size(parts) == len(FIELD_NAMES)
+    return F.size(parts) >= len(FIELD_NAMES)
 
 
 def log_fields(text: Column, full: bool = False) -> Column:
@@ -58,6 +60,11 @@ def field(fields: Column, name: str) -> Column:
     return F.get(fields, FIELD_NAMES.index(name))
 
 
+def record_tail(fields: Column) -> Column:
+    """What follows the record, of an array made with ``tail=True``."""
+    return F.get(fields, len(FIELD_NAMES))
+
+
 def size_value(token: Column) -> Column:
     """Response size as BIGINT: ``-`` is 0, a decimal integer within 64 bits is
     its value, anything else (``n/a``, ``12.5``, ``1e3``) is NULL."""

@@ -45,14 +45,16 @@ RAW_COLUMNS = ("line_id", "host", "identity", "user", "time", "request", "status
 WAREHOUSE_COLUMNS = ("host", "identity", "user", "request", "status", "size", "log_date")
 
 
-def matched_records(texts: DataFrame, keep: list[str] | tuple[str, ...], full: bool = False) -> DataFrame:
-    """Rows of ``texts`` whose text is a record, with the seven fields as ``_f``.
+def matched_records(texts: DataFrame, keep: list[str] | tuple[str, ...], full: bool = False,
+                    tail: bool = False) -> DataFrame:
+    """Rows of ``texts`` whose text is a record, with the seven fields as ``_f``
+    (``tail``: and what follows them).
 
     The optional record is exploded (zero or one row per line) rather than
     filtered: a filter on the match would be pushed below the projection and
     evaluate the pattern a second time.
     """
-    parts = texts.select(*keep, log_parts(F.col("text"), full).alias("_p"))
+    parts = texts.select(*keep, log_parts(F.col("text"), full, tail).alias("_p"))
     return parts.select(*keep, F.explode(F.when(is_record(F.col("_p")), F.array(F.col("_p")))).alias("_f"))
 
 

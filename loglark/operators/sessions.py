@@ -142,6 +142,20 @@ def path_transitions(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
 
 
+def entry_exit_pages(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per path: sessions that begin there, end there, or consist of it alone."""
+    order = F.struct("ts", "line_id")
+    sessions = session_rows(parsed, gap_seconds).groupBy("host", "session_no").agg(
+        F.min_by("path", order).alias("first"), F.max_by("path", order).alias("last"), F.count(F.lit(1)).alias("n"))
+    bounce = (F.col("n") == 1).cast("int")
+    ends = sessions.select(F.inline(F.array(
+        F.struct(F.col("first").alias("path"), F.lit(1).alias("entry"), bounce.alias("bounce")),
+        F.struct(F.col("last").alias("path"), F.lit(0).alias("entry"), F.lit(0).alias("bounce")))))
+    return ends.groupBy("path").agg(
+        F.sum("entry").alias("entries"), F.sum(1 - F.col("entry")).alias("exits"), F.sum("bounce").alias("bounces"),
+    ).withColumn("bounce_rate", F.try_divide("bounces", "entries"))
+
+
 def out_of_order_lines(parsed: DataFrame, min_lag_seconds: int = 3600, chunk: int = LINE_CHUNK) -> DataFrame:
     """Lines logged more than ``min_lag_seconds`` before the latest instant of
     an earlier line (lower line_no) of the same landing."""

@@ -8,7 +8,7 @@ contributes to and aggregating again (no global, single-task window).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglark.sources.scratch import checkpoint_root
@@ -90,6 +90,22 @@ def traffic_rollup(parsed: DataFrame) -> DataFrame:
     return daily.rollup("year", "month", "date").agg(F.sum("requests").cast("bigint").alias("requests"))
 
 
+def host_retention(parsed: DataFrame) -> DataFrame:
+    """Hosts by the month they first appeared (``cohort``): how many of them
+    have requests some months later. A host's months are a set of calendar size."""
+    months = parsed.where(F.col("month").isNotNull()).groupBy("host").agg(F.collect_set("month").alias("months"))
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_hosts"))
+
+    def number(month: str):
+        return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+
+    # The result has one row per pair of months, so this window is small.
+    everyone = F.max("active_hosts").over(Window.partitionBy("cohort"))
+    return counts.select("cohort", (number("month") - number("cohort")).alias("months_later"), "active_hosts",
+                         (F.col("active_hosts") / everyone).alias("share"))
+
+
 def traffic_forecast(parsed: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Forecast requests for the ``horizon_days`` days after the last logged day.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglark.functions import request_path, request_tokens
+from loglark.operators.parse import WAREHOUSE_COLUMNS
 from loglark.operators.topk import count_top_k
 
 
@@ -62,3 +63,28 @@ def avg_size_by_status_processed(table: DataFrame) -> DataFrame:
 
 def total_rows(table: DataFrame) -> DataFrame:
     return table.agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+def reconcile_days(table: DataFrame, logged: DataFrame) -> DataFrame:
+    """Per day, how many rows of the warehouse table and of the log have no equal
+    on the other side. Equal rows are counted before they are compared, so each
+    matches at most one other; NULL equals NULL."""
+    columns = [F.col(c) for c in WAREHOUSE_COLUMNS]
+    sides = table.select(*columns, F.lit(1).alias("_w"), F.lit(0).alias("_l")).unionAll(
+        logged.select(*columns, F.lit(0).alias("_w"), F.lit(1).alias("_l")))
+    rows = sides.groupBy(*WAREHOUSE_COLUMNS).agg(F.sum("_w").alias("_w"), F.sum("_l").alias("_l"))
+    surplus = F.col("_l") - F.col("_w")
+    return rows.groupBy("log_date").agg(
+        F.sum("_w").alias("warehouse_rows"),
+        F.sum("_l").alias("log_rows"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
+    )
+
+
+def slow_day_partitions(table: DataFrame) -> DataFrame:
+    """Rows, data files and stored bytes per day: many small files slow a day down."""
+    files = table.groupBy("log_date", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    return files.groupBy("log_date").agg(
+        F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"))

@@ -286,3 +286,39 @@ STREAM_REQUESTS_PER_DAY_SQL = _with(ALL_PARSED_CTE, "SELECT date, count(*) AS co
 STREAM_STATUS_PER_HOUR_SQL = _with(ALL_PARSED_CTE, "SELECT date_trunc('hour', datetime - to_seconds("
                                    "coalesce(offset_seconds, 0))) AS window_start, status, count(*) AS requests "
                                    "FROM parsed WHERE datetime IS NOT NULL GROUP BY ALL")
+
+# Records with the text that follows them, and reports on referrers and agents.
+_TAILS = f""",
+tails AS (SELECT status, path, regexp_replace(text, '{_RECORD}', '') AS tail FROM parsed JOIN texts USING (line_id)),
+referred AS (SELECT status, path, regexp_extract(tail, '(?s)^ "(.*?)"( |$)', 1) AS referrer FROM tails
+  WHERE regexp_matches(tail, '(?s)^ "(.*?)"( |$)'))"""
+TOP_AGENTS_SQL = _with(PARSED_CTE + _TAILS, _top("agent", "requests", """(SELECT regexp_extract(tail,
+  '(?s)^ "(.*?)" "(.*)"$', 2) AS agent FROM tails WHERE regexp_matches(tail, '(?s)^ "(.*?)" "(.*)"$'))"""))
+REFERRER_DOMAINS_SQL = _with(PARSED_CTE + _TAILS, """SELECT lower(regexp_replace(regexp_replace(
+  regexp_extract(referrer, '^(?i:https?)://([^/?#]*)', 1), '(?s)^.*@', ''), ':[0-9]*$', '')) AS domain, count(*) AS requests
+FROM referred GROUP BY 1 HAVING domain <> ''""")
+BROKEN_LINKS_SQL = _with(PARSED_CTE + _TAILS, """SELECT referrer, path, count(*) AS requests FROM referred
+WHERE status = 404 AND referrer NOT IN ('', '-') GROUP BY ALL""")
+HOST_RETENTION_SQL = _with(PARSED_CTE, """,
+firsts AS (SELECT host, min(month) AS cohort FROM parsed WHERE month IS NOT NULL GROUP BY host),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', CAST(cohort || '-01' AS DATE), CAST(month || '-01' AS DATE)) AS INTEGER) AS months_later,
+  count(DISTINCT host) AS active_hosts, count(DISTINCT host) / any_value(n) AS share
+FROM parsed JOIN firsts USING (host) JOIN sizes USING (cohort) WHERE month IS NOT NULL GROUP BY 1, 2""")
+ENTRY_EXIT_PAGES_SQL = _with(PARSED_CTE + _SESSION_ROWS, """,
+visits AS (SELECT arg_min(path, (instant, line_id)) AS a, arg_max(path, (instant, line_id)) AS b, count(*) AS n
+  FROM numbered GROUP BY host, session_no)
+SELECT path, CAST(sum(e) AS BIGINT) AS entries, CAST(sum(x) AS BIGINT) AS exits, CAST(sum(o) AS BIGINT) AS bounces,
+  CASE WHEN sum(e) > 0 THEN sum(o) / sum(e) END AS bounce_rate
+FROM (SELECT a AS path, 1 AS e, 0 AS x, CAST(n = 1 AS INTEGER) AS o FROM visits UNION ALL SELECT b, 0, 1, 0 FROM visits)
+GROUP BY path""")
+RECONCILE_WAREHOUSE_SQL = _with(RAW_CTE + _PARSED_BODY, """,
+logged AS (SELECT host, identity, "user", request, status, size, CASE WHEN time <> '' THEN substr(time, 1, 11) END AS log_date
+  FROM parsed),
+missing AS (SELECT log_date, count(*) AS n FROM (FROM logged EXCEPT ALL FROM loaded) GROUP BY 1),
+extra AS (SELECT log_date, count(*) AS n FROM (FROM loaded EXCEPT ALL FROM logged) GROUP BY 1),
+w AS (SELECT log_date, count(*) AS n FROM loaded GROUP BY 1), l AS (SELECT log_date, count(*) AS n FROM logged GROUP BY 1)
+SELECT log_date, CAST(sum(w) AS BIGINT), CAST(sum(l) AS BIGINT), CAST(sum(m) AS BIGINT), CAST(sum(e) AS BIGINT) FROM (
+  SELECT log_date, n AS w, 0 AS l, 0 AS m, 0 AS e FROM w UNION ALL SELECT log_date, 0, n, 0, 0 FROM l
+  UNION ALL SELECT log_date, 0, 0, n, 0 FROM missing UNION ALL SELECT log_date, 0, 0, 0, n FROM extra)
+GROUP BY log_date""")

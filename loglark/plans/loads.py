@@ -60,6 +60,17 @@ def ingest_landing(spark: SparkSession, raw_dir: str, table: str, batch_name: st
     return rows_before - before + after
 
 
+def load_upload(spark: SparkSession, table: str, raw_dir: str, upload_name: str, lines: DataFrame) -> int:
+    """Put a file (``line_no, line``) into the raw directory in place of an earlier
+    one of its name, load the directory into the warehouse table and return the
+    table's row count. The table is created if absent; days that the directory
+    doesn't hold stay."""
+    warehouse.create_processed_table(spark, table, f"{raw_dir.rstrip('/')}-{table}")
+    files.land_file(raw_dir, upload_name, lines)
+    warehouse.load_processed_table(spark, table, warehouse_rows(raw_records(files.read_raw_directory(spark, raw_dir))))
+    return spark.table(table).count()
+
+
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every file in arrival order (landed_at, then batch_id), reloading
     after each; ``batch_id, total_rows`` per landing.

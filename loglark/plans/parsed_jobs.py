@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglark.operators import analyses, approx, graph, hosts, sessions, timeseries
+from loglark.operators import analyses, approx, graph, hosts, privacy, referrals, sessions, timeseries
 from loglark.operators.parse import parsed_log
 from loglark.plans.inputs import parsed, texts
 from loglark.sources import tables
@@ -181,3 +185,36 @@ def host_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_clustering(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     return hosts.cluster_hosts(hosts.materialised_features(parsed(spark, data_dir)), k)
+
+
+def host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.host_retention(parsed(spark, data_dir))
+
+
+def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.entry_exit_pages(parsed(spark, data_dir))
+
+
+def top_agents(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return referrals.top_agents(texts(spark, data_dir), n)
+
+
+def referrer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referrals.referrer_domains(texts(spark, data_dir))
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referrals.broken_links(texts(spark, data_dir))
+
+
+@lru_cache(maxsize=1)
+def _one_time_key() -> bytes:
+    return secrets.token_bytes(32)
+
+
+def anonymised_log(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """The parsed log with pseudonyms under a secret ``key``, else under the
+    text in the environment variable PSEUDONYM_KEY. Without either, a new random
+    key serves this process: its exports join each other, but no later ones."""
+    key = key or os.environ.get("PSEUDONYM_KEY", "").encode() or _one_time_key()
+    return privacy.anonymised_log(parsed(spark, data_dir), key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglark.operators import analyses, quality, warehouse_analyses
 from loglark.operators.clean import clean_records
-from loglark.operators.parse import raw_records, unparsed_lines, warehouse_rows
+from loglark.operators.parse import log_date_of, raw_records, unparsed_lines, warehouse_rows
 from loglark.plans.inputs import parsed, texts
 from loglark.sources import files, landings, tables, warehouse
 from loglark.sources.scratch import scratch_path, unique_name
@@ -160,6 +160,17 @@ def total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_analyses.total_rows(shared_warehouse(spark, data_dir))
 
 
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requests of the log the warehouse table lacks, and which it holds
+    beyond the log, per day."""
+    logged = parsed(spark, data_dir).withColumn("log_date", log_date_of(F.col("time")))
+    return warehouse_analyses.reconcile_days(shared_warehouse(spark, data_dir), logged)
+
+
+def slow_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_analyses.slow_day_partitions(shared_warehouse(spark, data_dir))
+
+
 def export_top_hosts_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the parsed log's top hosts as one CSV file and read it back."""
     out = out or scratch_path(spark, "export")

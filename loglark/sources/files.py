@@ -32,6 +32,9 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
+BYTE_ORDER_MARK = "\ufeff"
+
+
 def landed_path(raw_dir: str, batch_name: str) -> str:
     """The folder of a landed file. Names are encoded, since Spark skips folders
     that begin with ``_`` or ``.`` and takes brackets for patterns."""
@@ -47,11 +50,16 @@ def land_file(raw_dir: str, batch_name: str, lines: DataFrame) -> str:
     """Write one landed file's lines (``line_no``, ``line`` BINARY) under its
     name, replacing a file of that name. Returns the file's folder.
 
-    A large file is written as several ordered parts by parallel tasks."""
+    A large file is written as several ordered parts by parallel tasks. Readers
+    drop a byte-order mark at the start of a part, so a line that begins a part
+    with one gets a second."""
     target = landed_path(raw_dir, batch_name)
+    line = F.col("line").cast("string")
+    first_of_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     (
         lines.orderBy("line_no")
-        .select(F.col("line").cast("string").alias("value"))
+        .select(F.when(first_of_part & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
+                .otherwise(line).alias("value"))
         .write.mode("overwrite")
         .option("lineSep", "\n")
         .text(target)
@@ -73,8 +81,9 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a log file, or of all files in a directory and its
     subdirectories, as :func:`loglark.operators.parse.parse_records` takes them.
 
-    Only LF ends a line, and a byte-order mark before one is dropped. ``batch_id`` tells files apart and ``line_id`` lines;
-    both may differ between reads. Names that begin with ``_`` or ``.`` are
+    Only LF ends a line, and one byte-order mark at the start of a file is
+    dropped. ``batch_id`` tells files apart and ``line_id`` lines; both may differ
+    between reads. Names that begin with ``_`` or ``.`` are
     skipped by Spark's readers, so workers read those files themselves."""
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(_literal(path)).select(
         F.col("value").cast("binary").alias("line"), F.col("_metadata.file_path").alias("_file"))
@@ -85,7 +94,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"), F.xxhash64("_file").alias("batch_id"),
         F.lit(None).cast("int").alias("line_no"),
-        F.regexp_replace(lenient_utf8(F.col("line")), "^\ufeff", "").alias("text"))
+        lenient_utf8(F.col("line")).alias("text"))
 
 
 def _literal(path: str) -> str:
@@ -113,8 +122,9 @@ def _lines_of_files(batches):
     for batch in batches:
         for name in batch["_file"].to_pylist():
             system, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", quote(name, safe=":/")))
-            rest = b""
+            mark = BYTE_ORDER_MARK.encode()
             with system.open_input_stream(unquote(path)) as stream:
+                rest = stream.read(len(mark)).removeprefix(mark)
                 while block := stream.read(1 << 20):
                     *lines, rest = (rest + block).split(b"\n")
                     yield pa.RecordBatch.from_arrays(

@@ -38,6 +38,11 @@ PARSED = [
     (parsed_jobs.sessions_per_day, R.SESSIONS_PER_DAY_SQL),
     (parsed_jobs.path_transitions, R.PATH_TRANSITIONS_SQL),
     (parsed_jobs.out_of_order_lines, R.OUT_OF_ORDER_LINES_SQL),
+    (parsed_jobs.top_agents, R.TOP_AGENTS_SQL),
+    (parsed_jobs.referrer_domains, R.REFERRER_DOMAINS_SQL),
+    (parsed_jobs.broken_links, R.BROKEN_LINKS_SQL),
+    (parsed_jobs.host_retention, R.HOST_RETENTION_SQL),
+    (parsed_jobs.entry_exit_pages, R.ENTRY_EXIT_PAGES_SQL),
     (table_jobs.decode_log_lines, R.DECODE_LOG_LINES_SQL),
     (table_jobs.effective_landings, R.EFFECTIVE_LANDINGS_SQL),
     (table_jobs.raw_logs_view, R.RAW_LOGS_VIEW_SQL),
@@ -54,6 +59,7 @@ WAREHOUSE = [
     (table_jobs.load_processed_text_table, R.LOAD_PROCESSED_LOGS_SQL),
     (loads.incremental_load_restart, R.LOAD_PROCESSED_LOGS_SQL),
     (table_jobs.total_rows, R.TOTAL_ROWS_SQL),
+    (table_jobs.reconcile_warehouse, R.RECONCILE_WAREHOUSE_SQL),
     (table_jobs.top_requests, R.TOP_REQUESTS_SQL),
     (table_jobs.top_paths_processed, R.TOP_PATHS_PROCESSED_SQL),
     (table_jobs.requests_per_log_date, R.REQUESTS_PER_LOG_DATE_SQL),
