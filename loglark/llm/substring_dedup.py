@@ -11,7 +11,9 @@ starts earlier: in a document with a smaller doc_id, or earlier in the same one.
    array is built by Larsson-Sadakane refinement, and common prefixes after
    Kasai show which windows are equal. Of equal windows the first survives.
 3. The shards' surviving windows meet by anchor. Each shard's are sorted, and
-   binary search finds the earliest equal one.
+   binary search finds the earliest equal one. Windows of a very frequent anchor
+   meet by the hash of the whole window instead, so that a phrase in a large part
+   of all documents doesn't bring them into one task.
 """
 
 from __future__ import annotations
@@ -37,7 +39,9 @@ FILTER_SEGMENTS = 512
 #: Up to this many removed spans in all, at some 40 bytes each, are broadcast.
 BROADCAST_SPANS = 1_000_000
 #: Bytes of surviving text that a merging task compares at a time.
-MERGE_BYTES = 8 << 20
+MERGE_BYTES = 2 << 20
+#: Anchors that occur at least so often don't gather their windows.
+FREQUENT = 1 << 14
 
 
 def _window_starts(bounds: np.ndarray) -> np.ndarray:
@@ -166,8 +170,9 @@ _NAMES = ["gram", "doc_id", "start", "length", "bytes"]
 
 
 def _shard_batches(repeated):
-    """Rows with ``bytes`` are surviving windows of one anchor; the others are
-    spans to remove."""
+    """Rows without ``bytes`` are spans to remove. The others are surviving
+    windows: the text of those of one anchor, or, of a frequent anchor, single
+    ones by their hash (``gram``) with the anchor's hash as ``bytes``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: BloomCounts = repeated.value
@@ -175,13 +180,17 @@ def _shard_batches(repeated):
             for part in W.slices(batch["text"], SHARD_BYTES):
                 starts, anchor, hashes = _anchors(part)
                 places, which = np.unique(anchor, return_inverse=True)
-                again = (held.counts(hashes[places]) > 0)[which] if len(places) else np.zeros(0, bool)
-                starts, anchor = starts[again], anchor[again]
+                level = held.counts(hashes[places])[which] if len(places) else np.zeros(0)
+                again = level > 0
+                starts, anchor, frequent = starts[again], anchor[again], level[again] > 1
                 if not len(starts):
                     continue
                 ids = batch["doc_id"].slice(part.first, len(part.bounds) - 1).to_numpy()
                 gone = _repeats_in_shard(part, ids, starts)
-                for marked, survive in ((gone, False), (~gone, True)):
+                single = ~gone & frequent
+                if single.any():
+                    yield _single_windows(part, ids, starts[single], hashes[anchor[single]])
+                for marked, survive in ((gone, False), (~gone & ~frequent, True)):
                     s, a = starts[marked], anchor[marked]
                     if not len(s):
                         continue
@@ -197,6 +206,26 @@ def _shard_batches(repeated):
     return run
 
 
+def _single_windows(part: W.Slice, ids: np.ndarray, starts: np.ndarray, anchors: np.ndarray) -> pa.RecordBatch:
+    n, rows = len(starts), np.searchsorted(part.bounds, starts, "right") - 1
+    windows = W.span_hashes(W.prefix_hashes(part.data, exact=True), starts, starts + WINDOW)
+    offsets = pa.py_buffer(np.arange(0, 8 * n + 1, 8, dtype=np.int32))
+    return pa.RecordBatch.from_arrays([
+        pa.array(windows.view(np.int64)), pa.array(ids[rows]), pa.array(starts - part.bounds[rows]), pa.array(np.full(n, WINDOW)),
+        pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(np.ascontiguousarray(anchors))])], _NAMES)
+
+
+def _later_windows(rows: pa.RecordBatch, before: tuple | None) -> tuple[pa.RecordBatch, tuple]:
+    """Single windows that equal the one before them, which starts earlier.
+    ``before`` is the last window of the previous rows; that of these is returned."""
+    keys = [rows["gram"].to_numpy(), np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.int64)]
+    same = np.ones(len(rows), bool)
+    for k, key in enumerate(keys):
+        same[1:] &= key[1:] == key[:-1]
+        same[0] &= before is not None and before[k] == key[0]
+    return rows.select(["doc_id", "start", "length"]).filter(pa.array(same)), tuple(key[-1] for key in keys)
+
+
 def _merge(rows: pa.Table) -> pa.RecordBatch:
     """Spans to remove among the surviving windows of complete anchors."""
     data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
@@ -218,13 +247,18 @@ def _merge(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by anchor; they are merged in pieces of whole anchors."""
+    """Rows come sorted by anchor or window; anchors are merged in pieces of whole ones."""
     waiting: list[pa.RecordBatch] = []
-    size = 0
+    size, last = 0, None
     for batch in batches:
         spans = batch.filter(pc.is_null(batch["bytes"]))
         yield spans.select(["doc_id", "start", "length"])
         batch = batch.filter(pc.is_valid(batch["bytes"]))
+        alone = pc.less(pc.binary_length(batch["bytes"]), WINDOW)
+        single, batch = batch.filter(alone), batch.filter(pc.invert(alone))
+        if len(single):
+            later, last = _later_windows(single, last)
+            yield later
         if not len(batch):
             continue
         waiting.append(batch)
@@ -246,10 +280,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     counts = docs.select("text").mapInArrow(_anchor_batches, "gram BIGINT, n BIGINT").groupBy("gram").agg(F.sum("n").alias("n"))
-    again = counts.where("n > 1").select("gram", F.lit(1).cast("bigint").alias("n")).checkpoint()
+    level = F.when(F.col("n") >= FREQUENT, 2).otherwise(1).cast("bigint")
+    again = counts.where("n > 1").select("gram", level.alias("n")).checkpoint()
     repeated = spark.sparkContext.broadcast(build_filter(again, FILTER_SEGMENTS))
     survivors = docs.mapInArrow(_shard_batches(repeated), "gram BIGINT, doc_id BIGINT, start BIGINT, length BIGINT, bytes BINARY")
-    spans = survivors.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+    spans = survivors.repartition("gram").sortWithinPartitions("gram", "bytes", "doc_id", "start").mapInArrow(
         _merge_batches, "doc_id BIGINT, start BIGINT, length BIGINT")
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans")).mapInArrow(
         _joined_batches, "doc_id BIGINT, spans ARRAY<STRUCT<start: BIGINT, length: BIGINT>>")

@@ -100,9 +100,10 @@ def expected_left(texts, window):
     return out
 
 
-@pytest.mark.parametrize("shard", [substring_dedup.SHARD_BYTES, 600])
-def test_repeated_passages_match_brute_force(spark, odd_texts, monkeypatch, shard):
+@pytest.mark.parametrize("shard,frequent", [(substring_dedup.SHARD_BYTES, substring_dedup.FREQUENT), (600, 10**6), (600, 8), (600, 2)])
+def test_repeated_passages_match_brute_force(spark, odd_texts, monkeypatch, shard, frequent):
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", shard)
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
     random.seed(4)
     noise = lambda n: "".join(random.choice("abcdé ") for _ in range(n))
     shared = [noise(n) for n in (99, 100, 130, 400)]
