@@ -8,10 +8,14 @@ The filter goes to every worker, and the probability of a word after another is
     (count(pair) + m * p(word)) / (count(previous) + m),   m = 4 * count(previous) ** 0.85,
     p(word) = (count(word) + 1) / (tokens + 1 * (distinct tokens + 1)).
 
-All words and pairs of the training texts are counted. The filter holds those
-whose share of all tokens is at least :data:`LEAST_SHARE`, which bounds it at
-1 / share n-grams of each order however large the corpus; a rarer pair adds
-next to nothing to a probability that its word has anyway.
+All words and pairs of the training texts are counted and used. The filters hold
+those whose share of all tokens is at least :data:`LEAST_SHARE`, which bounds
+them at 1 / share n-grams however large the corpus; the exact counts of all others
+are joined. That works because the logarithm of the probability is a sum,
+
+    log(m / (count(previous) + m)) + log(p(word)) + log(1 + count(pair) / (m * p(word))),
+
+whose first two terms need one word each, and whose last is zero for unseen pairs.
 
 Words are runs of other than ASCII white space with A-Z lower-cased, known by
 64-bit hashes, and every text ends with an end token.
@@ -25,14 +29,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglark.llm import words as W
-from loglark.sources.scratch import checkpoint_root
+from loglark.sources.scratch import checkpoint_root, scratch_path
 
 END = np.uint64(0x1B873593CC9E2D51)
-#: N-grams with a smaller share of all tokens are left to smoothing.
+#: N-grams with a smaller share of all tokens are joined, not held by the filters.
 LEAST_SHARE = 2e-8
 #: Words with at least this share have their exact counts on every worker, at
 #: most 1 / share of them; counts of rarer words are joined.
@@ -79,6 +83,14 @@ def gram_counts(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def _previous(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each token's value of the token before; the first follows an end token."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[bounds[:-1]] = values[bounds[1:] - 1]
+    return out
+
+
 def _level_keys(grams: np.ndarray, level: int) -> np.ndarray:
     return W.mix(grams ^ np.uint64(level * 0xA24BAED4963EE407 % 2**64))
 
@@ -153,17 +165,56 @@ def build_filter(counts: DataFrame, most_segments: int = 1 << 16) -> BloomCounts
     return BloomCounts(blocks)
 
 
+@dataclass
+class KnownWords:
+    """What every worker knows of words: exact counts of the common ones, and a
+    filter with those that aren't rare."""
+
+    common: np.ndarray
+    common_counts: np.ndarray
+    held: BloomCounts
+
+    def exact(self, tokens: np.ndarray) -> np.ndarray:
+        """The exact count of each common word, zero for others."""
+        if not len(self.common):
+            return np.zeros(len(tokens), np.int64)
+        at = np.minimum(np.searchsorted(self.common, tokens.view(np.int64)), len(self.common) - 1)
+        return np.where(self.common[at] == tokens.view(np.int64), self.common_counts[at], 0)
+
+    def counts(self, tokens: np.ndarray) -> np.ndarray:
+        """The count of each word, zero for rare ones."""
+        kinds, place = np.unique(tokens, return_inverse=True)
+        exact = self.exact(kinds)
+        return np.where(exact > 0, exact, self.held.counts(kinds))[place]
+
+
 @dataclass
 class NgramModel:
-    """``tokens`` and ``kinds`` of the training texts, the exact counts of common
-    words, those of all others as a table, and the filter."""
+    """``tokens`` and ``kinds`` of the training texts, what workers know of words
+    and pairs, and a table of the others: ``gram, n, log_weight``, the last being
+    the part of log10(m * p(word)) that comes from a pair's rare words.
+    ``complete``: the filters hold every n-gram."""
 
     tokens: int
     kinds: int
-    common: np.ndarray
-    common_counts: np.ndarray
+    words: Broadcast
+    pairs: Broadcast
     rare: DataFrame
-    filter: Broadcast
+    complete: bool
+
+
+def _rare_words_of_pairs(words: Broadcast):
+    """``gram, word, first`` for each rare word of a pair, ``first`` if it is the previous one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.slices(batch["text"], 2 * W.SLICE_BYTES):
+                tokens, bounds = _tokens(part)
+                rare, pairs = words.value.counts(tokens) == 0, _pairs(tokens, bounds)
+                for first, word, chosen in ((False, tokens, rare), (True, _previous(tokens, bounds), _previous(rare, bounds))):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(pairs[chosen].view(np.int64)), pa.array(word[chosen].view(np.int64)),
+                         pa.array(np.full(chosen.sum(), first))], ["gram", "word", "first"])
+    return run
 
 
 def train(texts: DataFrame) -> NgramModel:
@@ -172,24 +223,37 @@ def train(texts: DataFrame) -> NgramModel:
     checkpoint_root(spark)
     words = gram_counts(texts, 1).checkpoint()
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("gram")).first()
+    least = LEAST_SHARE * tokens
     common = words.where(F.col("n") >= COMMON_SHARE * tokens).toPandas().sort_values("gram")
-    held = words.union(gram_counts(texts, 2)).where(F.col("n") >= LEAST_SHARE * tokens).checkpoint()
-    return NgramModel(tokens, kinds, common["gram"].to_numpy(np.int64), common["n"].to_numpy(np.int64),
-                      words.where(F.col("n") < COMMON_SHARE * tokens),
-                      spark.sparkContext.broadcast(build_filter(held)))
-
-
-def _log_probabilities(tokens: np.ndarray, bounds: np.ndarray, held: BloomCounts, total: int, kinds: int) -> np.ndarray:
-    """Log10 of each token's smoothed probability after the one before."""
-    known, place = np.unique(tokens, return_inverse=True)
-    single = held.counts(known)[place]
-    before = np.empty_like(single)
-    before[1:] = single[:-1]
-    before[bounds[:-1]] = held.counts(np.array([END]))[0]
-    pair = np.minimum(held.counts(_pairs(tokens, bounds)), np.minimum(single, before))
-    alone = (single + 1) / (total + kinds + 1)
-    smoothing = SMOOTHING * np.maximum(before, 1) ** FOLLOWER_POWER
-    return np.log10((pair + smoothing * alone) / (before + smoothing))
+    known = spark.sparkContext.broadcast(KnownWords(
+        common["gram"].to_numpy(np.int64), common["n"].to_numpy(np.int64), build_filter(words.where(F.col("n") >= least))))
+    counted = texts.select("text").mapInArrow(_count_batches(2), "gram BIGINT, n BIGINT").withColumn("log_weight", F.lit(0.0))
+    if least > 1:
+        rare = texts.select("text").mapInArrow(_rare_words_of_pairs(known), "gram BIGINT, word BIGINT, first BOOLEAN").distinct()
+        weight = F.when(F.col("first"), F.log10(_smoothing(F.col("n")))).otherwise(F.log10((F.col("n") + 1) / F.lit(tokens + kinds + 1.0)))
+        counted = counted.union(rare.join(words.withColumnRenamed("gram", "word"), "word").select(
+            "gram", F.lit(0).cast("bigint"), weight))
+    path = scratch_path(spark, "word-pairs")
+    counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("log_weight").alias("log_weight")).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    rare = words.where(F.col("n") < COMMON_SHARE * tokens).withColumn("log_weight", F.lit(0.0))
+    return NgramModel(tokens, kinds, known, spark.sparkContext.broadcast(build_filter(pairs.where(F.col("n") >= least))),
+                      rare.union(pairs.where(F.col("n") < least)) if least > 1 else rare, least <= 1)
+
+
+def _smoothing(n: Column) -> Column:
+    return SMOOTHING * F.pow(F.greatest(n, F.lit(1)), F.lit(FOLLOWER_POWER))
+
+
+def _pair_gains(tokens: np.ndarray, bounds: np.ndarray, words: KnownWords, held: BloomCounts, size: int) -> tuple[np.ndarray, ...]:
+    """What each token's pair adds to its log10 probability, zero if the filters
+    lack it; the pairs; and log10(m * p(word)) as far as it comes from known words."""
+    single, pairs = words.counts(tokens), _pairs(tokens, bounds)
+    before = _previous(single, bounds)
+    weight = np.where(before > 0, np.log10(SMOOTHING * np.maximum(before, 1) ** FOLLOWER_POWER), 0.0)
+    weight += np.where(single > 0, np.log10((single + 1) / size), 0.0)
+    counts = np.minimum(held.counts(pairs), np.minimum(single, before))
+    return np.log10(1 + counts / 10**weight), pairs, weight
 
 
 def score(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -199,41 +263,52 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     ``base_score`` that of its words taken alone, from exact counts; ``n_known``
     tokens occur in the training texts. Null and empty texts are one end token.
     Rows that repeat a doc_id are scored as one text of both."""
-    total, kinds, common, common_counts, held = model.tokens, model.kinds, model.common, model.common_counts, model.filter
-    names = ["doc_id", "gram", "times", "n_tokens", "n_known", "base_score", "score"]
+    size, known, held, complete = model.tokens + model.kinds + 1, model.words, model.pairs, model.complete
+    names = ["doc_id", "gram", "times", "n_tokens", "n_known", "base_score", "score", "weight"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch["text"]):
                 tokens, bounds = _tokens(part)
                 n = len(bounds) - 1
-                at = np.minimum(np.searchsorted(common, tokens.view(np.int64)), max(0, len(common) - 1))
-                exact = common[at] == tokens.view(np.int64) if len(common) else np.zeros(len(tokens), bool)
-                alone = np.where(exact, np.log10((common_counts[at] + 1) / (total + kinds + 1)), 0.0) if len(common) else exact * 0.0
-                starts = bounds[:-1]
-                sums = [np.add.reduceat(x, starts) for x in (
-                    exact.astype(np.int64), alone, _log_probabilities(tokens, bounds, held.value, total, kinds))]
+                counts = known.value.exact(tokens)
+                exact = counts > 0
+                alone = np.where(exact, np.log10((counts + 1) / size), 0.0)
+                smoothing = SMOOTHING * np.maximum(counts, 1) ** FOLLOWER_POWER
+                gains, pairs, weight = _pair_gains(tokens, bounds, known.value, held.value, size)
+                # Every token is also once the previous one, so both its terms are summed here.
+                whole = gains + np.where(exact, alone + np.log10(smoothing / (counts + smoothing)), 0.0)
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (exact.astype(np.int64), alone, whole)]
                 ids = batch["doc_id"].slice(part.first, n)
-                none = pa.nulls(n, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(W.mix(np.arange(n, dtype=np.uint64) + tokens[starts]).view(np.int64)), none,
-                     pa.array(np.diff(bounds)), *map(pa.array, sums)], names)
-                rows = np.repeat(np.arange(n), np.diff(bounds))[~exact]
+                    [ids, pa.array(W.mix(np.arange(n, dtype=np.uint64) + tokens[bounds[:-1]]).view(np.int64)), pa.nulls(n, pa.int64()),
+                     pa.array(np.diff(bounds)), *map(pa.array, sums), pa.nulls(n, pa.float64())], names)
+                every = np.repeat(np.arange(n), np.diff(bounds))
+                rows = every[~exact]
                 grams, grouped = W.distinct(tokens[~exact], np.searchsorted(rows, np.arange(n + 1)))
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(np.repeat(np.arange(n), np.diff(grouped)))), pa.array(grams.view(np.int64)),
                      pa.array(_times(tokens[~exact], rows, n)), *[pa.nulls(len(grams), t) for t in (
-                         pa.int64(), pa.int64(), pa.float64(), pa.float64())]], names)
+                         pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())]], names)
+                if not complete:
+                    asked = np.flatnonzero(gains == 0)
+                    none = np.zeros(len(asked), np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(every[asked])), pa.array(pairs[asked].view(np.int64)), *[pa.array(none)] * 3,
+                         pa.array(none * 0.0), pa.nulls(len(asked), pa.float64()), pa.array(weight[asked])], names)
 
     parts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id BIGINT, gram BIGINT, times BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE")
+        run, "doc_id BIGINT, gram BIGINT, times BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, weight DOUBLE")
     counted = parts.join(model.rare, "gram", "left")
-    alone = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + kinds + 1)))
+    n = F.coalesce("n", F.lit(0))
+    alone = F.col("times") * F.log10((n + 1) / F.lit(float(size)))
+    word = alone + F.col("times") * F.log10(_smoothing(n) / (n + _smoothing(n)))
+    pair = F.log10(1 + n / F.pow(F.lit(10.0), F.col("weight") + F.coalesce("log_weight", F.lit(0.0))))
     return counted.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("n_known", F.when(F.col("n") > 0, F.col("times")), F.lit(0))).alias("n_known"),
         F.sum(F.coalesce("base_score", alone)).alias("base_score"),
-        F.sum("score").alias("score"),
+        F.sum(F.coalesce("score", pair, word)).alias("score"),
     )
 
 

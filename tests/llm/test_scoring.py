@@ -68,6 +68,30 @@ def test_language_model_counts_are_exact(spark, odd_texts, no_texts):
     assert ngram_model.score(no_texts, ngram_model.train(no_texts)).count() == 0
 
 
+def test_language_model_uses_n_grams_that_the_filters_lack(spark, monkeypatch):
+    """With shares above one all n-grams are rare, as most are in a huge corpus."""
+    lines = ["the cat sat on the mat", "the cat sat", "a dog sat on the log", ""]
+    texts = [line.split() + [None] for line in lines]
+    words = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip([None, *t], t))
+    total = sum(words.values())
+    train = spark.createDataFrame([(t,) for t in lines], "text STRING")
+    docs = spark.createDataFrame([(1, "the cat sat on the log"), (2, "mat the zebra sat"), (3, "")], "doc_id BIGINT, text STRING")
+
+    def probability(before, word):
+        m = 4 * max(1, words[before]) ** 0.85
+        return (pairs[before, word] + m * (words[word] + 1) / (total + len(words) + 1)) / (words[before] + m)
+
+    for common in (1.1, ngram_model.COMMON_SHARE):
+        monkeypatch.setattr(ngram_model, "LEAST_SHARE", 1.1)
+        monkeypatch.setattr(ngram_model, "COMMON_SHARE", common)
+        got = {r.doc_id: r.score for r in ngram_model.score(docs, ngram_model.train(train)).collect()}
+        for doc_id, text in docs.collect():
+            tokens = text.split() + [None]
+            expected = sum(math.log10(probability(b, w)) for b, w in zip([None, *tokens], tokens))
+            assert math.isclose(got[doc_id], expected, rel_tol=1e-9)
+
+
 def test_bloom_counts_are_never_too_low(spark):
     counts = spark.range(1, 5001).select(F.xxhash64("id").alias("gram"), (F.col("id") % 40 + 1).alias("n"))
     held = ngram_model.build_filter(counts)
