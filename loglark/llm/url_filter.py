@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Segments a template tells apart; what follows them is generalised.
+#: Segments at which branches with very many children are generalised. Further down
+#: only numbered segments are, and siblings are merged by their shares of bad labels.
 LEVELS = 4
 #: A branch with more kinds of children than this is generalised.
 MOST_BRANCHES = 50
@@ -67,7 +68,9 @@ def path_templates(urls: DataFrame) -> DataFrame:
         out = out.join(fan, ["host", "template"]).withColumn(
             "template", F.when(F.col("_segment") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), step))
         ).drop("_segment", "_kinds")
-    return out
+    deeper = F.filter(F.split("path", "/"), lambda segment, at: (at > LEVELS) & (segment != ""))
+    steps = F.transform(deeper, lambda s: F.concat(F.lit("/"), F.when(F.regexp_like(s, F.lit("[0-9]")), F.lit("*")).otherwise(s)))
+    return out.withColumn("template", F.concat("template", F.array_join(steps, "")))
 
 
 def _purity(good: Column, labelled: Column) -> Column:

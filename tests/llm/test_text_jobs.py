@@ -59,6 +59,15 @@ def test_url_rules_and_learned_templates(spark):
     assert got[len(urls) - 1][3] == "allow"
 
 
+def test_deep_branches_are_judged_apart(spark):
+    deep = "http://b.org/p/q/r/s"
+    urls = [f"{deep}/ads/x{k}" for k in range(30)] + [f"{deep}/ads/7", f"{deep}/news/7", f"{deep}/news/t/u/v"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id INT, url STRING")
+    judged = url_filter.judge_urls(pages, [url_filter.Rule("block", "b.org", "/p/q/r/s/ads/x")])
+    got = {r.page_id: r.verdict for r in judged.collect()}
+    assert [got[k] for k in (30, 31, 32)] == ["block", "allow", "allow"]
+
+
 def test_plans_fill_sequences_without_gaps():
     random.seed(7)
     for capacity in [5, 10, 30, 100] * 40:
