@@ -23,9 +23,17 @@ def _keep(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     return docs.join(few, "doc_id", how).select(docs.columns)
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a negative id made from the text where doc_id is null, as
+    documents are removed by their ids."""
+    made = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, learned from ``labels``, doesn't reject."""
     checkpoint_root(spark)
+    docs = with_ids(docs)
     features = quality_classifier.document_features(docs).checkpoint()
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality_classifier.train(features, labels)
@@ -34,9 +42,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with the same text: the smallest doc_id."""
+    """One document of each group with the same text: the smallest doc_id, and
+    one row of those that repeat it."""
     checkpoint_root(spark)
-    return _keep(docs, exact_dedup.copy_groups(docs).where(~F.col("kept")), "left_anti")
+    kept = _keep(docs, exact_dedup.copy_groups(docs).where(~F.col("kept")), "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = _keep(kept, repeated).withColumn("_text", exact_dedup.normalised(F.col("text"))).dropDuplicates(["doc_id", "_text"])
+    return _keep(kept, repeated, "left_anti").union(once.drop("_text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -116,3 +116,11 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, data_root):
         before = after
     packed = corpus_pipeline.STAGES[-1][1](spark, before, folder)
     assert packed.select("doc_id").distinct().count() == before.count()
+
+
+def test_rows_without_or_with_repeated_ids_are_deduplicated(spark):
+    rows = [(None, "one text"), (None, "One text"), (None, "one text"), (5, "two"), (5, "TWO"), (5, "three"), (6, "two"), (7, "four")]
+    docs = corpus_pipeline.with_ids(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
+    assert sorted(r.text.lower() for r in kept) == ["four", "one text", "three", "two"]
+    assert all(r.doc_id is not None for r in kept)
