@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglark.llm import (
-    decontamination, exact_dedup, near_dedup, ngram_model, packing, quality_classifier, substring_dedup,
+    decontamination, exact_dedup, jaccard_join, near_dedup, ngram_model, packing, quality_classifier, substring_dedup,
     toxicity, url_filter,
 )
 from loglark.sources.scratch import checkpoint_root
@@ -63,6 +63,12 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_copy_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group, linked by a similarity of at least 85% of
+    their four-word shingles."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
 def packed(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
     """Token pieces of ``docs``, with a CRC-32 of their ids, and their places in
     sequences of 2048. ``vocabulary_dir`` (else the environment's TOKENIZER_DIR)

@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loglark.llm import exact_dedup, near_dedup, substring_dedup
+from loglark.llm import blocks, exact_dedup, jaccard_join, near_dedup, substring_dedup
 from loglark.llm.components import connected_components
 
 
@@ -53,22 +55,21 @@ def shingle_set(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def expected_groups(texts, size):
+def expected_groups(texts, size, percent=80):
     sets = {i: shingle_set(t, size) for i, t in texts.items()}
     group = {i: i for i in texts}
     for _ in texts:
         for i in texts:
             for j in texts:
                 both = len(sets[i] & sets[j])
-                if both and 100 * both >= 80 * len(sets[i] | sets[j]):
+                if both and 100 * both >= percent * len(sets[i] | sets[j]):
                     group[i] = group[j] = min(group[i], group[j])
     return sets, group
 
 
-@pytest.mark.parametrize("size, block", [(2, 500), (5, 4)])
-def test_near_copies_match_brute_force(spark, odd_texts, monkeypatch, size, block):
-    """Small blocks make one family span several tasks' units."""
-    monkeypatch.setattr(near_dedup, "BLOCK", block)
+@pytest.fixture(scope="session")
+def edited_copies(spark, odd_texts):
+    """Three families of ever more edited copies, and the odd rows."""
     random.seed(3)
     vocabulary = [f"w{k}" for k in range(400)]
     rows = []
@@ -79,13 +80,48 @@ def test_near_copies_match_brute_force(spark, odd_texts, monkeypatch, size, bloc
             for _ in range(copy // 2):
                 edited[random.randrange(len(edited))] = random.choice(vocabulary)
             rows.append((100 + 20 * base + copy, " ".join(edited)))
-    docs = odd_texts.where("doc_id <> 6").select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    return odd_texts.where("doc_id <> 6").select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+
+
+@pytest.mark.parametrize("size, block", [(2, 500), (5, 4)])
+def test_near_copies_match_brute_force(edited_copies, monkeypatch, size, block):
+    """Small blocks make one family span several tasks' units."""
+    monkeypatch.setattr(blocks, "BLOCK", block)
+    docs = edited_copies
     sets, group = expected_groups(texts_of(docs), size)
     got = near_dedup.near_copy_groups(docs, shingle_words=size).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+@pytest.mark.parametrize("size, percent, broadcast", [(4, 85, 10**6), (2, 80, 0), (1, 50, 10**6)])
+def test_similar_groups_match_brute_force(edited_copies, monkeypatch, size, percent, broadcast):
+    monkeypatch.setattr(jaccard_join, "BROADCAST_ROWS", broadcast)
+    sets, group = expected_groups(texts_of(edited_copies), size, percent)
+    got = jaccard_join.similar_groups(edited_copies, size, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 99])
+def test_similar_sets_share_a_signature_and_close_sketches(percent):
+    """Pairs that are just similar enough, of every size up to 150 and some larger ones."""
+    random.seed(percent)
+    close = jaccard_join._sketches_close(percent)
+    for size in [*range(1, 150), *range(150, 1500, 45)]:
+        common = size - random.randrange(size * (100 - percent) // 100 + 1)
+        extra = common * 100 // percent - size
+        a = [random.getrandbits(64) for _ in range(size)]
+        b = a[:common] + [random.getrandbits(64) for _ in range(random.randrange(extra + 1))]
+        assert 100 * common >= percent * len(set(a + b))
+        h, bounds = np.array(sorted(a) + sorted(b), np.uint64), np.array([0, len(a), len(a) + len(b)])
+        found = [set(), set()]
+        for made, borders in jaccard_join.set_signatures(h, bounds, percent):
+            for row in (0, 1):
+                found[row] |= set(made[borders[row] : borders[row + 1]].tolist())
+        assert found[0] & found[1] or set(a) == set(b), size
+        assert close(pa.chunked_array([jaccard_join.parity_sketches(h, bounds)])).all()
+
+
 def expected_left(texts, window):
     seen, out = set(), {}
     for i in sorted(texts):
@@ -118,4 +154,5 @@ def test_repeated_passages_match_brute_force(spark, odd_texts, monkeypatch, shar
 def test_empty_tables(no_texts):
     assert exact_dedup.copy_groups(no_texts).count() == 0
     assert near_dedup.near_copy_groups(no_texts).count() == 0
+    assert jaccard_join.similar_groups(no_texts).count() == 0
     assert substring_dedup.remove_repeats(no_texts).count() == 0
