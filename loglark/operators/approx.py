@@ -15,6 +15,8 @@ HLL_LG_K = 14
 # Greenwald-Khanna accuracy for quantiles: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+TRACKED_PATHS = 10_000
+
 
 def approx_unique_hosts_per_day(parsed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct hosts per day from an HLL sketch per day."""
@@ -27,18 +29,17 @@ def approx_unique_hosts_per_day(parsed: DataFrame, lg_k: int = HLL_LG_K) -> Data
 
 
 def approx_top_paths(parsed: DataFrame, support: float = 0.01) -> DataFrame:
-    """Paths holding at least ``support`` of all parsed rows, with their counts.
+    """Paths holding at least ``support`` of all parsed rows, with estimated counts.
 
-    Counts are combined map-side per path and cut at three quarters of the
-    support, which bounds the result by 4 / (3 * support) rows: every path at
-    or above the support is reported, none below half of it is, and the
-    counts carry no error.
+    A frequent-items sketch follows ``TRACKED_PATHS`` paths at a time, however
+    many there are; its counts are off by less than a thousandth of all rows. The
+    cut at three quarters of the support therefore reports every path at or above
+    the support and none below half of it.
     """
-    counts = parsed.groupBy("path").agg(F.count(F.lit(1)).alias("approx_count"))
-    # The row count is a scalar subquery over the same counts, so the parse
-    # and its partial aggregation are shared with the main query.
-    total = counts.agg(F.sum("approx_count")).scalar()
-    return counts.where(F.col("approx_count") >= F.lit(0.75 * support) * total)
+    least = 0.75 * support
+    top = F.expr(f"approx_top_k(path, {int(1 / least) + 1}, {TRACKED_PATHS})")
+    found = parsed.agg(F.count(F.lit(1)).alias("rows"), top.alias("top")).select("rows", F.inline("top"))
+    return found.where(F.col("count") >= least * F.col("rows")).select(F.col("item").alias("path"), F.col("count").alias("approx_count"))
 
 
 def approx_size_quantiles(parsed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -24,11 +24,16 @@ _TSV_FIELDS = ("host", "identity", "user", "time", "request", "status")
 
 def clean_records(texts: DataFrame) -> DataFrame:
     """``line``: one tab-joined record per distinct record, sorted by bytes."""
-    fields = matched_records(texts, ())
+    return record_lines(texts).distinct().orderBy("line")
+
+
+def record_lines(texts: DataFrame, *keep: str) -> DataFrame:
+    """The tab-joined record of every line that has one, beside the columns ``keep``."""
+    fields = matched_records(texts, keep)
     size = field(F.col("_f"), "size")
     line = F.concat_ws(
         "\t",
         *[field(F.col("_f"), name) for name in _TSV_FIELDS],
         F.when(size == "-", F.lit("0")).otherwise(size),
     )
-    return fields.select(line.alias("line")).distinct().orderBy("line")
+    return fields.select(*keep, line.alias("line"))

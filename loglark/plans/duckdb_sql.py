@@ -322,3 +322,25 @@ SELECT log_date, CAST(sum(w) AS BIGINT), CAST(sum(l) AS BIGINT), CAST(sum(m) AS
   SELECT log_date, n AS w, 0 AS l, 0 AS m, 0 AS e FROM w UNION ALL SELECT log_date, 0, n, 0, 0 FROM l
   UNION ALL SELECT log_date, 0, 0, n, 0 FROM missing UNION ALL SELECT log_date, 0, 0, 0, n FROM extra)
 GROUP BY log_date""")
+
+# Each analysis of the warehouse table with its columns for item and value, and its order.
+_EXPORTED = {
+    "top_paths_processed": (TOP_PATHS_PROCESSED_SQL, "path", "count", "count DESC, path NULLS LAST"),
+    "requests_per_log_date": (REQUESTS_PER_LOG_DATE_SQL, "log_date", "daily_requests", "log_date NULLS FIRST"),
+    "unique_hosts_per_month_name": (UNIQUE_HOSTS_PER_MONTH_NAME_SQL, "month", "unique_users", "month NULLS FIRST"),
+    "count_404s_processed": (COUNT_404S_PROCESSED_SQL, "NULL", "total_404s", "total_404s"),
+    "top_hosts_processed": (TOP_HOSTS_PROCESSED_SQL, "host", "total_requests", "total_requests DESC, host NULLS LAST"),
+    "avg_size_by_status_processed": (AVG_SIZE_BY_STATUS_PROCESSED_SQL, "status", "avg_response_size", "status NULLS FIRST"),
+    "top_requests": (TOP_REQUESTS_SQL, "request", "total_requests", "total_requests DESC, request NULLS LAST"),
+}
+EXPORT_WAREHOUSE_ANALYSES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS analysis, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, "
+    f"CAST({item} AS VARCHAR) AS item, CAST({value} AS DOUBLE) AS value FROM ({sql})"
+    for name, (sql, item, value, order) in _EXPORTED.items())
+
+# Every landing counts, and a record belongs to the first that gave it.
+CLEAN_NEW_LANDINGS_SQL = _with(ALL_TEXTS_CTE, f"""SELECT line, min(row(landed_at, batch_id))[2] AS batch_id FROM (
+  SELECT batch_id, concat_ws(chr(9), f.host, f.identity, f."user", f.time, f.request, f.status,
+    CASE WHEN f.size = '-' THEN '0' ELSE f.size END) AS line
+  FROM (SELECT batch_id, regexp_extract(text, '{_RECORD}', {_FIELDS}) AS f FROM all_texts WHERE regexp_matches(text, '{_RECORD}')))
+JOIN log_batches USING (batch_id) GROUP BY line""")

@@ -14,49 +14,59 @@ from loglark.sources.landings import current_lines, decode_lines
 from loglark.sources.scratch import scratch_path
 
 
-def _days_of(texts: DataFrame) -> list:
-    """Distinct ``log_date`` values of decoded lines (a calendar-bounded list)."""
-    rows = warehouse_rows(raw_records(texts)).select("log_date").distinct().collect()
-    return [r["log_date"] for r in rows]
+#: Up to so many days are sent to every task, instead of shuffling rows by day.
+BROADCAST_DAYS = 100_000
 
 
-def _on_days(df: DataFrame, days: list):
-    """Rows of ``df`` whose ``log_date`` is one of ``days`` (NULL included);
-    on the warehouse table this is a partition filter."""
-    values = [d for d in days if d is not None]
-    cond = F.col("log_date").isin(values) if values else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("log_date").isNull()
-    return df.where(cond)
+def _file_days(spark: SparkSession, index: str) -> DataFrame:
+    """``folder, log_date``: the days that each landed file holds, as stored."""
+    try:
+        return spark.read.schema("folder STRING, log_date STRING").option("recursiveFileLookup", "true").parquet(index)
+    except AnalysisException as error:
+        if not files.is_missing_path(error):
+            raise
+        return spark.createDataFrame([], "folder STRING, log_date STRING")
+
+
+def _rows_on_days(table: DataFrame, days: DataFrame, undated: bool) -> int:
+    """How many rows of the table lie on ``days``. Spark learns the days while
+    the query runs and opens only their partitions."""
+    dated = table.join(days.where("log_date > ''"), "log_date", "left_semi").count()
+    return dated + (table.where("log_date IS NULL").count() if undated else 0)
 
 
 def ingest_landing(spark: SparkSession, raw_dir: str, table: str, batch_name: str, lines: DataFrame,
                    rows_before: int) -> int:
     """Land one file (replacing a file of the same name), reload the warehouse
-    from the whole raw directory, and return the table's row count.
+    from the raw directory, and return the table's row count.
 
     A reload replaces every day present in the raw directory with that day's
-    rows. Only the days of the new file and of the file it replaces can
-    change, so only those days are rewritten (the other days would be
-    rewritten with identical rows); the rows come from the whole directory.
-    The row count is kept from ``rows_before`` with partition-pruned counts of
-    the rewritten days before and after the write.
+    rows. Only the days of the new file and of the file it replaces can change,
+    so only these are written, and an index of the days that each file holds,
+    kept beside the raw directory, tells which files have rows of them. All
+    other files stay unread.
+
+    The row count is kept from ``rows_before`` with counts of the changed days
+    before and after the write. A landing's index entry is written last: a
+    landing that was stopped on the way can simply be repeated.
     """
-    target = files.landed_path(raw_dir, batch_name)
-    try:
-        old_days = _days_of(files.read_raw_directory(spark, target))
-    except AnalysisException as error:
-        if not files.is_missing_path(error):
-            raise
-        old_days = []
+    target, index = files.landed_path(raw_dir, batch_name), f"{raw_dir.rstrip('/')}-days"
     files.land_file(raw_dir, batch_name, lines)
-    days = sorted(set(old_days) | set(_days_of(files.read_raw_directory(spark, target))), key=lambda d: (d is None, d))
-    if not days:
+    held = _stored_days(warehouse_rows(raw_records(files.read_raw_directory(spark, target)))).select(
+        F.lit(target).alias("folder"), "log_date").checkpoint()
+    indexed = _file_days(spark, index)
+    days = indexed.where(F.col("folder") == target).union(held).select("log_date").distinct().checkpoint()
+    n, undated = days.agg(F.count(F.lit(1)), F.count_if(F.col("log_date").isNull())).first()
+    if not n:
         return rows_before
-    before = _on_days(spark.table(table), days).count()
-    rows = _on_days(warehouse_rows(raw_records(files.read_raw_directory(spark, raw_dir))), days)
-    warehouse.load_processed_table(spark, table, rows)
-    after = _on_days(spark.table(table), days).count()
+    few = F.broadcast(days) if n <= BROADCAST_DAYS else days
+    sharing = indexed.join(few, indexed["log_date"].eqNullSafe(days["log_date"]), "left_semi").select("folder").distinct()
+    folders = {target, *(row["folder"] for row in sharing.toLocalIterator())}
+    before = _rows_on_days(spark.table(table), few, undated > 0)
+    rows = warehouse_rows(raw_records(files.read_raw_directory(spark, sorted(folders))))
+    warehouse.load_processed_table(spark, table, _on_stored_days(rows, few))
+    after = _rows_on_days(spark.table(table), few, undated > 0)
+    held.coalesce(1).write.mode("overwrite").parquet(files.landed_path(index, batch_name))
     return rows_before - before + after
 
 

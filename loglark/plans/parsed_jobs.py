@@ -9,10 +9,11 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglark.operators import analyses, approx, graph, hosts, privacy, referrals, sessions, timeseries
+from loglark.operators import active, analyses, approx, graph, hosts, privacy, referrals, sessions, timeseries
 from loglark.operators.parse import parsed_log
 from loglark.plans.inputs import parsed, texts
 from loglark.sources import tables
+from loglark.sources.scratch import scratch_path
 
 DEFAULT_HOST = "gw-relay-01.proxy.northwind.example"
 
@@ -218,3 +219,12 @@ def anonymised_log(spark: SparkSession, data_dir: str, key: bytes | None = None)
     key serves this process: its exports join each other, but no later ones."""
     key = key or os.environ.get("PSEUDONYM_KEY", "").encode() or _one_time_key()
     return privacy.anonymised_log(parsed(spark, data_dir), key)
+
+
+def active_hosts(spark: SparkSession, data_dir: str, summaries_dir: str | None = None) -> DataFrame:
+    """Different hosts of the 7 and 30 days up to each day. The days' summaries
+    are kept in ``summaries_dir``, from which ``active.hosts_between`` answers
+    any other period."""
+    path = summaries_dir or scratch_path(spark, "host-summaries")
+    active.store_host_summaries(parsed(spark, data_dir), path)
+    return active.active_hosts(active.host_summaries(spark, path))

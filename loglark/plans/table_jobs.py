@@ -109,13 +109,12 @@ def load_processed_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _input_state(spark: SparkSession, data_dir: str) -> str:
     """A fingerprint of the data folder's input files, in subfolders too: their
-    paths, sizes and times of change, combined where the files are read."""
-    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
-    parts = []
-    for name in (tables.LOG_LINES, tables.LOG_BATCHES, tables.PROCESSED_LOGS):
-        files = tables.read_table(spark, data_dir, name).select(F.xxhash64(*file).alias("h")).distinct()
-        parts.append(str(files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()))
-    return hashlib.sha1("|".join([data_dir, *parts]).encode()).hexdigest()[:16]
+    paths, sizes and times of change. The files are listed, not read."""
+    paths = [tables.table_path(data_dir, name) for name in (tables.LOG_LINES, tables.LOG_BATCHES, tables.PROCESSED_LOGS)]
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    state = listed.agg(F.count(F.lit(1)), F.sum(file)).first()
+    return hashlib.sha1(f"{data_dir}|{state}".encode()).hexdigest()[:16]
 
 
 def shared_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,10 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import quote, unquote
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -34,6 +37,9 @@ CSV_EXPORT_OPTIONS = {
 
 BYTE_ORDER_MARK = "\ufeff"
 
+#: Bytes of a file that one task reads.
+SPLIT_BYTES = 64 << 20
+
 
 def landed_path(raw_dir: str, batch_name: str) -> str:
     """The folder of a landed file. Names are encoded, since Spark skips folders
@@ -67,8 +73,9 @@ def land_file(raw_dir: str, batch_name: str, lines: DataFrame) -> str:
     return target
 
 
-def read_raw_directory(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every line of every file in the raw directory, as ``text`` (decoded)."""
+def read_raw_directory(spark: SparkSession, raw_dir: str | list[str]) -> DataFrame:
+    """Every line of every file in the raw directory, or in the landed files'
+    folders that are listed, as ``text`` (decoded)."""
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -77,20 +84,34 @@ def read_raw_directory(spark: SparkSession, raw_dir: str) -> DataFrame:
     return raw.select(lenient_utf8(F.col("value")).alias("text"))
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+def read_log_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The lines of a log file, or of all files in a directory and its
     subdirectories, as :func:`loglark.operators.parse.parse_records` takes them.
 
     Only LF ends a line, and one byte-order mark at the start of a file is
     dropped. ``batch_id`` tells files apart and ``line_id`` lines; both may differ
-    between reads. Names that begin with ``_`` or ``.`` are
-    skipped by Spark's readers, so workers read those files themselves."""
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(_literal(path)).select(
-        F.col("value").cast("binary").alias("line"), F.col("_metadata.file_path").alias("_file"))
-    hidden = [(file,) for file in _hidden_files(spark, path)]
-    if hidden:
-        names = spark.createDataFrame(hidden, "_file STRING").repartition(len(hidden))
-        raw = raw.union(names.mapInArrow(_lines_of_files, "line BINARY, _file STRING"))
+    between reads.
+
+    Spark's readers skip files and folders whose names begin with ``_`` or ``.``.
+    What they leave out is cut into ranges of ``split_bytes``, which workers read
+    themselves; a line belongs to the range that it begins in, so one large file
+    is read by several tasks."""
+    found = _all_files(spark, path)
+    try:
+        visible = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(_literal(path))
+        for file in visible.inputFiles():  # also lists files named _metadata, but doesn't read them
+            if not re.search(r"/(\.|_[^=/]*$)[^/]*$", path_of := unquote(urlsplit(file).path)):
+                found.pop(path_of, None)
+        raw = visible.select(F.col("value").cast("binary").alias("line"), F.col("_metadata.file_path").alias("_file"))
+    except AnalysisException as error:
+        if not (found and is_missing_path(error)):
+            raise
+        raw = spark.createDataFrame([], "line BINARY, _file STRING")
+    if found:
+        files = spark.createDataFrame(list(found.values()), "_file STRING, _size BIGINT").where("_size > 0")
+        ranges = files.select("_file", F.explode(F.sequence(F.lit(0), F.col("_size") - 1, F.lit(split_bytes))).alias("_start"))
+        tasks = sum(-(-size // split_bytes) for _, size in found.values())
+        raw = raw.union(ranges.repartition(max(1, tasks)).mapInArrow(_range_reader(split_bytes), "line BINARY, _file STRING"))
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"), F.xxhash64("_file").alias("batch_id"),
         F.lit(None).cast("int").alias("line_no"),
@@ -102,35 +123,55 @@ def _literal(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
-def _hidden_files(spark: SparkSession, path: str) -> list[str]:
-    """Files at or below ``path`` that Spark's readers leave out for their names."""
+def _all_files(spark: SparkSession, path: str) -> dict[str, tuple[str, int]]:
+    """Address and size of every file at or below ``path``, by its path."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     root = hadoop.Path(path)
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
-    found = []
+    found = {}
     while files.hasNext():
-        file = files.next().getPath()
-        if file.getName()[0] in "_.":
-            found.append(file.toString())
+        file = files.next()
+        found[file.getPath().toUri().getPath()] = (file.getPath().toString(), file.getLen())
     return found
 
 
-def _lines_of_files(batches):
-    """``line, _file`` of each named file, some thousand lines at a time."""
-    from pyarrow import fs
-
-    for batch in batches:
-        for name in batch["_file"].to_pylist():
-            system, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", quote(name, safe=":/")))
-            mark = BYTE_ORDER_MARK.encode()
-            with system.open_input_stream(unquote(path)) as stream:
-                rest = stream.read(len(mark)).removeprefix(mark)
-                while block := stream.read(1 << 20):
-                    *lines, rest = (rest + block).split(b"\n")
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(lines, pa.binary()), pa.array([name] * len(lines), pa.string())], ["line", "_file"])
-            if rest:
-                yield pa.RecordBatch.from_arrays([pa.array([rest], pa.binary()), pa.array([name])], ["line", "_file"])
+def lines_in_range(file, start: int, end: int, block: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The lines of an open file that begin at ``start`` or later, but before
+    ``end``, in lists. A line that began earlier is left to the range before."""
+    at = max(start - 1, 0)
+    file.seek(at)
+    rest, cut = b"", start > 0
+    while at < end and (read := file.read(block)):
+        *lines, rest = (rest + read).split(b"\n")
+        if cut and lines:
+            at += len(lines.pop(0)) + 1
+            cut = False
+        if cut:  # still inside the line that began earlier
+            at, rest = at + len(rest), b""
+            continue
+        begins = list(accumulate((len(line) + 1 for line in lines), initial=at))
+        at = begins.pop()
+        yield lines[: bisect_left(begins, end)]
+    if rest and at < end:
+        yield [rest]
+
+
+def _range_reader(split_bytes: int):
+    """Reads the range of each row's file; a file's first loses its byte-order mark."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for name, start in zip(batch["_file"].to_pylist(), batch["_start"].to_pylist()):
+                system, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", quote(name, safe=":/")))
+                with system.open_input_file(unquote(path)) as file:
+                    first = start == 0
+                    for lines in lines_in_range(file, start, start + split_bytes):
+                        if first and lines:
+                            lines[0], first = lines[0].removeprefix(BYTE_ORDER_MARK.encode()), False
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(lines, pa.binary()), pa.array([name] * len(lines), pa.string())], ["line", "_file"])
+    return run
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -143,7 +184,9 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.options(**CSV_EXPORT_OPTIONS).schema(schema).csv(path)
+    """An export's rows. Nothing at all is NULL and two quotes are an empty text;
+    Spark tells them apart only if its mark for NULL isn't empty as well."""
+    return spark.read.options(**CSV_EXPORT_OPTIONS, nullValue="\ufdd0null").schema(schema).csv(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -92,14 +92,16 @@ def _replaced(df: DataFrame, pairs) -> DataFrame:
     return df
 
 
-def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, buckets: int = NUM_BUCKETS) -> None:
+def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, buckets: int = NUM_BUCKETS,
+                         files_per_bucket: int | None = None) -> None:
     """Replace the days present in ``rows`` with ``rows``; keep all other days.
 
     ``rows`` has the warehouse columns. An empty ``log_date`` is stored as
     NULL, which is how a partition value reads back. The write is rebalanced
     on (day, bucket): each day and bucket normally becomes one file, and
     adaptive execution splits an oversized day-bucket (a hot host on a busy
-    day) across several tasks.
+    day) across several tasks. With ``files_per_bucket`` a day's bucket is never
+    split into more files than that.
     """
     storage = _storage(spark, name)
     if "partitionOverwriteMode=dynamic" not in storage.get("Storage Properties", ""):
@@ -111,7 +113,11 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
     if storage.get("Provider") == "csv":
         shaped = _replaced(shaped, _TEXT_ESCAPES)
     keyed = shaped.withColumn("_bucket", F.pmod(F.hash("host"), F.lit(buckets)))
-    keyed.hint("rebalance", "log_date", "_bucket").drop("_bucket").write.insertInto(name, overwrite=True)
+    if files_per_bucket:
+        dealt = keyed.repartition("log_date", "_bucket", F.pmod(F.xxhash64(*WAREHOUSE_COLUMNS), F.lit(files_per_bucket)))
+    else:
+        dealt = keyed.hint("rebalance", "log_date", "_bucket")
+    dealt.drop("_bucket").write.insertInto(name, overwrite=True)
 
 
 def stored_day(log_date):

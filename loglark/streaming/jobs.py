@@ -8,9 +8,9 @@ started again at any point without losing or repeating lines:
 - :func:`start_parse_to_table` appends parsed rows to a Parquet table through
   the file sink, whose commit log makes each micro-batch land exactly once.
 - :func:`start_requests_per_day` and :func:`start_status_per_hour` keep running
-  counts in state and write each micro-batch's updated rows to a folder named
-  by its batch id (overwritten if a batch is replayed after a restart); the
-  current counts are the newest row per key (:func:`read_latest_counts`).
+  counts in state and write all of them after each micro-batch. Two folders take
+  turns, so one complete result is always there while the other is replaced, and
+  a batch that is replayed after a restart replaces only its own folder.
 
 No watermark is set: the counts must include lines that arrive long after
 their time, so state keeps one row per day (or per hour and status), which
@@ -56,13 +56,15 @@ def start_parse_to_table(spark: SparkSession, source_dir: str, table_dir: str, c
 
 def _write_epoch(out_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+        # One file, so that readers see all of a result or nothing.
+        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/turn={epoch_id % 2}")
+
     return write
 
 
 def _start_counts(counts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_write_epoch(out_dir))
     )
@@ -87,14 +89,12 @@ def start_status_per_hour(spark: SparkSession, source_dir: str, out_dir: str, ch
     return _start_counts(shaped, out_dir, checkpoint_dir, available_now)
 
 
-def read_latest_counts(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest written row of every key across the micro-batch folders."""
+def read_latest_counts(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The newest complete result (``schema`` has its columns)."""
     try:
         written = spark.read.schema(schema + ", epoch BIGINT").parquet(out_dir)
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
         return spark.createDataFrame([], schema)
-    values = [c for c in written.columns if c not in keys and c != "epoch"]
-    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return written.where(F.col("epoch") == written.agg(F.max("epoch")).scalar()).drop("epoch", "turn")

@@ -1,10 +1,11 @@
 """PageRank against a dense power iteration; sketches within their bounds."""
 
+import datetime
 import math
 
 from pyspark.sql import functions as F
 
-from loglark.operators import approx, graph
+from loglark.operators import active, approx, graph
 from loglark.plans import inputs
 
 
@@ -51,3 +52,24 @@ def test_sketch_results_hold_their_bounds(spark, medium_dir):
             target = math.ceil(q * m)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(k - target) <= 0.01 * m for k in ranks), (r.status, q)
+
+
+def test_active_hosts_come_from_stored_summaries(spark, medium_dir, tmp_dir):
+    parsed = inputs.parsed(spark, medium_dir).where("date IS NOT NULL").select("date", "host").distinct().cache()
+    hosts = {}
+    for r in parsed.collect():
+        hosts.setdefault(datetime.date.fromisoformat(r.date), set()).add(r.host)
+    active.store_host_summaries(parsed, tmp_dir)
+    days = lambda last, n: set().union(*(hosts.get(last - datetime.timedelta(k), set()) for k in range(n)))
+    got = active.active_hosts(active.host_summaries(spark, tmp_dir)).collect()
+    assert sorted(r.date for r in got) == sorted(map(str, hosts))
+    for r in got:
+        for n, estimate in ((7, r.hosts_7d), (30, r.hosts_30d)):
+            exact = len(days(datetime.date.fromisoformat(r.date), n))
+            assert abs(estimate - exact) <= 0.05 * exact
+    # Loading one day again replaces its summary only.
+    first, *others = sorted(map(str, hosts))
+    active.store_host_summaries(spark.createDataFrame([(first, "h"), (None, "x")], "date STRING, host STRING"), tmp_dir)
+    summaries = active.host_summaries(spark, tmp_dir)
+    assert active.hosts_between(summaries, first, first) == 1 and summaries.count() == len(hosts)
+    assert active.hosts_between(summaries, "1999-01-01", "1999-12-31") == 0

@@ -1,6 +1,7 @@
 """Landing files one by one and resuming incremental loads."""
 
 from loglark.plans import loads, duckdb_sql, table_jobs
+from loglark.sources import files, warehouse
 from tests.helpers import as_multiset, duckdb_rows
 
 
@@ -29,6 +30,24 @@ def test_ingest_batch_reports_the_table_after_each_full_reload(spark, small_dir)
     assert got == as_multiset(_expected_ingest(small_dir))
 
 
+def test_a_landing_reads_only_files_that_share_a_day(spark, tmp_dir, monkeypatch):
+    """Landings made up for the test; the second ``a.log`` gives up a day that ``b.log`` also holds."""
+    read = []
+    whole = files.read_raw_directory
+    monkeypatch.setattr(files, "read_raw_directory", lambda spark, path: read.append(path) or whole(spark, path))
+    table, raw = table_jobs.unique_name("landed"), f"{tmp_dir}/raw"
+    warehouse.create_processed_table(spark, table, f"{tmp_dir}/table")
+    total, names = 0, lambda paths: sorted(p.rsplit("log-")[-1] for p in paths)
+    landings = [("a.log", ["01", "02"], 2, ["a.log"]), ("b.log", ["02", None], 4, ["a.log", "b.log"]), ("c.log", ["05"], 5, ["c.log"]),
+                ("a.log", ["01", "03"], 5, ["a.log", "b.log"]), ("d.log", [None], 6, ["b.log", "d.log"]), ("e.log", [], 6, None)]
+    for name, days, expected, files_read in landings:
+        lines = ["no record" if day is None else f'h - - [{day}/Jul/2023:01:00:00 +0000] "GET /{name} HTTP/1.1" 200 1' for day in days]
+        rows = spark.createDataFrame([(k, line.encode()) for k, line in enumerate(lines)], "line_no INT, line BINARY")
+        total = loads.ingest_landing(spark, raw, table, name, rows, total)
+        assert total == expected == spark.table(table).count()
+        assert names(read[-1]) == files_read if files_read else isinstance(read[-1], str)
+
+
 def test_incremental_runs_and_restarts_give_the_full_load(spark, small_dir):
     full = as_multiset(table_jobs.load_processed_logs(spark, small_dir).collect())
     for runs in (1, 4):

@@ -1,6 +1,8 @@
 """Plain log files of any name, and sums over odd or very many lines."""
 
 import datetime
+import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ LINE = 'h{}.example - - [0{}/Jul/2023:01:00:00 +0000] "GET /{} HTTP/1.1" {} 10'
 
 def test_files_of_any_name_are_analysed(spark, tmp_dir):
     names = {"_x.log": "a", "a[1].log": "a", ".dot é.log": "b", "plain.log": "c"}
-    import os
 
     os.makedirs(f"{tmp_dir}/logs/sub")
     for k, (name, path) in enumerate(names.items()):
@@ -32,6 +33,36 @@ def test_files_of_any_name_are_analysed(spark, tmp_dir):
     assert log_files.parse_log_files(spark, f"{tmp_dir}/logs/a[1].log").count() == 2
 
 
+def test_files_in_hidden_folders_are_read_once(spark, tmp_dir):
+    names = ["_old/a.log", ".x/deep/b.log", "_part=1/c.log", "d.log", "_metadata.log", ".x/_e.log", "sub/f.log", "_empty/g.log"]
+    for k, name in enumerate(names):
+        os.makedirs(os.path.dirname(f"{tmp_dir}/logs/{name}"), exist_ok=True)
+        with open(f"{tmp_dir}/logs/{name}", "w") as out:
+            out.write("" if "empty" in name else LINE.format(k, 1, name, 200) + "\n")
+    got = log_files.parse_log_files(spark, f"{tmp_dir}/logs").collect()
+    assert sorted(r.path for r in got) == sorted(f"/{name}" for name in names[:-1])
+    assert log_files.parse_log_files(spark, f"{tmp_dir}/logs/.x").count() == 2
+    assert log_files.parse_log_files(spark, f"{tmp_dir}/logs/.x/_e.log").count() == 1
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_dir):
+    lines = [b"\xef\xbb\xbffirst", b"", b"x" * 700, *(b"line %d" % k for k in range(300)), b"\r", b"no line feed at the end"]
+    with open(f"{tmp_dir}/_x.log", "wb") as out:
+        out.write(b"\n".join(lines))
+    read = files.read_log_files(spark, tmp_dir, split_bytes=100).select("text", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.text for r in read) == sorted(["first", *(line.decode().removesuffix("\r") for line in lines[1:])])
+    assert len({r.task for r in read}) > 5
+
+
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_ranges_give_every_line_once(block):
+    for text in (b"", b"\n", b"a", b"a\n", b"\n\na\nbb\n\nccc", b"abcdefghij\nk\n"):
+        expected = text.split(b"\n")[: -1 if text.endswith(b"\n") or not text else None]
+        for width in range(1, len(text) + 2):
+            ranges = [files.lines_in_range(io.BytesIO(text), start, start + width, block) for start in range(0, len(text), width)]
+            assert [line for found in ranges for lines in found for line in lines] == expected
+
+
 def test_sizes_near_the_largest_do_not_stop_a_job(spark):
     largest = 2**63 - 1
     rows = spark.createDataFrame([("h", "2023-07-01", 1, largest), ("h", "2023-07-01", 1, largest), ("i", "2023-07-01", 1, 5)],

@@ -2,7 +2,7 @@
 
 import pytest
 
-from loglark.plans import loads, named, parsed_jobs, duckdb_sql as R, table_jobs
+from loglark.plans import cleaning, loads, named, parsed_jobs, duckdb_sql as R, table_jobs
 from tests.helpers import as_multiset, duckdb_rows
 
 PARSED = [
@@ -52,6 +52,7 @@ PARSED = [
     (table_jobs.duplicate_lines, R.DUPLICATE_LINES_SQL),
     (table_jobs.clean_access_logs, R.CLEAN_ACCESS_LOGS_SQL),
     (table_jobs.export_top_hosts_csv, R.TOP_HOSTS_SQL),
+    (cleaning.clean_new_landings, R.CLEAN_NEW_LANDINGS_SQL),
 ]
 
 WAREHOUSE = [
@@ -67,6 +68,7 @@ WAREHOUSE = [
     (table_jobs.count_404s_processed, R.COUNT_404S_PROCESSED_SQL),
     (table_jobs.top_hosts_processed, R.TOP_HOSTS_PROCESSED_SQL),
     (table_jobs.avg_size_by_status_processed, R.AVG_SIZE_BY_STATUS_PROCESSED_SQL),
+    (named.export_warehouse_analyses, R.EXPORT_WAREHOUSE_ANALYSES_SQL),
 ]
 
 
