@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 CAPACITY = 2048
+#: The vocabulary's end-of-text marker; its id follows those of the ordinary tokens.
+SPECIAL_TOKEN = "<|endoftext|>"
 END_ID = 0
 #: Pieces per numbering group: the longest run of rows that one task numbers.
 GROUP_ROWS = 100_000
@@ -36,12 +38,12 @@ def _encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL_TOKEN: len(ranks)})
 
 
 def token_ids(text: str, ranks_path: str) -> bytes:
     """The text's token ids as little-endian 32-bit bytes."""
-    return _encoding(ranks_path).encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+    return _encoding(ranks_path).encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def _pieces_of(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -57,7 +59,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, end
     (null text: empty) and a final ``end_id``, as little-endian 32-bit bytes,
     cut only where longer than ``capacity``. ``ranks_path`` is a byte-level BPE
     vocabulary, one base64 token and its rank a line, at that path on every
-    worker; strings of special tokens are ordinary text."""
+    worker; a text that holds the end-of-text marker has its id there."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
