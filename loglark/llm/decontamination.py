@@ -5,6 +5,9 @@ share at least ``m - q + 1 - k * q`` q-grams, all on neighbouring diagonals
 (text position minus item position). Each document's q-grams are looked up in
 an index of the benchmark, hits are counted in overlapping diagonal bands, and
 only bands that reach the bound are verified by a banded alignment.
+
+Items of under 50 bytes get shorter q-grams, so that the bound stays above zero
+and no match is missed; each gram size has an index of its own.
 """
 
 from __future__ import annotations
@@ -19,20 +22,23 @@ from pyspark.sql import functions as F
 
 from loglark.llm import words as W
 
+#: Longest q-gram.
 Q = 10
 #: Edits allowed, as a percentage of an item's bytes.
 EDIT_PERCENT = 8
-#: Shorter items occur in texts by chance and are not searched.
-MIN_ITEM_BYTES = 24
-#: Benchmark text indexed at a time; a larger benchmark is searched in several passes.
-INDEX_BYTES = 16_000_000
+#: Shorter items are no more than a word and are not searched.
+MIN_ITEM_BYTES = 5
+#: Benchmark text indexed at a time, at some 25 bytes of memory each; a larger
+#: benchmark is searched in several passes.
+INDEX_BYTES = 4_000_000
 
 
 @dataclass
 class ItemIndex:
     """Sorted q-gram hashes of the items with their places (``item``, ``at``),
-    and a table of hash prefixes that rules most text positions out."""
+    and a bit table of hash prefixes that rules most text positions out."""
 
+    q: int
     ids: list
     texts: list[bytes]
     edits: np.ndarray
@@ -45,43 +51,56 @@ class ItemIndex:
     present: np.ndarray
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
+def _gram_hashes(data: np.ndarray, q: int) -> np.ndarray:
     """Hashes of the q-grams at every position, A-Z lower-cased."""
-    at = np.arange(max(0, len(data) - Q + 1))
-    return W.span_hashes(W.prefix_hashes(data), at, at + Q)
+    at = np.arange(max(0, len(data) - q + 1))
+    return W.span_hashes(W.prefix_hashes(data), at, at + q)
+
+
+def gram_size(item_bytes: int) -> int:
+    """The longest q-gram, up to :data:`Q`, of which an item keeps at least one
+    whatever the edits it is allowed."""
+    return min(Q, item_bytes // (item_bytes * EDIT_PERCENT // 100 + 1))
 
 
-def build_index(ids: list, texts: list[str]) -> ItemIndex:
+def build_indexes(ids: list, texts: list[str]) -> list[ItemIndex]:
+    """An index for each gram size that the items need."""
+    sizes = [gram_size(len(text.encode())) for text in texts]
+    return [_build_index(q, *zip(*[(i, text) for i, text, size in zip(ids, texts, sizes) if size == q])) for q in sorted(set(sizes))]
+
+
+def _build_index(q: int, ids: list, texts: list[str]) -> ItemIndex:
     data = [W.LOWER[np.frombuffer(text.encode(), np.uint8)].tobytes() for text in texts]
     sizes = np.array([len(x) for x in data], np.int64)
     edits = sizes * EDIT_PERCENT // 100
-    needed = np.maximum(1, sizes - Q + 1 - edits * Q)
-    hashes = [_gram_hashes(np.frombuffer(x, np.uint8)) for x in data] or [np.zeros(0, np.uint64)]
-    item = np.repeat(np.arange(len(data)), [len(h) for h in hashes[: len(data)]])
-    at = np.concatenate([np.arange(len(h)) for h in hashes])
+    needed = sizes - q + 1 - edits * q
+    hashes = [_gram_hashes(np.frombuffer(x, np.uint8), q) for x in data]
+    item = np.repeat(np.arange(len(data), dtype=np.int32), [len(h) for h in hashes])
+    at = np.concatenate([np.arange(len(h), dtype=np.int32) for h in hashes])
     flat = np.concatenate(hashes)
     order = np.argsort(flat, kind="stable")
     grams, starts = np.unique(flat[order], return_index=True)
     bits = max(16, int(len(grams) * 16).bit_length())
     present = np.zeros(1 << bits, bool)
     present[grams >> np.uint64(64 - bits)] = True
-    return ItemIndex(ids, data, edits, needed, grams, np.append(starts, len(flat)), item[order], at[order],
-                     np.uint64(64 - bits), present)
+    return ItemIndex(q, ids, data, edits, needed, grams, np.append(starts, len(flat)).astype(np.int32), item[order], at[order],
+                     np.uint64(64 - bits), np.packbits(present, bitorder="little"))
 
 
 def _candidates(part: W.Slice, index: ItemIndex) -> Iterator[tuple[int, int, int, int]]:
     """``row, item, low, high``: diagonals of a band that holds enough hits."""
-    h = _gram_hashes(part.data)
-    at = np.flatnonzero(index.present[h >> index.shift])
-    if not len(index.grams) or not len(at):
+    h = _gram_hashes(part.data, index.q)
+    prefix = h >> index.shift
+    at = np.flatnonzero(index.present[prefix >> np.uint64(3)] >> (prefix & np.uint64(7)).astype(np.uint8) & 1)
+    if not len(at):
         return
     gram = np.minimum(np.searchsorted(index.grams, h[at]), len(index.grams) - 1)
     known = index.grams[gram] == h[at]
     at, gram = at[known], gram[known]
     row = np.searchsorted(part.bounds, at, "right") - 1
-    inside = at + Q <= part.bounds[row + 1]
+    inside = at + index.q <= part.bounds[row + 1]
     at, gram, row = at[inside], gram[inside], row[inside]
-    times = index.starts[gram + 1] - index.starts[gram]
+    times = (index.starts[gram + 1] - index.starts[gram]).astype(np.int64)
     hit = np.repeat(index.starts[gram], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     at, row, item = np.repeat(at, times), np.repeat(row, times), index.item[hit]
     pair = row * len(index.texts) + item
@@ -145,16 +164,16 @@ def passages(part: W.Slice, index: ItemIndex) -> Iterator[tuple[int, int, int, i
             yield row, item, first + start, first + end, cost
 
 
-def _search(docs: DataFrame, index: ItemIndex, item_type: pa.DataType, item_sql: str) -> DataFrame:
+def _search(docs: DataFrame, indexes: list[ItemIndex], item_type: pa.DataType, item_sql: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch["text"]):
-                found = list(passages(part, index))
+                found = [(row, index.ids[item], *place) for index in indexes for row, item, *place in passages(part, index)]
                 if found:
                     row, item, start, end, edits = zip(*found)
                     yield pa.RecordBatch.from_arrays([
                         batch["doc_id"].take(pa.array([part.first + r for r in row])),
-                        pa.array([index.ids[i] for i in item], item_type),
+                        pa.array(item, item_type),
                         *[pa.array([int(v) for v in values], pa.int64()) for values in (start, end, edits)],
                     ], ["doc_id", "item_id", "start", "end", "edits"])
 
@@ -167,8 +186,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, index_bytes: int =
     of its bytes edited, ignoring the case of A-Z. ``start`` and ``end`` are
     byte positions in the document's UTF-8 text.
 
-    Documents without such a passage, null texts and items of under 24 bytes
-    give no row. The benchmark is indexed in blocks of about ``index_bytes``,
+    Documents without such a passage, null texts and items of under five bytes
+    give no row. Short items also occur by chance; the length of the passage
+    tells them apart. The benchmark is indexed in blocks of about ``index_bytes``,
     each of which passes over the documents once."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.where(F.octet_length("text") >= MIN_ITEM_BYTES).select("item_id", "text").distinct()
@@ -178,8 +198,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, index_bytes: int =
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        index = build_index(rows["item_id"].to_pylist(), rows["text"].to_pylist())
-        found.append(_search(texts, index, rows.schema.field("item_id").type, kind))
+        indexes = build_indexes(rows["item_id"].to_pylist(), rows["text"].to_pylist())
+        found.append(_search(texts, indexes, rows.schema.field("item_id").type, kind))
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
