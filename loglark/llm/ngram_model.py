@@ -119,7 +119,7 @@ class BloomCounts:
         """The quantised count of each n-gram, zero where it isn't held."""
         levels = np.zeros(len(grams), np.int64)
         asking, level = np.arange(len(grams)), 1
-        while len(asking):
+        while len(asking) and level <= 64:
             keys = _level_keys(grams[asking], level)
             masks = _masks(keys)
             there = self.blocks[_blocks(keys, grams[asking], len(self.blocks) // SEGMENT)] & masks == masks

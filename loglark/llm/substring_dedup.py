@@ -6,7 +6,8 @@ starts earlier: in a document with a smaller doc_id, or earlier in the same one.
 1. Every window is represented by an anchor, the 32-byte gram in it with the
    smallest hash, so equal windows have equal anchors at equal places. Anchors
    are counted over all documents; only windows whose anchor occurs again can
-   repeat, and a Bloom filter of bounded size tells workers which those are.
+   repeat. A Bloom filter tells workers which those are; where the repeated
+   anchors outgrow it, they are joined and each text comes with its own.
 2. The documents are taken in shards. Over a shard's possible repeats a suffix
    array is built by Larsson-Sadakane refinement, and common prefixes after
    Kasai show which windows are equal. Of equal windows the first survives.
@@ -27,14 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglark.llm import words as W
-from loglark.llm.ngram_model import BloomCounts, build_filter
+from loglark.llm.ngram_model import BITS_PER_ENTRY, SEGMENT, build_filter
 from loglark.sources.scratch import checkpoint_root
 
 WINDOW = 100
 GRAM = 32
 REACH = WINDOW - GRAM + 1
 SHARD_BYTES = 1 << 20
-#: The filter of repeated anchors takes 128 KB a segment at most so many times.
+#: A filter of repeated anchors has at most so many segments of 128 KB.
 FILTER_SEGMENTS = 512
 #: Up to this many removed spans in all, at some 40 bytes each, are broadcast.
 BROADCAST_SPANS = 1_000_000
@@ -169,18 +170,31 @@ def _repeats_in_shard(part: W.Slice, ids: np.ndarray, starts: np.ndarray) -> np.
 _NAMES = ["gram", "doc_id", "start", "length", "bytes"]
 
 
+def _anchor_levels(part: W.Slice, anchors: pa.Array | pa.ChunkedArray | None, repeated, grams: np.ndarray) -> np.ndarray:
+    """1 for each repeated anchor, 2 for a frequent one, else 0: from the filter,
+    or from what was joined to the texts."""
+    if repeated:
+        return repeated.value.counts(grams)
+    listed = anchors.slice(part.first, len(part.bounds) - 1).flatten()
+    known, first = np.unique(listed.field("gram").to_numpy(), return_index=True)
+    if not len(known):
+        return np.zeros(len(grams))
+    at = np.minimum(np.searchsorted(known, grams.view(np.int64)), len(known) - 1)
+    return np.where(known[at] == grams.view(np.int64), listed.field("n").to_numpy()[first][at], 0)
+
+
 def _shard_batches(repeated):
     """Rows without ``bytes`` are spans to remove. The others are surviving
     windows: the text of those of one anchor, or, of a frequent anchor, single
     ones by their hash (``gram``) with the anchor's hash as ``bytes``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: BloomCounts = repeated.value
         for batch in batches:
+            listed = None if repeated else batch["anchors"]
             for part in W.slices(batch["text"], SHARD_BYTES):
                 starts, anchor, hashes = _anchors(part)
                 places, which = np.unique(anchor, return_inverse=True)
-                level = held.counts(hashes[places])[which] if len(places) else np.zeros(0)
+                level = _anchor_levels(part, listed, repeated, hashes[places])[which] if len(places) else np.zeros(0)
                 again = level > 0
                 starts, anchor, frequent = starts[again], anchor[again], level[again] > 1
                 if not len(starts):
@@ -282,7 +296,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     counts = docs.select("text").mapInArrow(_anchor_batches, "gram BIGINT, n BIGINT").groupBy("gram").agg(F.sum("n").alias("n"))
     level = F.when(F.col("n") >= FREQUENT, 2).otherwise(1).cast("bigint")
     again = counts.where("n > 1").select("gram", level.alias("n")).checkpoint()
-    repeated = spark.sparkContext.broadcast(build_filter(again, FILTER_SEGMENTS))
+    if again.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] * BITS_PER_ENTRY <= FILTER_SEGMENTS * SEGMENT * 64:
+        repeated = spark.sparkContext.broadcast(build_filter(again))
+    else:
+        repeated, docs = None, _with_repeated_anchors(docs, again)
     survivors = docs.mapInArrow(_shard_batches(repeated), "gram BIGINT, doc_id BIGINT, start BIGINT, length BIGINT, bytes BINARY")
     spans = survivors.repartition("gram").sortWithinPartitions("gram", "bytes", "doc_id", "start").mapInArrow(
         _merge_batches, "doc_id BIGINT, start BIGINT, length BIGINT")
@@ -290,6 +307,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         _joined_batches, "doc_id BIGINT, spans ARRAY<STRUCT<start: BIGINT, length: BIGINT>>")
 
 
+def _with_repeated_anchors(docs: DataFrame, again: DataFrame) -> DataFrame:
+    """``docs`` with the repeated ones of their ``anchors`` (``gram, n``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.slices(batch["text"], SHARD_BYTES):
+                _, anchor, hashes = _anchors(part)
+                places = np.unique(anchor)
+                rows = pa.array(part.first + np.searchsorted(part.bounds, places, "right") - 1)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), pa.array(hashes[places].view(np.int64))], ["doc_id", "gram"])
+
+    own = docs.mapInArrow(run, "doc_id BIGINT, gram BIGINT").distinct().join(again, "gram")
+    return docs.join(own.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "n")).alias("anchors")), "doc_id")
+
+
 def _joined(spans: list[dict]) -> list[dict]:
     """Overlapping and touching spans as one."""
     out: list[dict] = []
