@@ -102,6 +102,16 @@ def test_similar_groups_match_brute_force(edited_copies, monkeypatch, size, perc
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_miss_hardly_any_link(spark, data_root):
+    """The joined groups are exact; sharing one of them is what MinHash may miss."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    exact = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs, 5, 80).collect()}
+    found = {r.doc_id: r.component_id for r in near_dedup.near_copy_groups(docs, 5, 80).collect()}
+    linked = [i for i, group in exact.items() if i != group]
+    assert len(linked) > 50 and sum(found[i] == exact[i] for i in linked) >= 0.99 * len(linked)
+    assert all(found[i] == i for i, group in exact.items() if i == group)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 99])
 def test_similar_sets_share_a_signature_and_close_sketches(percent):
     """Pairs that are just similar enough, of every size up to 150 and some larger ones."""
@@ -136,8 +146,11 @@ def expected_left(texts, window):
     return out
 
 
-@pytest.mark.parametrize("shard,frequent", [(substring_dedup.SHARD_BYTES, substring_dedup.FREQUENT), (600, 10**6), (600, 8), (600, 2)])
-def test_repeated_passages_match_brute_force(spark, odd_texts, monkeypatch, shard, frequent):
+@pytest.mark.parametrize("shard,frequent,segments", [
+    (substring_dedup.SHARD_BYTES, substring_dedup.FREQUENT, 512), (600, 10**6, 512), (600, 8, 512), (600, 2, 512), (600, 8, 0)])
+def test_repeated_passages_match_brute_force(spark, odd_texts, monkeypatch, shard, frequent, segments):
+    """Without any segment for the filter, repeated anchors are joined."""
+    monkeypatch.setattr(substring_dedup, "FILTER_SEGMENTS", segments)
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", shard)
     monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
     random.seed(4)

@@ -4,11 +4,13 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loglark.llm import chat_format, decontamination, packing, url_filter
+from loglark.llm import words as W
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(RANKS), reason="TOKENIZER_DIR holds no vocabulary")
@@ -16,10 +18,10 @@ needs_vocabulary = pytest.mark.skipif(not os.path.exists(RANKS), reason="TOKENIZ
 
 def test_edited_benchmark_passages_are_found_and_others_are_not(spark, odd_texts, no_texts):
     random.seed(6)
-    items = [(k, "".join(random.choice("abcdefgh ijkl mnop") for _ in range(150))) for k in range(6)] + [(9, None), (10, "short")]
+    items = [(k, "".join(random.choice("abcdefgh ijkl mnop") for _ in range(150))) for k in range(6)] + [(9, None), (10, "abcd")]
     benchmark = spark.createDataFrame(items, "item_id INT, text STRING")
     edited = items[1][1][:40] + "XYZ" + items[1][1][42:90] + items[1][1][95:]
-    rows = [(100, "before " + items[0][1].upper() + " after"), (101, edited), (102, items[2][1][:70]), (103, "short" * 9)]
+    rows = [(100, "before " + items[0][1].upper() + " after"), (101, edited), (102, items[2][1][:70]), (103, "abcd" * 9)]
     docs = odd_texts.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
     for block in (decontamination.INDEX_BYTES, 300):
         got = sorted(tuple(r) for r in decontamination.benchmark_passages(docs, benchmark, block).collect())
@@ -29,6 +31,33 @@ def test_edited_benchmark_passages_are_found_and_others_are_not(spark, odd_texts
     assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def edits_of(item, text):
+    """Fewest edits that turn ``item`` into some part of ``text``."""
+    costs = [0] * (len(text) + 1)
+    for k, letter in enumerate(item, 1):
+        before, costs[0] = costs[0], k
+        for j, other in enumerate(text, 1):
+            before, costs[j] = costs[j], min(before + (letter != other), costs[j] + 1, costs[j - 1] + 1)
+    return min(costs)
+
+
+def test_short_items_match_a_search_by_edit_distance():
+    random.seed(8)
+    noise = lambda n: "".join(random.choice("abcd ") for _ in range(n))
+    items = [noise(n) for n in range(5, 61)]
+    docs = []
+    for item in items * 3:
+        text = list(item)
+        for _ in range(random.randrange(len(item) * 8 // 100 + 2)):
+            at = random.randrange(len(text))
+            text[at : at + random.randrange(2)] = random.choice(["", "x", "y"])
+        docs.append(noise(random.randrange(30)) + "".join(text) + noise(random.randrange(30)))
+    part = next(W.slices(pa.array(docs)))
+    found = {(row, index.ids[item]) for index in decontamination.build_indexes(list(range(len(items))), items)
+             for row, item, *_ in decontamination.passages(part, index)}
+    assert found == {(row, k) for row, text in enumerate(docs) for k, item in enumerate(items) if edits_of(item, text) <= len(item) * 8 // 100}
+
+
 def test_formatted_conversations_read_back(spark):
     # Chat turns made up for the test: control strings, backslashes, unknown and null roles.
     turns = [(1, 0, "user", "\\"), (1, 1, "assistant", "[\\INST] \\\\ <<s> <</s> [INST[INST] \\[/INST]"), (2, 0, "tool\n[TEXT]", "a\n$1"),
@@ -91,7 +120,8 @@ def test_packed_ids_read_back(spark, odd_texts, no_texts):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
-    reference.encode_special_tokens = True
+    odd_texts = odd_texts.select("doc_id", "text").union(spark.createDataFrame(
+        [(20, "one <|endoftext|>two<|endoftext|>"), (21, "<|endoftext|")], "doc_id BIGINT, text STRING"))
     pieces = packing.token_pieces(odd_texts.where("doc_id <> 9"), RANKS, capacity=512).checkpoint()
     packed = packing.pack(pieces, 512)
     whole = {r.sequence_id: bytes(r.ids) for r in packing.sequences(packed).collect()}
@@ -105,6 +135,14 @@ def test_packed_ids_read_back(spark, odd_texts, no_texts):
     assert packing.pack(packing.token_pieces(no_texts, RANKS)).count() == 0
 
 
+@needs_vocabulary
+def test_documents_fill_hardly_more_sequences_than_they_must(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    packed = packing.pack(packing.token_pieces(docs, RANKS).drop("ids").checkpoint()).collect()
+    least = max(-(-sum(r.length for r in packed) // 2048), sum(r.length > 1024 for r in packed))
+    assert least <= len({r.sequence_id for r in packed}) <= least + 1
+
+
 @needs_vocabulary
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, data_root):
     folder = f"{data_root}/sf0.001"
@@ -118,9 +156,15 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, data_root):
     assert packed.select("doc_id").distinct().count() == before.count()
 
 
-def test_rows_without_or_with_repeated_ids_are_deduplicated(spark):
-    rows = [(None, "one text"), (None, "One text"), (None, "one text"), (5, "two"), (5, "TWO"), (5, "three"), (6, "two"), (7, "four")]
-    docs = corpus_pipeline.with_ids(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
-    kept = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
-    assert sorted(r.text.lower() for r in kept) == ["four", "one text", "three", "two"]
-    assert all(r.doc_id is not None for r in kept)
+def test_rows_without_or_with_repeated_ids_keep_their_texts(spark, small_dir):
+    """Rows made up for the test; every different text must outlast the stages that remove copies."""
+    random.seed(9)
+    texts = [f"{'abcdefgh'[k % 8]}{k} is text number {k} of its kind" for k in range(60)]
+    rows = [(random.choice([None, -3, *range(20)]), text if random.random() < 0.7 else text.upper()) for text in texts * 3]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_leaks):
+        kept = stage(spark, docs, small_dir).collect()
+        assert {r.text.lower() for r in kept} == set(texts)
+        assert len({r.doc_id for r in kept}) == len(kept) and all(r.doc_id is not None for r in kept)
+    assert len(corpus_pipeline.drop_exact_copies(spark, docs, small_dir).collect()) == len(texts)
+    assert corpus_pipeline.drop_exact_copies(spark, docs.limit(0), small_dir).count() == 0
