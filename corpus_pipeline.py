@@ -15,7 +15,12 @@ from loglark.sources.scratch import checkpoint_root, scratch_path
 from loglark.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+#: Shorter passages of a benchmark, such as a name or a date, also occur by chance
+#: and don't cost a document its place.
+LEAK_BYTES = 50
+
+
+def _keep(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """``docs`` whose doc_id is in ``ids`` (``left_anti``: is not). The ids are
     broadcast while they are few; else both sides are shuffled."""
     ids = ids.select("doc_id").distinct().checkpoint()
@@ -24,15 +29,25 @@ def _keep(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
 
 
 def with_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a negative id made from the text where doc_id is null, as
-    documents are removed by their ids."""
-    made = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))
-    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+    """``docs`` with a doc_id of its own for every row, as documents are judged and
+    removed by it. Rows without one, and all that share one, get new ids below
+    any in the table; others keep theirs."""
+    checkpoint_root(docs.sparkSession)
+    counts = docs.groupBy("doc_id").count().checkpoint()
+    shared = counts.where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_shared"))
+    if shared.isEmpty():
+        return docs
+    if shared.count() <= near_dedup.BROADCAST_ROWS:
+        shared = F.broadcast(shared)
+    lowest = min(counts.agg(F.min("doc_id")).first()[0] or 0, 0)
+    same = F.col("doc_id").eqNullSafe(F.col("_shared"))
+    # Stored, so that a row has the same new id whenever it is read.
+    new = docs.join(shared, same, "left_semi").withColumn("doc_id", F.lit(lowest) - 1 - F.monotonically_increasing_id()).checkpoint()
+    return docs.join(shared, same, "left_anti").unionByName(new)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, learned from ``labels``, doesn't reject."""
-    checkpoint_root(spark)
     docs = with_ids(docs)
     features = quality_classifier.document_features(docs).checkpoint()
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
@@ -42,26 +57,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with the same text: the smallest doc_id, and
-    one row of those that repeat it."""
-    checkpoint_root(spark)
-    kept = _keep(docs, exact_dedup.copy_groups(docs).where(~F.col("kept")), "left_anti")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").checkpoint()
-    if repeated.isEmpty():
-        return kept
-    once = _keep(kept, repeated).withColumn("_text", exact_dedup.normalised(F.col("text"))).dropDuplicates(["doc_id", "_text"])
-    return _keep(kept, repeated, "left_anti").union(once.drop("_text"))
+    """One document of each group with the same text: the smallest doc_id."""
+    docs = with_ids(docs)
+    return _keep(docs, exact_dedup.copy_groups(docs).where(~F.col("kept")), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by similar five-word shingles."""
+    docs = with_ids(docs)
     return _keep(docs, near_dedup.near_copy_groups(docs).where(~F.col("kept")), "left_anti")
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of ``benchmark``."""
-    checkpoint_root(spark)
-    return _keep(docs, decontamination.benchmark_passages(docs, read_table(spark, data_dir, "benchmark")), "left_anti")
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str, least_bytes: int = LEAK_BYTES) -> DataFrame:
+    """Documents without a passage of ``benchmark`` of at least ``least_bytes``."""
+    docs = with_ids(docs)
+    found = decontamination.benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return _keep(docs, found.where(F.col("end") - F.col("start") >= least_bytes), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

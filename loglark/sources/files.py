@@ -186,7 +186,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """An export's rows. Nothing at all is NULL and two quotes are an empty text;
     Spark tells them apart only if its mark for NULL isn't empty as well."""
-    return spark.read.options(**CSV_EXPORT_OPTIONS, nullValue="\ufdd0null").schema(schema).csv(path)
+    return spark.read.options(**CSV_EXPORT_OPTIONS, nullValue="\ufdd0null", multiLine="true").schema(schema).csv(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
