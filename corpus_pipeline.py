@@ -2,7 +2,8 @@
 
 ``STAGES`` are applied in order. Each takes ``(spark, docs, data_dir)`` and
 returns the documents it keeps, with all their columns; the last returns their
-token pieces and places in sequences.
+token pieces and places in sequences. The first stage sees to it that every row
+has a doc_id of its own, which the later ones rely on.
 """
 
 from __future__ import annotations
@@ -58,19 +59,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with the same text: the smallest doc_id."""
-    docs = with_ids(docs)
     return _keep(docs, exact_dedup.copy_groups(docs).where(~F.col("kept")), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by similar five-word shingles."""
-    docs = with_ids(docs)
     return _keep(docs, near_dedup.near_copy_groups(docs).where(~F.col("kept")), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str, least_bytes: int = LEAK_BYTES) -> DataFrame:
     """Documents without a passage of ``benchmark`` of at least ``least_bytes``."""
-    docs = with_ids(docs)
+    checkpoint_root(spark)
     found = decontamination.benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
     return _keep(docs, found.where(F.col("end") - F.col("start") >= least_bytes), "left_anti")
 
