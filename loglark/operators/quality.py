@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglark.functions import field, is_blank, is_record, log_parts, parse_log_time, size_value
+from loglark.sources.scratch import checkpoint_root
 
-
+#: Up to so many repeated hashes are broadcast, so that only repeated texts are shuffled.
+BROADCAST_HASHES = 2_000_000
 
 def parse_quality_per_landing(texts: DataFrame, batches: DataFrame) -> DataFrame:
     """One row per landing (replaced and empty ones included): lines, parsed
@@ -38,12 +40,17 @@ def parse_quality_per_landing(texts: DataFrame, batches: DataFrame) -> DataFrame
 def duplicate_lines(texts: DataFrame) -> DataFrame:
     """Texts occurring in at least two lines, with their count and first line_id.
 
-    The aggregation combines map-side, so even a text that makes up a large
-    share of all lines (blank lines, a replayed request) costs one partial row
-    per task.
+    Most lines occur once, so their hashes are counted first, and only texts with
+    a repeated hash are grouped. Both steps combine map-side: even a text that
+    makes up a large share of all lines costs one partial row per task.
     """
+    checkpoint_root(texts.sparkSession)
+    hashed = texts.select("line_id", "text", F.xxhash64("text").alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash").checkpoint()
+    few = F.broadcast(again) if again.count() <= BROADCAST_HASHES else again
     return (
-        texts.groupBy("text")
+        hashed.join(few, "_hash", "left_semi")
+        .groupBy("text")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_id").alias("first_line_id"))
         .where(F.col("occurrences") >= 2)
     )

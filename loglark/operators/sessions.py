@@ -134,6 +134,29 @@ def sessions_per_day(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
 
 
+def peak_concurrent_visits(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per UTC day, the most sessions that run at one same second, and the first
+    such second. A session runs from its first to its last second, both included,
+    and counts on every day that it touches.
+
+    Sessions are cut at midnight and reduced to how many begin and end at each
+    second, so a day is at most 86,400 rows however busy it is."""
+    day_seconds = 86_400
+    runs = session_rows(parsed, gap_seconds).groupBy("host", "session_no").agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"))
+    first, last = (F.floor(F.col(t) / day_seconds) for t in ("t0", "t1"))
+    days = runs.select("t0", "t1", F.explode(F.sequence(first, last)).alias("day"))
+    start = F.greatest("t0", F.col("day") * day_seconds)
+    stop = F.least(F.col("t1") + 1, (F.col("day") + 1) * day_seconds)
+    changes = days.select("day", F.inline(F.array(
+        F.struct(start.alias("ts"), F.lit(1).alias("change")), F.struct(stop.alias("ts"), F.lit(-1).alias("change")))))
+    changes = changes.groupBy("day", "ts").agg(F.sum("change").alias("change"))
+    running = changes.select("day", "ts", F.sum("change").over(Window.partitionBy("day").orderBy("ts")).alias("sessions"))
+    peak = running.groupBy("day").agg(F.max(F.struct("sessions", (-F.col("ts")).alias("back"))).alias("p"))
+    return peak.select(
+        from_epoch_seconds(F.col("day") * day_seconds).cast("date").cast("string").alias("date"),
+        F.col("p.sessions").alias("peak_sessions"), from_epoch_seconds(-F.col("p.back")).alias("peak_at"))
+
+
 def path_transitions(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Moves from one path to the next inside sessions, counted per pair."""
     moves = session_rows(parsed, gap_seconds).where(~F.col("is_start"))

@@ -19,6 +19,13 @@ def daily_counts(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def stored_daily_counts(parsed: DataFrame) -> DataFrame:
+    """The same, stored: a series with all its days reads them several times, and
+    would otherwise parse the log each time."""
+    checkpoint_root(parsed.sparkSession)
+    return daily_counts(parsed).checkpoint()
+
+
 def calendar(daily: DataFrame) -> DataFrame:
     """Every day from the first to the last day of ``daily`` (``day`` DATE)."""
     bounds = daily.agg(F.min(F.to_date("date")).alias("lo"), F.max(F.to_date("date")).alias("hi"))
@@ -49,7 +56,7 @@ def anomalous_days(parsed: DataFrame, window_days: int = 7, threshold: float = 3
     of squares of the previous counts and w the window, the day is anomalous
     when (w*r - s)^2 > threshold^2 * (w*ss - s^2) and the variance is positive.
     """
-    daily = daily_counts(parsed)
+    daily = stored_daily_counts(parsed)
     days = calendar(daily)
     series = days.join(daily, days["day"] == F.to_date(daily["date"]), "left").select(
         "day", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")
@@ -117,15 +124,12 @@ def traffic_forecast(parsed: DataFrame, horizon_days: int = 14) -> DataFrame:
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    daily = daily_counts(parsed)
+    daily = stored_daily_counts(parsed)
     days = calendar(daily)
+    # Model fitting reads the series several times; it has one row per day.
     series = days.join(daily, days["day"] == F.to_date(daily["date"]), "left").select(
         "day", F.coalesce("requests", F.lit(0)).alias("requests")
-    )
-    # Model fitting reads the series several times; it is one row per day,
-    # so it is materialised once instead of re-reading the log each pass.
-    checkpoint_root(series.sparkSession)
-    series = series.checkpoint()
+    ).checkpoint()
     # Two scalars (the first and last day) are all the driver needs.
     bounds = series.agg(F.min("day").alias("d0"), F.max("day").alias("d1")).first()
     if bounds is None or bounds["d0"] is None:

@@ -344,3 +344,12 @@ CLEAN_NEW_LANDINGS_SQL = _with(ALL_TEXTS_CTE, f"""SELECT line, min(row(landed_at
     CASE WHEN f.size = '-' THEN '0' ELSE f.size END) AS line
   FROM (SELECT batch_id, regexp_extract(text, '{_RECORD}', {_FIELDS}) AS f FROM all_texts WHERE regexp_matches(text, '{_RECORD}')))
 JOIN log_batches USING (batch_id) GROUP BY line""")
+
+# The peak is reached when some session begins, or at midnight.
+PEAK_CONCURRENT_VISITS_SQL = f"""WITH visits AS ({HOST_SESSIONS_SQL}),
+days AS (SELECT *, unnest(generate_series(date_trunc('day', session_start), session_end, INTERVAL 1 DAY)) AS day FROM visits),
+pieces AS (SELECT day, greatest(session_start, day) AS a, least(session_end, day + INTERVAL 86399 SECOND) AS b FROM days),
+running AS (SELECT p.day, p.a, count(*) AS n FROM (SELECT DISTINCT day, a FROM pieces) p
+  JOIN pieces q ON q.day = p.day AND q.a <= p.a AND q.b >= p.a GROUP BY 1, 2)
+SELECT strftime(day, '%Y-%m-%d') AS date, n AS peak_sessions, a AS peak_at FROM running
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, a) = 1"""

@@ -139,6 +139,10 @@ def sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.sessions_per_day(parsed(spark, data_dir))
 
 
+def peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.peak_concurrent_visits(parsed(spark, data_dir))
+
+
 def path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.path_transitions(parsed(spark, data_dir))
 

@@ -1,8 +1,10 @@
 """Held-out accuracy of the bot classifier, and the shape of the main plans."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
-from loglark.operators import analyses, hosts
+from loglark.operators import analyses, hosts, timeseries
 from loglark.plans import inputs
 from loglark.sources import tables
 from tests.helpers import plan_text, scan_metadata
@@ -68,3 +70,15 @@ def test_csv_export_round_trips(spark, tmp_dir):
     assert len(parts) == 1
     text = open(parts[0], encoding="utf-8").read()
     assert text == 'host,total_requests\n"",0\n  padded  ,1\n"say ""x""",2\n"a,b",3\n,4\n'
+
+
+def test_forecast_foretells_a_series_it_has_not_seen(spark, monkeypatch):
+    """Eight weeks made up for the test, growing by 1% a day and quiet at weekends."""
+    start = datetime.date(2023, 5, 1)
+    days = [start + datetime.timedelta(k) for k in range(70)]
+    counts = [round(1000 * 1.01**k * (0.5 if day.weekday() > 4 else 1)) for k, day in enumerate(days)]
+    known = spark.createDataFrame([(str(day), n) for day, n in list(zip(days, counts))[:56]], "date STRING, requests BIGINT")
+    monkeypatch.setattr(timeseries, "daily_counts", lambda parsed: known)
+    got = timeseries.traffic_forecast(known, 14).orderBy("date").collect()
+    assert [r.date for r in got] == [str(day) for day in days[56:]]
+    assert all(abs(r.forecast_requests - n) < 0.02 * n and r.lower <= r.forecast_requests <= r.upper for r, n in zip(got, counts[56:]))

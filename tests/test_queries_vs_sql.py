@@ -36,6 +36,7 @@ PARSED = [
     (parsed_jobs.label_coverage, R.LABEL_COVERAGE_SQL),
     (parsed_jobs.host_sessions, R.HOST_SESSIONS_SQL),
     (parsed_jobs.sessions_per_day, R.SESSIONS_PER_DAY_SQL),
+    (parsed_jobs.peak_concurrent_visits, R.PEAK_CONCURRENT_VISITS_SQL),
     (parsed_jobs.path_transitions, R.PATH_TRANSITIONS_SQL),
     (parsed_jobs.out_of_order_lines, R.OUT_OF_ORDER_LINES_SQL),
     (parsed_jobs.top_agents, R.TOP_AGENTS_SQL),
