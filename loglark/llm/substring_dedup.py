@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglark.llm import words as W
-from loglark.llm.ngram_model import BITS_PER_ENTRY, SEGMENT, build_filter
+from loglark.llm.bloom import BITS_PER_ENTRY, SEGMENT, build_filter
 from loglark.sources.scratch import checkpoint_root
 
 WINDOW = 100

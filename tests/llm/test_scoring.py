@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from loglark.llm import jobs, ngram_model, quality_classifier, toxicity
+from loglark.llm import bloom, jobs, ngram_model, quality_classifier, toxicity
 from loglark.llm import words as W
 from loglark.sources.tables import read_table
 
@@ -68,23 +68,29 @@ def test_language_model_counts_are_exact(spark, odd_texts, no_texts):
     assert ngram_model.score(no_texts, ngram_model.train(no_texts)).count() == 0
 
 
-def test_language_model_uses_n_grams_that_the_filters_lack(spark, monkeypatch):
-    """With shares above one all n-grams are rare, as most are in a huge corpus."""
-    lines = ["the cat sat on the mat", "the cat sat", "a dog sat on the log", ""]
+def test_language_model_scores_alike_wherever_counts_are_held(spark, monkeypatch):
+    """Shares above one leave all counts to the stored segments, as most are in a
+    huge corpus; shares of zero give every worker all of them that it may hold."""
+    lines = ["the cat sat on the mat", "the cat sat", "a dog sat on the log", "", *["on the mat"] * 9]
     texts = [line.split() + [None] for line in lines]
     words = Counter(w for t in texts for w in t)
     pairs = Counter(p for t in texts for p in zip([None, *t], t))
     total = sum(words.values())
     train = spark.createDataFrame([(t,) for t in lines], "text STRING")
-    docs = spark.createDataFrame([(1, "the cat sat on the log"), (2, "mat the zebra sat"), (3, "")], "doc_id BIGINT, text STRING")
+    docs = spark.createDataFrame([(1, "the cat sat on the log"), (2, "mat the zebra sat"), (3, ""), (4, "on the mat " * 50)],
+                                 "doc_id BIGINT, text STRING")
 
     def probability(before, word):
         m = 4 * max(1, words[before]) ** 0.85
-        return (pairs[before, word] + m * (words[word] + 1) / (total + len(words) + 1)) / (words[before] + m)
+        n = pairs[before, word]
+        rounded = min(1.5 * 2 ** math.floor(math.log2(n)) - 0.5, words[before], words[word]) if n else 0
+        return (rounded + m * (words[word] + 1) / (total + len(words) + 1)) / (words[before] + m)
 
-    for common in (1.1, ngram_model.COMMON_SHARE):
-        monkeypatch.setattr(ngram_model, "LEAST_SHARE", 1.1)
+    for common, frequent, segment in ((1.1, 1.1, 7), (1.1, 0, 1 << 21), (0, 1.1, 7), (0, 0, 7)):
         monkeypatch.setattr(ngram_model, "COMMON_SHARE", common)
+        monkeypatch.setattr(ngram_model, "FREQUENT_SHARE", frequent)
+        monkeypatch.setattr(ngram_model, "SEGMENT_TOKENS", segment)
+        monkeypatch.setattr(ngram_model, "SCORED_BYTES", 30)
         got = {r.doc_id: r.score for r in ngram_model.score(docs, ngram_model.train(train)).collect()}
         for doc_id, text in docs.collect():
             tokens = text.split() + [None]
@@ -92,9 +98,15 @@ def test_language_model_uses_n_grams_that_the_filters_lack(spark, monkeypatch):
             assert math.isclose(got[doc_id], expected, rel_tol=1e-9)
 
 
+def test_language_model_scores_rows_without_an_id_on_their_own(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b c"), (None, None), (7, "a"), (7, "a")], "doc_id BIGINT, text STRING")
+    got = ngram_model.score(docs, ngram_model.train(docs)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 1), (0, 3), (0, 4), (7, 2), (7, 2)]
+
+
 def test_bloom_counts_are_never_too_low(spark):
     counts = spark.range(1, 5001).select(F.xxhash64("id").alias("gram"), (F.col("id") % 40 + 1).alias("n"))
-    held = ngram_model.build_filter(counts)
+    held = bloom.build_filter(counts)
     rows = counts.toPandas()
     exact, found = rows["n"].to_numpy(), held.counts(rows["gram"].to_numpy(np.int64).view(np.uint64))
     assert (found >= 2.0 ** np.floor(np.log2(exact))).all()
