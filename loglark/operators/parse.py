@@ -58,16 +58,17 @@ def matched_records(texts: DataFrame, keep: list[str] | tuple[str, ...], full: b
     return parts.select(*keep, F.explode(F.when(is_record(F.col("_p")), F.array(F.col("_p")))).alias("_f"))
 
 
-def parse_records(texts: DataFrame) -> DataFrame:
+def parse_records(texts: DataFrame, keep: tuple[str, ...] = ("line_id", "batch_id", "line_no")) -> DataFrame:
     """Parsed log rows of decoded lines (``line_id, batch_id, line_no, text``).
 
-    Output: the parsed-log columns plus ``batch_id``, ``line_no`` and
+    Output: the parsed-log columns plus ``batch_id``, ``line_no`` (or the columns
+    to ``keep`` in place of these and ``line_id``) and
     ``offset_seconds`` (the logged UTC offset, NULL when none was logged).
     Repeated lines are kept.
     """
-    matched = matched_records(texts, ("line_id", "batch_id", "line_no"))
+    matched = matched_records(texts, keep)
     fields = matched.select(
-        "line_id", "batch_id", "line_no",
+        *keep,
         *[field(F.col("_f"), name).alias(name) for name in ("host", "identity", "user", "time", "request")],
         field(F.col("_f"), "status").cast("int").alias("status"),
         size_value(field(F.col("_f"), "size")).alias("size"),
@@ -91,12 +92,12 @@ def parse_records(texts: DataFrame) -> DataFrame:
         request_protocol(F.col("_r")).alias("protocol"),
     )
     exploded = parts.select(
-        "line_id", "batch_id", "line_no", "host", "identity", "user", "time", "request", "status", "size",
+        *keep, "host", "identity", "user", "time", "request", "status", "size",
         F.explode(F.array(derived)).alias("_d"),
     )
     wall = F.col("_d.datetime")
     return exploded.select(
-        "line_id", "batch_id", "line_no", "host", "identity", "user", "time", wall.alias("datetime"),
+        *keep, "host", "identity", "user", "time", wall.alias("datetime"),
         iso_date(wall).alias("date"),
         iso_month(iso_date(wall)).alias("month"),
         "request",

@@ -108,16 +108,33 @@ def read_log_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTE
             raise
         raw = spark.createDataFrame([], "line BINARY, _file STRING")
     if found:
-        files = spark.createDataFrame(list(found.values()), "_file STRING, _size BIGINT").where("_size > 0")
-        ranges = files.select("_file", F.explode(F.sequence(F.lit(0), F.col("_size") - 1, F.lit(split_bytes))).alias("_start"))
-        tasks = sum(-(-size // split_bytes) for _, size in found.values())
-        raw = raw.union(ranges.repartition(max(1, tasks)).mapInArrow(_range_reader(split_bytes), "line BINARY, _file STRING"))
+        raw = raw.union(_read_ranges(spark, [(file, file, size) for file, size in found.values()], split_bytes).select("line", "_file"))
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"), F.xxhash64("_file").alias("batch_id"),
         F.lit(None).cast("int").alias("line_no"),
         lenient_utf8(F.col("line")).alias("text"))
 
 
+def read_placed_lines(spark: SparkSession, path: str, keep_mark: bool = False, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``file, place, text`` of every line of all files below a directory, hidden
+    ones too: the file's path in the directory, and a number that ascends with the
+    lines of a file. Only LF ends a line. A file's byte-order mark is dropped, or
+    stays part of its first line (``keep_mark``)."""
+    root = len(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath().rstrip("/")) + 1
+    found = [(file, place[root:], size) for place, (file, size) in _all_files(spark, path).items()]
+    return _read_ranges(spark, found, split_bytes, keep_mark).select(
+        F.col("_file").alias("file"), "place", lenient_utf8(F.col("line")).alias("text"))
+
+
+def _read_ranges(spark: SparkSession, found: list[tuple[str, str, int]], split_bytes: int, keep_mark: bool = False) -> DataFrame:
+    """``line, _file, place`` of files given as address, name to return, and size."""
+    files = spark.createDataFrame(found, "_address STRING, _file STRING, _size BIGINT").where("_size > 0")
+    ranges = files.select("_address", "_file", F.explode(F.sequence(F.lit(0), F.col("_size") - 1, F.lit(split_bytes))).alias("_start"))
+    tasks = sum(-(-size // split_bytes) for _, _, size in found)
+    return ranges.repartition(max(1, tasks)).mapInArrow(
+        _range_reader(split_bytes, keep_mark), "line BINARY, _file STRING, place BIGINT")
+
+
 def _literal(path: str) -> str:
     """The path with characters of file patterns taken literally."""
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
@@ -156,21 +173,24 @@ def lines_in_range(file, start: int, end: int, block: int = 1 << 20) -> Iterator
         yield [rest]
 
 
-def _range_reader(split_bytes: int):
-    """Reads the range of each row's file; a file's first loses its byte-order mark."""
+def _range_reader(split_bytes: int, keep_mark: bool):
+    """Reads the range of each row's file. As every line has a byte at least, the
+    range's start plus the lines before give a place that ascends in the file."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
         for batch in batches:
-            for name, start in zip(batch["_file"].to_pylist(), batch["_start"].to_pylist()):
-                system, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", quote(name, safe=":/")))
-                with system.open_input_file(unquote(path)) as file:
-                    first = start == 0
+            for address, name, start in zip(*(batch[c].to_pylist() for c in ("_address", "_file", "_start"))):
+                system, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", quote(address, safe=":/")))
+                with system.open_input_file(path) as file:
+                    place = start
                     for lines in lines_in_range(file, start, start + split_bytes):
-                        if first and lines:
-                            lines[0], first = lines[0].removeprefix(BYTE_ORDER_MARK.encode()), False
+                        if place == 0 and lines and not keep_mark:
+                            lines[0] = lines[0].removeprefix(BYTE_ORDER_MARK.encode())
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(lines, pa.binary()), pa.array([name] * len(lines), pa.string())], ["line", "_file"])
+                            [pa.array(lines, pa.binary()), pa.array([name] * len(lines), pa.string()),
+                             pa.array(range(place, place + len(lines)), pa.int64())], ["line", "_file", "place"])
+                        place += len(lines)
     return run
 
 
