@@ -7,8 +7,8 @@ score slightly below zero. A passage is a run of words whose scores add up
 higher than those of any run that extends it or lies inside it; one linear scan
 finds all of them. How high a passage must score follows extreme-value theory:
 in ``n`` harmless words, ``K n exp(-lambda S)`` passages of score ``S`` are
-expected by chance. Passages expected less than :data:`CHANCE` times are
-significant; their evidence, summed, is calibrated into a probability.
+expected by chance. Passages expected less than once are significant; their
+evidence, summed, is calibrated into a probability.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ PRIOR = 20.0
 MIN_TOXIC_DOCS = 3
 #: Score of a word without evidence.
 BACKGROUND = -0.5
-#: Passages expected by chance more often than this are not significant.
-CHANCE = 0.5
 
 
 @dataclass
@@ -90,7 +88,7 @@ def _passages(part: W.Slice, model: ToxicityModel) -> Iterator[tuple[int, W.Word
         a, b = found.bounds[row], found.bounds[row + 1]
         floor = np.log(model.factor * (b - a))
         spans = [(a + i, a + j, model.decay * s - floor) for i, j, s in maximal_segments(scores[a:b])]
-        spans = [x for x in spans if x[2] > -np.log(CHANCE)]
+        spans = [x for x in spans if x[2] > 0]
         if spans:
             yield row, found, scores, spans
 
@@ -104,7 +102,8 @@ def evidence(part: W.Slice, model: ToxicityModel) -> np.ndarray:
 
 
 def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``word, toxic`` once for every distinct word of a document, counted within the slice."""
+    """``word, toxic, docs, harmless``: in how many toxic documents and in how many
+    altogether each word is, and how often it occurs in the others, by slice."""
     for batch in batches:
         toxic = batch["label"].to_numpy(zero_copy_only=False).astype(np.int64)
         for part in W.slices(batch["text"]):
@@ -112,9 +111,11 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             h, bounds = W.distinct(found.hashes, found.bounds)
             of = toxic[part.first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))]
             kinds, place = np.unique(h, return_inverse=True)
+            in_harmless = found.hashes[toxic[part.first + found.rows()] == 0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds.view(np.int64)), pa.array(np.bincount(place, of, len(kinds)).astype(np.int64)),
-                 pa.array(np.bincount(place, minlength=len(kinds)).astype(np.int64))], ["word", "toxic", "docs"])
+                [pa.array(kinds.view(np.int64)), *(pa.array(n.astype(np.int64)) for n in (
+                    np.bincount(place, of, len(kinds)), np.bincount(place, minlength=len(kinds)),
+                    np.bincount(np.searchsorted(kinds, in_harmless), minlength=len(kinds))))], ["word", "toxic", "docs", "harmless"])
 
 
 def _scores(counts, toxic_docs: int, docs: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +130,11 @@ def _scores(counts, toxic_docs: int, docs: int) -> tuple[np.ndarray, np.ndarray]
     return odds, surprise
 
 
-def _decay(scores: np.ndarray, shares: np.ndarray) -> float:
-    """The positive root of sum(share * exp(root * score)) = 1."""
+def _chance(scores: np.ndarray, shares: np.ndarray) -> tuple[float, float]:
+    """``lambda`` and ``K`` for words drawn with these shares. Lambda is the positive
+    root of sum(share * exp(lambda * score)) = 1. A sum that starts anew then ever
+    reaches S with a probability of at most exp(-lambda S), and as a passage starts
+    with a word above zero, K is that part of the sum which such words make up."""
     low, high = 1e-6, 1.0
     value = lambda x: float(shares @ np.exp(x * scores)) - 1
     while value(high) < 0 and high < 64:
@@ -138,7 +142,8 @@ def _decay(scores: np.ndarray, shares: np.ndarray) -> float:
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (middle, high) if value(middle) < 0 else (low, middle)
-    return low
+    above = scores > 0
+    return low, max(1e-6, float(shares[above] @ np.exp(low * scores[above])))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
@@ -159,21 +164,20 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     model = ToxicityModel(none.astype(np.uint64), none, 1.0, 1.0, float(np.log(share / (1 - share))), 0.0)
     if toxic_docs in (0, total):
         return model
-    counts = sample.select("text", "label").mapInArrow(_word_batches, "word BIGINT, toxic BIGINT, docs BIGINT").groupBy(
-        "word").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")).where(
-        F.col("docs") >= MIN_TOXIC_DOCS).checkpoint()
+    counts = sample.select("text", "label").mapInArrow(
+        _word_batches, "word BIGINT, toxic BIGINT, docs BIGINT, harmless BIGINT").groupBy("word").agg(
+        *(F.sum(c).alias(c) for c in ("toxic", "docs", "harmless"))).checkpoint()
+    words_seen = counts.agg(F.sum("harmless")).first()[0] or 0
+    counts = counts.where(F.col("docs") >= MIN_TOXIC_DOCS)
     rows = counts.where((F.col("toxic") >= MIN_TOXIC_DOCS) & (F.col("toxic") * total > 2 * toxic_docs * F.col("docs"))).toPandas()
     odds, surprise = _scores(rows, toxic_docs, total)
     rows = rows.assign(odds=odds)[surprise >= np.log(max(1, counts.count()))]
     hashes = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     model.hashes, model.scores = hashes[order], rows["odds"].to_numpy(float)[order]
-    harmless = (rows["docs"] - rows["toxic"]).to_numpy(float)[order] + 0.5
-    words_seen = 100.0 * (total - toxic_docs)
-    shares = np.append(harmless / words_seen, max(0.0, 1 - harmless.sum() / words_seen))
-    values = np.append(model.scores, BACKGROUND)
-    model.decay = _decay(values, shares)
-    model.factor = max(1e-6, -float(shares @ values) * model.decay / 10)
+    harmless = rows["harmless"].to_numpy(float)[order] + 0.5
+    shares = np.append(harmless, max(1.0, words_seen - harmless.sum()))
+    model.decay, model.factor = _chance(np.append(model.scores, BACKGROUND), shares / shares.sum())
     model.offset, model.slope = _calibrate(sample, model)
     return model
 

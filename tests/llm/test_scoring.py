@@ -119,3 +119,16 @@ def test_words_do_not_cross_rows():
     part = next(W.slices(pa.array(["ab", "c d", None, "", "AB"])))
     found = W.words(part)
     assert np.diff(found.bounds).tolist() == [1, 2, 0, 0, 1] and found.hashes[0] == found.hashes[3]
+
+
+def test_passages_are_expected_as_rarely_as_in_random_words():
+    """No more runs of a given score than the extreme-value constants allow."""
+    rng = np.random.default_rng(3)
+    values, shares = np.array([3.0, 1.2, -0.5]), np.array([0.01, 0.05, 0.94])
+    decay, factor = toxicity._chance(values, shares)
+    assert math.isclose(shares @ np.exp(decay * values), 1, rel_tol=1e-6)
+    n = 200_000
+    found = [s for _, _, s in toxicity.maximal_segments(rng.choice(values, n, p=shares))]
+    for least in (3, 5, 7):
+        expected = factor * n * math.exp(-decay * least)
+        assert expected / 20 < sum(s >= least for s in found) <= expected * 1.1
