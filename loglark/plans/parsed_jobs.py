@@ -9,7 +9,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglark.operators import active, analyses, approx, graph, hosts, privacy, referrals, sessions, timeseries
+from loglark.operators import active, analyses, approx, graph, hosts, privacy, referrals, sessions, suspicion, timeseries
 from loglark.operators.parse import parsed_log
 from loglark.plans.inputs import parsed, texts
 from loglark.sources import tables
@@ -212,6 +212,11 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrals.broken_links(texts(spark, data_dir))
 
 
+def suspicious_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that look like attacks or probes, the most suspicious first."""
+    return suspicion.suspicious_requests(parsed(spark, data_dir))
+
+
 @lru_cache(maxsize=1)
 def _one_time_key() -> bytes:
     return secrets.token_bytes(32)

@@ -82,3 +82,14 @@ def test_forecast_foretells_a_series_it_has_not_seen(spark, monkeypatch):
     got = timeseries.traffic_forecast(known, 14).orderBy("date").collect()
     assert [r.date for r in got] == [str(day) for day in days[56:]]
     assert all(abs(r.forecast_requests - n) < 0.02 * n and r.lower <= r.forecast_requests <= r.upper for r, n in zip(got, counts[56:]))
+
+
+def test_clusters_follow_behaviour(spark):
+    """Three kinds of hosts made up for the test, each with features of its own."""
+    rows = [(f"h{k}", 10, *[float((k % 3 + 1) * (i % 3 == k % 3)) + 0.01 * (k % 5) for i in range(len(hosts.FEATURE_COLUMNS))])
+            for k in range(60)]
+    features = spark.createDataFrame(rows, ["host", "requests", *hosts.FEATURE_COLUMNS])
+    got = hosts.cluster_hosts(features, k=3).collect()
+    kinds = {(int(r.host[1:]) % 3, r.cluster) for r in got}
+    assert len(got) == 60 and len(kinds) == 3 and len({cluster for _kind, cluster in kinds}) == 3
+    assert all(0 <= r.distance_to_centre < 1 for r in got)
