@@ -15,6 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglark.operators.joins import join_spread
+from loglark.sources.scratch import checkpoint_root
+
 #: Segments at which branches with very many children are generalised. Further down
 #: only numbered segments are, and siblings are merged by their shares of bad labels.
 LEVELS = 4
@@ -56,20 +59,27 @@ def _rule_column(rules: Sequence[Rule], what) -> Column:
     return chosen
 
 
-def path_templates(urls: DataFrame) -> DataFrame:
-    """``urls`` (``host, path`` and others) with the ``template`` of each path.
-    Children are counted per host and branch with a fixed-size sketch."""
-    out = urls.withColumn("template", F.lit(""))
+def _numbers_generalised(path: Column) -> Column:
+    """``path`` with ``*`` in place of every segment that holds a digit."""
+    return F.regexp_replace(path, "(?<=/)[^/0-9]*+[0-9][^/]*", "*")
+
+
+def path_templates(paths: DataFrame) -> DataFrame:
+    """``paths`` (``host, path`` and others) with the ``template`` of each path.
+    Numbered segments are generalised already. Children are counted per host and
+    branch with a fixed-size sketch, and every level is stored before the next."""
+    checkpoint_root(paths.sparkSession)
+    out = paths.withColumn("template", F.lit(""))
     for level in range(2, LEVELS + 2):
         segment = F.split_part("path", F.lit("/"), F.lit(level))
-        out = out.withColumn("_segment", F.when(F.regexp_like(segment, F.lit("[0-9]")), F.lit("*")).otherwise(segment))
-        fan = out.groupBy("host", "template").agg(F.approx_count_distinct("_segment").alias("_kinds"))
-        step = F.when(F.col("_kinds") > MOST_BRANCHES, F.lit("*")).otherwise(F.col("_segment"))
-        out = out.join(fan, ["host", "template"]).withColumn(
-            "template", F.when(F.col("_segment") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), step))
-        ).drop("_segment", "_kinds")
+        crowded = out.groupBy("host", "template").agg(F.approx_count_distinct(segment).alias("_kinds")).where(
+            F.col("_kinds") > MOST_BRANCHES)
+        step = F.when(F.col("_kinds").isNotNull(), F.lit("*")).otherwise(segment)
+        out = join_spread(out, crowded, ["host", "template"], "left").withColumn(
+            "template", F.when(segment == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), step))
+        ).drop("_kinds").checkpoint()
     deeper = F.filter(F.split("path", "/"), lambda segment, at: (at > LEVELS) & (segment != ""))
-    steps = F.transform(deeper, lambda s: F.concat(F.lit("/"), F.when(F.regexp_like(s, F.lit("[0-9]")), F.lit("*")).otherwise(s)))
+    steps = F.transform(deeper, lambda segment: F.concat(F.lit("/"), segment))
     return out.withColumn("template", F.concat("template", F.array_join(steps, "")))
 
 
@@ -79,20 +89,19 @@ def _purity(good: Column, labelled: Column) -> Column:
 
 def rejected_templates(templates: DataFrame) -> DataFrame:
     """``host, template`` of the templates to reject, from ``templates``
-    (``host, template, bad`` 1, 0 or null for a URL without label)."""
-    own = templates.groupBy("host", "template").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("b"))
-    own = own.withColumn("_parent", F.regexp_replace("template", "[^/]*$", ""))
+    (``host, template, n, b``: labelled URLs, and the bad ones among them)."""
+    own = templates.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+    own = own.withColumn("_parent", F.regexp_replace("template", "[^/]*$", "")).checkpoint()
     family = own.groupBy("host", "_parent").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-    judged = own.join(family, ["host", "_parent"])
     rest = 1 - _purity(F.col("all_n") - F.col("all_b") - F.col("n") + F.col("b"), F.col("all_n") - F.col("n"))
     mine = 1 - _purity(F.col("n") - F.col("b"), F.col("n"))
     error = F.sqrt(mine * (1 - mine) / (F.col("n") + PRIOR_LABELS) + rest * (1 - rest) / (F.col("all_n") - F.col("n") + PRIOR_LABELS))
-    alone = F.abs(mine - rest) > CLEAR_DIFFERENCE * error
-    merged = judged.withColumn("_alone", F.when(alone, F.col("template")))
-    together = merged.groupBy("host", "_parent", "_alone").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
-    bad = together.where(_purity(F.col("n") - F.col("b"), F.col("n")) < 0.5).select("host", "_parent", "_alone")
-    same = (merged["host"] == bad["host"]) & (merged["_parent"] == bad["_parent"]) & merged["_alone"].eqNullSafe(bad["_alone"])
-    return merged.join(bad, same, "left_semi").select("host", "template")
+    # Templates are empty or begin with a slash, so no template is named like the merged ones.
+    group = F.when(F.abs(mine - rest) > CLEAR_DIFFERENCE * error, F.col("template")).otherwise("merged")
+    judged = join_spread(own, family, ["host", "_parent"]).select("host", "template", "n", "b", "_parent", group.alias("_group")).checkpoint()
+    together = judged.groupBy("host", "_parent", "_group").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+    bad = together.where(_purity(F.col("n") - F.col("b"), F.col("n")) < 0.5).select("host", "_parent", "_group")
+    return join_spread(judged, bad, ["host", "_parent", "_group"], "left_semi").select("host", "template")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -106,7 +115,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = parts.withColumn("rule", _rule_column(rules, lambda r: r.host + r.path)).withColumn(
         "_ruled", _rule_column(rules, lambda r: r.verdict))
-    known = path_templates(ruled.withColumn("bad", (F.col("_ruled") == "block").cast("int")))
-    rejected = rejected_templates(known).withColumn("_rejected", F.lit("block"))
-    return known.join(rejected, ["host", "template"], "left").select(
+    ruled = ruled.withColumn("_path", _numbers_generalised(F.col("path")))
+    # Pages differ mostly in numbers; what is left is far smaller than the table.
+    paths = ruled.groupBy("host", F.col("_path").alias("path")).agg(
+        F.count("_ruled").alias("n"), F.count_if(F.col("_ruled") == "block").alias("b"))
+    known = path_templates(paths)
+    rejected = join_spread(known, rejected_templates(known), ["host", "template"], "left_semi").select(
+        "host", F.col("path").alias("_path"), F.lit("block").alias("_rejected")).checkpoint()
+    return join_spread(ruled, rejected, ["host", "_path"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("_ruled", "_rejected", F.lit("allow")).alias("verdict"))
