@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglark.operators.parse import raw_records, warehouse_rows
+from loglark.functions import field, log_fields
+from loglark.operators.parse import log_date_of, raw_records, warehouse_rows
 from loglark.plans.table_jobs import new_warehouse
 from loglark.sources import files, tables, warehouse
-from loglark.sources.landings import current_lines, decode_lines
+from loglark.sources.landings import current_landing_ids, decode_lines
 from loglark.sources.scratch import scratch_path
 
 
@@ -126,6 +127,25 @@ def _loaded_landings(spark: SparkSession, ledger: str) -> DataFrame:
         return spark.createDataFrame([], "batch_id BIGINT")
 
 
+def _landing_days(spark: SparkSession, index: str, lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """``batch_id, log_date``: the days that each landing holds, as stored.
+    Landings that the index lacks are read for it, so each is read once."""
+    def stored() -> DataFrame:
+        try:
+            return spark.read.schema("batch_id BIGINT, log_date STRING").parquet(index)
+        except AnalysisException as error:
+            if not files.is_missing_path(error):
+                raise
+            return spark.createDataFrame([], "batch_id BIGINT, log_date STRING")
+
+    unread = landed.select("batch_id").join(stored(), "batch_id", "left_anti").checkpoint()
+    time = field(log_fields(F.col("text"), full=True), "time")
+    days = decode_lines(lines.join(unread, "batch_id", "left_semi")).select(
+        "batch_id", warehouse.stored_day(log_date_of(time)).alias("log_date")).distinct()
+    days.write.mode("append").parquet(index)
+    return stored()
+
+
 def incremental_load(spark: SparkSession, table: str, ledger: str, lines: DataFrame, batches: DataFrame,
                      earlier: DataFrame, landed_until=None, commit: bool = True) -> int:
     """One run: load the landings not yet in the ledger.
@@ -135,7 +155,9 @@ def incremental_load(spark: SparkSession, table: str, ledger: str, lines: DataFr
     directory (latest landing per name among those landed so far); other days
     are kept. A touched day that no current file holds any more goes back to its
     rows in ``earlier``, the table's state before any landing, or is cleared.
-    So the table doesn't depend on how landings were split into runs.
+    So the table doesn't depend on how landings were split into runs. An index of
+    the days of each landing, kept beside the ledger, tells which landings hold
+    rows of these days; the lines of all others stay unread.
 
     The ledger is appended only after the table write succeeds, so a run stopped
     in between is simply repeated: it reloads the same days from the same files
@@ -149,9 +171,10 @@ def incremental_load(spark: SparkSession, table: str, ledger: str, lines: DataFr
     if count == 0:
         return 0
     affected = landed.join(pending.select("batch_name").distinct(), "batch_name", "left_semi").select("batch_id")
-    touched = _stored_days(warehouse_rows(raw_records(decode_lines(lines.join(affected, "batch_id", "left_semi"))))).checkpoint()
-    current = warehouse_rows(raw_records(decode_lines(current_lines(lines, landed)))).drop("line_id")
-    held = _stored_days(current).checkpoint()
+    days = _landing_days(spark, f"{ledger.rstrip('/')}-days", lines, landed)
+    touched = _stored_days(days.join(affected, "batch_id", "left_semi")).checkpoint()
+    held = _on_stored_days(days.join(current_landing_ids(landed), "batch_id", "left_semi"), touched).checkpoint()
+    current = warehouse_rows(raw_records(decode_lines(lines.join(held, "batch_id", "left_semi")))).drop("line_id")
     orphaned = touched.join(held, touched["log_date"].eqNullSafe(held["log_date"]), "left_anti").checkpoint()
     earlier = earlier.select(*current.columns)
     restored = _on_stored_days(earlier, orphaned)

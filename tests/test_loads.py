@@ -1,5 +1,7 @@
 """Landing files one by one and resuming incremental loads."""
 
+from pyspark.sql import functions as F
+
 from loglark.plans import loads, duckdb_sql, table_jobs
 from loglark.sources import files, warehouse
 from tests.helpers import as_multiset, duckdb_rows
@@ -92,6 +94,21 @@ def test_days_that_a_replaced_file_alone_held_do_not_stay(spark, tmp_dir):
         assert as_multiset(loads.incremental_load_restart(spark, folder, runs=runs).collect()) == full
 
 
+def test_a_run_reads_only_landings_that_share_a_day(spark, tmp_dir, monkeypatch):
+    from loglark.sources import tables
+
+    read, decode = [], loads.decode_lines
+    monkeypatch.setattr(loads, "decode_lines", lambda lines: read.append({r.batch_id for r in lines.collect()}) or decode(lines))
+    folder = _made_up_folder(spark, f"{tmp_dir}/in")
+    given = [table(spark, folder) for table in (tables.log_lines, tables.log_batches, tables.processed_logs)]
+    table = table_jobs.new_warehouse(spark, folder)
+    until = [F.lit(f"2023-07-0{day} 12:00:00").cast("timestamp") for day in (5, 6, 7)]
+    for horizon in until:
+        assert loads.incremental_load(spark, table, f"{tmp_dir}/ledger", *given, horizon) == 1
+    # Each run reads its own landing for the index; the second one replaces the first.
+    assert read == [{1}, {1}, {2}, {2}, {3}, {3}]
+
+
 def test_a_file_added_in_a_subfolder_is_loaded(spark, tmp_dir):
     folder = _made_up_folder(spark, tmp_dir)
     assert table_jobs.total_rows(spark, folder).first()[0] == 3
