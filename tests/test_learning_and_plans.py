@@ -10,10 +10,10 @@ from loglark.sources import tables
 from tests.helpers import plan_text, scan_metadata
 
 
-def test_bot_classifier_held_out_accuracy(spark, medium_dir):
-    features = hosts.host_features(inputs.parsed(spark, medium_dir)).cache()
-    labels = tables.host_labels(spark, medium_dir)
-    accuracies = [hosts.train_bot_classifier(features, labels, holdout=fold)[1] for fold in (0, 2)]
+def test_bot_classifier_held_out_accuracy(spark, data_root):
+    features = hosts.materialised_features(inputs.parsed(spark, f"{data_root}/sf0.1"))
+    labels = tables.host_labels(spark, f"{data_root}/sf0.1")
+    accuracies = [hosts.train_bot_classifier(features, labels, holdout=fold)[1] for fold in range(5)]
     assert min(accuracies) >= 0.9, accuracies
     model, _ = hosts.train_bot_classifier(features, labels)
     scored = hosts.score_hosts(model, features)
