@@ -56,8 +56,9 @@ def start_parse_to_table(spark: SparkSession, source_dir: str, table_dir: str, c
 
 def _write_epoch(out_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # One file, so that readers see all of a result or nothing.
-        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/turn={epoch_id % 2}")
+        # One file, so that readers see all of a result or nothing. The counts are
+        # shuffled to it: coalesced, one task would hold the state of all partitions.
+        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).repartition(1).write.mode("overwrite").parquet(f"{out_dir}/turn={epoch_id % 2}")
 
     return write
 

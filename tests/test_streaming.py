@@ -58,3 +58,17 @@ def test_a_stream_stopped_within_a_batch_counts_every_line_once(spark, small_dir
     rows = with_instant(parse_records(landings.decode_lines(lines))).where("instant IS NOT NULL")
     exact = rows.groupBy(F.date_trunc("hour", "instant").cast("timestamp_ntz").alias("w"), "status").count().collect()
     assert result() == {tuple(r) for r in exact} != before
+
+
+def test_counts_are_not_computed_by_the_task_that_writes_them(spark, tmp_dir):
+    def with_task(batches):
+        from pyspark import TaskContext
+
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().taskAttemptId())
+
+    batch = spark.range(0, 8, numPartitions=4).mapInPandas(with_task, "id BIGINT, task BIGINT")
+    jobs._write_epoch(tmp_dir)(batch, 0)
+    written = spark.read.parquet(f"{tmp_dir}/turn=0")
+    assert written.count() == 8 and written.select("task").distinct().count() == 4
+    assert len(written.inputFiles()) == 1
