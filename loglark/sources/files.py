@@ -39,6 +39,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 #: Bytes of a file that one task reads.
 SPLIT_BYTES = 64 << 20
+#: What opening a file costs a task, as bytes that it could read instead.
+OPEN_BYTES = 1 << 20
 
 
 def landed_path(raw_dir: str, batch_name: str) -> str:
@@ -127,10 +129,13 @@ def read_placed_lines(spark: SparkSession, path: str, keep_mark: bool = False, s
 
 
 def _read_ranges(spark: SparkSession, found: list[tuple[str, str, int]], split_bytes: int, keep_mark: bool = False) -> DataFrame:
-    """``line, _file, place`` of files given as address, name to return, and size."""
+    """``line, _file, place`` of files given as address, name to return, and size.
+    A task reads one range of a large file, or many small files."""
     files = spark.createDataFrame(found, "_address STRING, _file STRING, _size BIGINT").where("_size > 0")
     ranges = files.select("_address", "_file", F.explode(F.sequence(F.lit(0), F.col("_size") - 1, F.lit(split_bytes))).alias("_start"))
-    tasks = sum(-(-size // split_bytes) for _, _, size in found)
+    count = sum(-(-size // split_bytes) for _, _, size in found)
+    cost = sum(size + OPEN_BYTES for _, _, size in found if size)
+    tasks = min(count, max(spark.sparkContext.defaultParallelism, -(-cost // split_bytes)))
     return ranges.repartition(max(1, tasks)).mapInArrow(
         _range_reader(split_bytes, keep_mark), "line BINARY, _file STRING, place BIGINT")
 

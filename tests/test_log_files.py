@@ -54,6 +54,16 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_dir):
     assert len({r.task for r in read}) > 5
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_dir):
+    for k in range(60):
+        with open(f"{tmp_dir}/_{k}.log", "w") as out:
+            out.write(f"first of {k}\nlast of {k}\n")
+    expected = sorted(f"{place} of {k}" for k in range(60) for place in ("first", "last"))
+    for lines in (files.read_log_files(spark, tmp_dir), files.read_placed_lines(spark, tmp_dir)):
+        assert sorted(r.text for r in lines.collect()) == expected
+        assert lines.select(F.spark_partition_id()).distinct().count() <= spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_ranges_give_every_line_once(block):
     for text in (b"", b"\n", b"a", b"a\n", b"\n\na\nbb\n\nccc", b"abcdefghij\nk\n"):
