@@ -31,7 +31,12 @@ def merge_server_logs(spark: SparkSession, path: str, out_dir: str) -> DataFrame
     lines = files.read_placed_lines(spark, path).select(
         "*", _plain_name(F.regexp_extract("file", "^([^/]*)/", 1)).alias("server"),
         _plain_name(F.substring_index("file", "/", -1)).alias("name"))
-    parsed = parse_records(lines, ("server", "name", "file", "place", "text"))
+    # Stored, since the files would otherwise be read and parsed again for each use:
+    # undated lines, the bounds of the sort, and the sort.
+    stored = scratch_path(spark, "parsed-logs")
+    parse_records(lines, ("server", "name", "file", "place", "text")).select(
+        "server", "name", "file", "place", "text", "datetime", "offset_seconds").write.parquet(stored)
+    parsed = spark.read.parquet(stored)
     unparsed = unparsed_lines(lines.select(
         F.col("place").alias("line_id"), F.col("file").alias("batch_id"), F.lit(None).alias("line_no"), "text"))
     unparsed.select(F.col("batch_id").alias("file"), F.col("line_id").alias("place"), "text", "reason").union(
