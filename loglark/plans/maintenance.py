@@ -20,7 +20,10 @@ def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
 def _replace_days(spark: SparkSession, table: str, journal: str, run: str, files_per_bucket: int) -> None:
     """Put a run's copied rows in place of their days, then note that it is done."""
     rows = spark.read.parquet(f"{journal}/rows/{run}")
-    warehouse.load_processed_table(spark, table, rows, files_per_bucket=files_per_bucket)
+    warehouse.load_processed_table(spark, table, rows.where("log_date IS NOT NULL"), files_per_bucket=files_per_bucket)
+    # The undated rows may be a large share of the table, in one file's task.
+    with warehouse.unsorted_writes(spark):
+        warehouse.load_processed_table(spark, table, rows.where("log_date IS NULL"), files_per_bucket=files_per_bucket)
     spark.createDataFrame([(run,)], "run STRING").write.mode("append").parquet(f"{journal}/finished")
 
 

@@ -20,12 +20,16 @@ values read back unchanged.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglark.operators.parse import WAREHOUSE_COLUMNS
 
 NUM_BUCKETS = 8
+#: Tasks that write the rows without host and day.
+UNDATED_PARTS = 16
 
 _SCHEMA_SQL = (
     "host STRING, identity STRING, `user` STRING, request STRING, "
@@ -100,8 +104,11 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
     NULL, which is how a partition value reads back. The write is rebalanced
     on (day, bucket): each day and bucket normally becomes one file, and
     adaptive execution splits an oversized day-bucket (a hot host on a busy
-    day) across several tasks. With ``files_per_bucket`` a day's bucket is never
-    split into more files than that.
+    day) across several tasks. Rows without host and day, which lines that are no
+    record leave, all belong to one bucket of one day and shrink to nothing when
+    shuffled, so they are never split by size; they are dealt to ``UNDATED_PARTS``
+    tasks instead. With ``files_per_bucket`` a day's bucket is never split into
+    more files than that.
     """
     storage = _storage(spark, name)
     if "partitionOverwriteMode=dynamic" not in storage.get("Storage Properties", ""):
@@ -116,8 +123,23 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
     if files_per_bucket:
         dealt = keyed.repartition("log_date", "_bucket", F.pmod(F.xxhash64(*WAREHOUSE_COLUMNS), F.lit(files_per_bucket)))
     else:
-        dealt = keyed.hint("rebalance", "log_date", "_bucket")
-    dealt.drop("_bucket").write.insertInto(name, overwrite=True)
+        # Dealt by the task that reads them: if it runs again, they go the same way.
+        part = F.when(F.col("log_date").isNull() & F.col("host").isNull(), F.pmod(F.spark_partition_id(), F.lit(UNDATED_PARTS)))
+        dealt = keyed.withColumn("_part", F.coalesce(part, F.lit(0))).hint("rebalance", "log_date", "_bucket", "_part")
+    dealt.drop("_bucket", "_part").write.insertInto(name, overwrite=True)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession):
+    """Writes of a single day keep a file open per bucket, instead of sorting each
+    task's rows by bucket in memory."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(NUM_BUCKETS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def stored_day(log_date):

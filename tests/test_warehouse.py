@@ -123,3 +123,17 @@ def test_a_lasting_table_keeps_days_loaded_before(spark, small_dir, tmp_dir):
     # A made-up line of a day that no other load holds.
     warehouse.load_processed_table(spark, name, _rows(spark, LINES[:1]))
     assert table_jobs.load_processed_logs(spark, small_dir, name=name).count() == first + 1
+
+
+def test_rows_without_host_and_day_are_written_by_several_tasks(spark, tmp_dir):
+    table = unique_name("undated")
+    warehouse.create_processed_table(spark, table, f"{tmp_dir}/table")
+    columns = "host STRING, identity STRING, `user` STRING, request STRING, status INT, size BIGINT, log_date STRING"
+    rows = spark.createDataFrame([(None,) * 7] * 400, columns).repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        warehouse.load_processed_table(spark, table, rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.table(table).where("host IS NULL AND log_date IS NULL").count() == 400
+    assert spark.table(table).select("_metadata.file_path").distinct().count() > 1
