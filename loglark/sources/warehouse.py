@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from loglark.operators.parse import WAREHOUSE_COLUMNS
 
 NUM_BUCKETS = 8
-#: Tasks that write the rows without host and day.
-UNDATED_PARTS = 16
+#: Shuffled bytes that a writing task takes. It sorts its rows by day and bucket,
+#: in which they need about eight times as much memory.
+WRITE_BYTES = 16 << 20
 
 _SCHEMA_SQL = (
     "host STRING, identity STRING, `user` STRING, request STRING, "
@@ -106,9 +107,9 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
     adaptive execution splits an oversized day-bucket (a hot host on a busy
     day) across several tasks. Rows without host and day, which lines that are no
     record leave, all belong to one bucket of one day and shrink to nothing when
-    shuffled, so they are never split by size; they are dealt to ``UNDATED_PARTS``
-    tasks instead. With ``files_per_bucket`` a day's bucket is never split into
-    more files than that.
+    shuffled, so they are never split by size; they are dealt out in as many parts
+    as tasks read them instead. With ``files_per_bucket`` a day's bucket is never
+    split into more files than that.
     """
     storage = _storage(spark, name)
     if "partitionOverwriteMode=dynamic" not in storage.get("Storage Properties", ""):
@@ -124,22 +125,28 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
         dealt = keyed.repartition("log_date", "_bucket", F.pmod(F.xxhash64(*WAREHOUSE_COLUMNS), F.lit(files_per_bucket)))
     else:
         # Dealt by the task that reads them: if it runs again, they go the same way.
-        part = F.when(F.col("log_date").isNull() & F.col("host").isNull(), F.pmod(F.spark_partition_id(), F.lit(UNDATED_PARTS)))
-        dealt = keyed.withColumn("_part", F.coalesce(part, F.lit(0))).hint("rebalance", "log_date", "_bucket", "_part")
-    dealt.drop("_bucket", "_part").write.insertInto(name, overwrite=True)
+        part = F.when(F.col("log_date").isNull() & F.col("host").isNull(), F.spark_partition_id())
+        dealt = keyed.withColumn("_part", F.coalesce(part, F.lit(-1))).hint("rebalance", "log_date", "_bucket", "_part")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    given = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(size))
+    with _setting(spark, size, str(min(given, WRITE_BYTES))):
+        dealt.drop("_bucket", "_part").write.insertInto(name, overwrite=True)
 
 
 @contextmanager
-def unsorted_writes(spark: SparkSession):
-    """Writes of a single day keep a file open per bucket, instead of sorting each
-    task's rows by bucket in memory."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(NUM_BUCKETS))
+def _setting(spark: SparkSession, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def unsorted_writes(spark: SparkSession):
+    """Writes of a single day keep a file open per bucket, instead of sorting each
+    task's rows by bucket in memory."""
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(NUM_BUCKETS))
 
 
 def stored_day(log_date):

@@ -115,6 +115,20 @@ def test_a_hot_day_and_bucket_is_written_by_several_tasks(spark, tmp_dir):
     assert spark.table(name).count() == 40_000
 
 
+def test_a_writing_task_sorts_a_bounded_part_of_the_rows(spark, tmp_dir, monkeypatch):
+    name, setting = unique_name("wh"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    warehouse.create_processed_table(spark, name, f"{tmp_dir}/{name}")
+    # Made-up rows of one host on one day, hard to compress.
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(
+        "'hot.example' AS host", "'-' AS identity", "'-' AS user", "sha2(cast(id AS STRING), 512) AS request",
+        "200 AS status", "id AS size", "'01/Jul/1995' AS log_date")
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(warehouse, "WRITE_BYTES", 256 << 10)
+    warehouse.load_processed_table(spark, name, rows)
+    assert spark.table(name).select("_metadata.file_path").distinct().count() > 1
+    assert spark.table(name).count() == 40_000 and spark.conf.get(setting) == before
+
+
 def test_a_lasting_table_keeps_days_loaded_before(spark, small_dir, tmp_dir):
     from loglark.plans import table_jobs
 
