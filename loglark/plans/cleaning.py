@@ -1,8 +1,9 @@
 """Cleaning landings as they arrive.
 
-The output folder holds, per run, the new records as plain text lines and their
-hashes. A run compares only hashes with those of earlier runs, so records that
-are already written are neither read nor rewritten. The landings of a run are
+The output folder holds, per run, the new records as plain text lines, and the
+hash and landing of each. A run compares only hashes with those of earlier runs,
+so records that are already written are neither read nor rewritten. The number of
+files depends on the records, not on the landings. The landings of a run are
 recorded last: what a stopped run left behind is ignored, and its landings are
 cleaned again.
 """
@@ -12,16 +13,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglark.operators.clean import record_lines
 from loglark.sources import files, landings, tables
 from loglark.sources.scratch import checkpoint_root, scratch_path
 
-#: Records of a landing that one task writes to one file.
-RECORDS_PER_FILE = 5_000_000
-
 
 def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What earlier runs have written, or no rows."""
@@ -60,32 +58,29 @@ def clean_landings(spark: SparkSession, lines: DataFrame, batches: DataFrame, ou
     new = first.select("line", F.col("_first.batch_id").alias("batch_id"), _hash(F.col("line")).alias("hash")).join(
         known, "hash", "left_anti").checkpoint()
     _write_records(new, f"{out}/records/run={run}")
-    new.select("hash").write.parquet(f"{out}/hashes/run={run}")
+    new.select("hash", "batch_id").write.parquet(f"{out}/hashes/run={run}")
     pending.select(F.lit(run).alias("run"), "batch_id").coalesce(1).write.mode("append").parquet(f"{out}/landings")
     return count
 
 
 def _write_records(records: DataFrame, path: str) -> None:
-    """Plain text lines, in a folder per landing. Readers drop a byte-order mark
-    at the start of a file, so a first record that begins with one gets a second."""
-    sizes = records.groupBy("batch_id").agg(F.ceil(F.count(F.lit(1)) / RECORDS_PER_FILE).alias("_parts"))
-    dealt = records.join(sizes, "batch_id").withColumn("part", F.pmod(F.xxhash64("line"), "_parts"))
-    starts = F.row_number().over(Window.partitionBy("batch_id", "part").orderBy("line")) == 1
-    marked = F.when(starts & F.col("line").startswith(files.BYTE_ORDER_MARK), F.concat(F.lit(files.BYTE_ORDER_MARK), "line"))
-    dealt.select(F.coalesce(marked, "line").alias("value"), "batch_id", "part").write.partitionBy("batch_id", "part").option(
+    """Plain text lines, one file a task."""
+    records.select(files.with_kept_mark(F.col("line")).alias("value")).write.option("maxRecordsPerFile", 0).option(
         "lineSep", "\n").text(path)
 
 
 def cleaned_records(spark: SparkSession, out: str) -> DataFrame:
     """``line, batch_id`` of every record that finished runs have written."""
-    schema = "value STRING, run STRING, batch_id BIGINT, part BIGINT"
+    schema = "value STRING, run STRING"
     try:
         written = spark.read.schema(schema).option("lineSep", "\n").text(f"{out}/records")
     except AnalysisException as error:
         if not files.is_missing_path(error):
             raise
         written = spark.createDataFrame([], schema)
-    return written.join(_finished(spark, out).select("run").distinct(), "run", "left_semi").select(
+    given_by = stored_rows(spark, f"{out}/hashes", "hash BINARY, batch_id BIGINT, run STRING").join(
+        _finished(spark, out).select("run").distinct(), "run", "left_semi")
+    return written.withColumn("hash", _hash(F.col("value"))).join(given_by, ["run", "hash"]).select(
         F.col("value").alias("line"), "batch_id")
 
 

@@ -18,7 +18,7 @@ from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,20 +54,23 @@ def is_missing_path(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+def with_kept_mark(line: Column) -> Column:
+    """A line as it is written where each task writes one file. Readers drop a
+    byte-order mark at the start of a file, so a line that begins one with it gets
+    a second."""
+    first_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    return F.when(first_of_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def land_file(raw_dir: str, batch_name: str, lines: DataFrame) -> str:
     """Write one landed file's lines (``line_no``, ``line`` BINARY) under its
     name, replacing a file of that name. Returns the file's folder.
 
-    A large file is written as several ordered parts by parallel tasks. Readers
-    drop a byte-order mark at the start of a part, so a line that begins a part
-    with one gets a second."""
+    A large file is written as several ordered parts by parallel tasks."""
     target = landed_path(raw_dir, batch_name)
-    line = F.col("line").cast("string")
-    first_of_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     (
         lines.orderBy("line_no")
-        .select(F.when(first_of_part & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
-                .otherwise(line).alias("value"))
+        .select(with_kept_mark(F.col("line").cast("string")).alias("value"))
         .write.mode("overwrite")
         .option("lineSep", "\n")
         .text(target)

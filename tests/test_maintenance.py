@@ -88,6 +88,17 @@ def test_records_that_begin_with_a_byte_order_mark_survive(spark, tmp_dir):
         ("\ufeffh\t-\t-\t01/Jul/2023:01:00:00 +0000\tGET / HTTP/1.1\t200\t0", 1)]
 
 
+def test_many_small_landings_are_cleaned_into_few_files(spark, tmp_dir):
+    """Landings made up for the test; each gives one record of its own."""
+    lines = spark.range(200).selectExpr("id AS line_id", "id AS batch_id", "0 AS line_no", """
+        cast(concat('h', id, ' - - [01/Jul/2023:01:00:00 +0000] "GET / HTTP/1.1" 200 -') AS BINARY) AS line""")
+    batches = lines.selectExpr("batch_id", "timestamp_seconds(batch_id) AS landed_at")
+    assert cleaning.clean_landings(spark, lines, batches, tmp_dir) == 200
+    got = cleaning.cleaned_records(spark, tmp_dir).collect()
+    assert sorted((r.batch_id, r.line.split("\t")[0]) for r in got) == [(k, f"h{k}") for k in range(200)]
+    assert len(spark.read.option("recursiveFileLookup", "true").text(f"{tmp_dir}/records").inputFiles()) < 50
+
+
 def test_any_query_is_exported_with_its_own_columns(spark, tmp_dir):
     query = "SELECT * FROM VALUES (2, ' a,\"b\"\n', 1.5D), (1, '', NULL), (3, NULL, 0D) AS t(k, text, `a b`) ORDER BY k"
     got = named.export_analysis(spark, query, f"{tmp_dir}/export")
