@@ -53,20 +53,36 @@ def label_coverage(labels: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    from loglark.sources.scratch import scratch_path
+
+    path = scratch_path(rows.sparkSession, "requests")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def host_features(parsed: DataFrame) -> DataFrame:
-    """One row per host with the behaviour features in ``FEATURE_COLUMNS``."""
+    """One row per host with the behaviour features in ``FEATURE_COLUMNS``.
+
+    Request mix and timing both read the parsed rows, which are stored first, so
+    that the log is parsed once."""
+    parsed = _stored(parsed.select(
+        "line_id", "host", "identity", "user", "datetime", "offset_seconds", "method", "path", "protocol", "status", "size"))
+
     def share(cond):
         return F.count(F.when(cond, F.lit(1))) / F.count(F.lit(1))
 
     method = F.upper(F.col("method"))
     hour = F.hour("datetime")
+    # As a date, not as text: Spark sorts all rows for the least or largest text of a group.
+    day = F.col("datetime").cast("date")
     resource = resource_of(F.col("path"))
     agg = parsed.groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("path").alias("paths"),
-        F.count_distinct("date").alias("days"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+        F.count_distinct(day).alias("days"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
         share(method == "GET").alias("share_get"),
         share(method == "HEAD").alias("share_head"),
         share(method == "POST").alias("share_post"),
@@ -90,7 +106,7 @@ def host_features(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.avg("size"), F.lit(0.0)).alias("mean_size"),
         share(F.coalesce(F.col("size"), F.lit(0)) <= 0).alias("share_zero_size"),
     )
-    span = F.datediff(F.to_date("last_date"), F.to_date("first_date")) + 1
+    span = F.datediff("last_date", "first_date") + 1
     # Request timing comes from the host's consecutive requests, ordered with
     # the skew-safe session windows.
     from loglark.operators.sessions import session_rows

@@ -93,3 +93,22 @@ def test_clusters_follow_behaviour(spark):
     kinds = {(int(r.host[1:]) % 3, r.cluster) for r in got}
     assert len(got) == 60 and len(kinds) == 3 and len({cluster for _kind, cluster in kinds}) == 3
     assert all(0 <= r.distance_to_centre < 1 for r in got)
+
+
+def test_host_features_parse_each_line_once(spark, tmp_dir):
+    """Requests made up for the test; each row that is computed leaves a count."""
+    from loglark.operators.parse import parse_records
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    line = "concat('h', id % 3, ' - - [0', 1 + id % 2, '/Jul/2023:01:00:00 +0000] \"GET /', id % 4, ' HTTP/1.1\" 200 5')"
+    texts = spark.range(12).selectExpr("id AS line_id", "id AS batch_id", "0 AS line_no", f"{line} AS text")
+    features = hosts.host_features(parse_records(texts.mapInPandas(counted, texts.schema))).collect()
+    assert sorted((r.host, r.requests, r.path_diversity, r.days_active_ratio) for r in features) == [
+        (f"h{k}", 4, 1.0, 1.0) for k in range(3)]
+    assert computed.value == 12
