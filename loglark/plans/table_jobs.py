@@ -12,7 +12,7 @@ from loglark.operators.clean import clean_records
 from loglark.operators.parse import log_date_of, raw_records, unparsed_lines, warehouse_rows
 from loglark.plans.inputs import parsed, texts
 from loglark.sources import files, landings, tables, warehouse
-from loglark.sources.scratch import scratch_path, unique_name
+from loglark.sources.scratch import checkpoint_root, scratch_path, unique_name
 
 
 def decode_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,10 @@ def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requests of the log the warehouse table lacks, and which it holds
     beyond the log, per day."""
     logged = parsed(spark, data_dir).withColumn("log_date", log_date_of(F.col("time")))
-    return warehouse_analyses.reconcile_days(shared_warehouse(spark, data_dir), logged)
+    table = shared_warehouse(spark, data_dir)
+    checkpoint_root(spark)
+    with warehouse.small_tasks(spark, table.count()):
+        return warehouse_analyses.reconcile_days(table, logged).checkpoint()
 
 
 def slow_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ NUM_BUCKETS = 8
 #: Shuffled bytes that a writing task takes. It sorts its rows by day and bucket,
 #: in which they need about eight times as much memory.
 WRITE_BYTES = 16 << 20
+#: Rows of the table for which :func:`small_tasks` adds a shuffle partition.
+TASK_ROWS = 200_000
 
 _SCHEMA_SQL = (
     "host STRING, identity STRING, `user` STRING, request STRING, "
@@ -127,9 +129,7 @@ def load_processed_table(spark: SparkSession, name: str, rows: DataFrame, bucket
         # Dealt by the task that reads them: if it runs again, they go the same way.
         part = F.when(F.col("log_date").isNull() & F.col("host").isNull(), F.spark_partition_id())
         dealt = keyed.withColumn("_part", F.coalesce(part, F.lit(-1))).hint("rebalance", "log_date", "_bucket", "_part")
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    given = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(size))
-    with _setting(spark, size, str(min(given, WRITE_BYTES))):
+    with _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", WRITE_BYTES):
         dealt.drop("_bucket", "_part").write.insertInto(name, overwrite=True)
 
 
@@ -143,6 +143,25 @@ def _setting(spark: SparkSession, name: str, value: str):
         spark.conf.set(name, before)
 
 
+def _at_most(spark: SparkSession, name: str, size: int):
+    given = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    return _setting(spark, name, str(min(given, size)))
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int):
+    """For jobs that group whole rows of the table: tasks read and group a bounded
+    part of them, however many ``rows`` there are. Bucketed reads, which leave a
+    task an eighth of the table, are off."""
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // TASK_ROWS)
+    with (_setting(spark, "spark.sql.sources.bucketing.enabled", "false"),
+          _setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+          _at_most(spark, "spark.sql.files.maxPartitionBytes", WRITE_BYTES),
+          _at_most(spark, "spark.sql.files.openCostInBytes", WRITE_BYTES // 32),
+          _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", WRITE_BYTES)):
+        yield
+
+
 def unsorted_writes(spark: SparkSession):
     """Writes of a single day keep a file open per bucket, instead of sorting each
     task's rows by bucket in memory."""

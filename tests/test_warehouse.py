@@ -151,3 +151,24 @@ def test_rows_without_host_and_day_are_written_by_several_tasks(spark, tmp_dir):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert spark.table(table).where("host IS NULL AND log_date IS NULL").count() == 400
     assert spark.table(table).select("_metadata.file_path").distinct().count() > 1
+
+
+def test_comparing_the_table_with_the_log_reads_bounded_parts(spark, small_dir, monkeypatch):
+    from loglark.operators import warehouse_analyses
+    from loglark.plans import table_jobs
+
+    compare, seen = warehouse_analyses.reconcile_days, []
+
+    def watched(table, logged):
+        days = compare(table, logged)
+        seen.append((scan_metadata(days), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        return days
+
+    monkeypatch.setattr(warehouse_analyses, "reconcile_days", watched)
+    monkeypatch.setattr(warehouse, "TASK_ROWS", 100)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    result = table_jobs.reconcile_warehouse(spark, small_dir)
+    rows = result.agg(F.sum("warehouse_rows")).first()[0]
+    # A bucketed read would leave each of 8 tasks an eighth of the table.
+    assert "SelectedBucketsCount" not in seen[0][0] and seen[0][1] == rows // 100
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
