@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loglark.operators.warehouse_analyses import slow_day_partitions
 from loglark.plans.cleaning import stored_rows
+from loglark.plans.loads import few_days
 from loglark.sources import warehouse
 from loglark.sources.scratch import checkpoint_root
 
@@ -47,7 +48,7 @@ def compact_days(spark: SparkSession, table: str, journal: str, max_files: int =
     crowded = before.where(F.col("files") > max_files).select("log_date")
     if not crowded.isEmpty():
         run = uuid.uuid4().hex
-        _on_days(spark.table(table), crowded).write.parquet(f"{journal}/rows/{run}")
+        _on_days(spark.table(table), few_days(crowded)).write.parquet(f"{journal}/rows/{run}")
         spark.createDataFrame([(run,)], "run STRING").write.mode("append").parquet(f"{journal}/copied")
         _replace_days(spark, table, journal, run, per_bucket)
     after = slow_day_partitions(spark.table(table)).select(F.col("log_date").alias("_day"), F.col("files").alias("files_after"))

@@ -7,7 +7,7 @@ from loglark.plans import cleaning, maintenance, named
 from loglark.sources import landings, tables, warehouse
 from loglark.sources.scratch import unique_name
 from loglark.operators.clean import clean_records
-from tests.helpers import as_multiset
+from tests.helpers import as_multiset, plan_text
 
 ROWS = "host STRING, identity STRING, `user` STRING, request STRING, status INT, size BIGINT, log_date STRING"
 
@@ -58,6 +58,19 @@ def test_a_compaction_stopped_midway_loses_no_row(spark, crowded, tmp_dir, monke
     assert as_multiset(spark.table(crowded).collect()) == rows and max(_files(spark, crowded).values()) <= 8
 
 
+def test_crowded_days_are_copied_without_shuffling_the_table(spark, crowded, tmp_dir, monkeypatch):
+    plans, on_days = [], maintenance._on_days
+    monkeypatch.setattr(maintenance, "_on_days", lambda *given: plans.append(plan_text(on_days(*given))) or on_days(*given))
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        maintenance.compact_days(spark, crowded, f"{tmp_dir}/journal")
+    finally:
+        spark.conf.set(size, before)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_cleaning_by_landing_equals_a_full_clean(spark, small_dir, tmp_dir, monkeypatch):
     lines, batches = tables.log_lines(spark, small_dir), tables.log_batches(spark, small_dir)
     write = cleaning._write_records
