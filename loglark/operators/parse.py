@@ -120,10 +120,11 @@ def unparsed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def raw_records(texts: DataFrame) -> DataFrame:
+def raw_records(texts: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per line: the seven fields when the whole line is a record,
-    otherwise all NULL (trailing referrer/agent, truncated, blank, foreign)."""
-    ids = [c for c in texts.columns if c == "line_id"]
+    otherwise all NULL (trailing referrer/agent, truncated, blank, foreign).
+    Columns to ``keep`` stay if there are any."""
+    ids = [c for c in texts.columns if c in keep]
     full = texts.select(*ids, log_fields(F.col("text"), full=True).alias("_f"))
     return full.select(
         *ids,
@@ -139,11 +140,11 @@ def log_date_of(time) -> "F.Column":
     return F.when(F.length(time) > 0, F.substring(time, 1, 11))
 
 
-def warehouse_rows(raw: DataFrame) -> DataFrame:
+def warehouse_rows(raw: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Warehouse rows of raw rows: drop the time, derive ``log_date``, make
     size numeric (``-`` is 0). No row is filtered and repeats stay."""
     return raw.select(
-        *[c for c in raw.columns if c == "line_id"],
+        *[c for c in raw.columns if c in keep],
         "host", "identity", "user", "request", "status",
         size_value(F.col("size")).alias("size"),
         log_date_of(F.col("time")).alias("log_date"),

@@ -18,7 +18,7 @@ from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,8 @@ BYTE_ORDER_MARK = "\ufeff"
 SPLIT_BYTES = 64 << 20
 #: What opening a file costs a task, as bytes that it could read instead.
 OPEN_BYTES = 1 << 20
+#: Lines of a landed file that lie in one part, where many files are landed at once.
+PART_LINES = 1_000_000
 
 
 def landed_path(raw_dir: str, batch_name: str) -> str:
@@ -54,11 +56,12 @@ def is_missing_path(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def with_kept_mark(line: Column) -> Column:
-    """A line as it is written where each task writes one file. Readers drop a
-    byte-order mark at the start of a file, so a line that begins one with it gets
-    a second."""
-    first_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+def with_kept_mark(line: Column, first_of_file: Column | None = None) -> Column:
+    """A line as it is written. Readers drop a byte-order mark at the start of a
+    file, so a line that begins one with it gets a second. Without
+    ``first_of_file`` each task writes one file."""
+    if first_of_file is None:
+        first_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     return F.when(first_of_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
 
 
@@ -78,6 +81,30 @@ def land_file(raw_dir: str, batch_name: str, lines: DataFrame) -> str:
     return target
 
 
+def land_files(raw_dir: str, lines: DataFrame) -> None:
+    """Write the files of many landings (``batch_id, batch_name, line_no, line``) in
+    one job to a new raw directory. A name's folder holds a folder for each of its
+    landings. The latest is the file of that name, and the replaced ones tell what
+    the directory held before."""
+    place = ["file", "landing", "part"]
+    placed = lines.select(
+        # Spark would sort the lines anew, by folder only, if the name could be NULL.
+        F.coalesce("batch_name", F.lit("")).alias("file"), F.col("batch_id").alias("landing"),
+        F.floor(F.col("line_no") / PART_LINES).alias("part"), "line_no", F.col("line").cast("string").alias("line"))
+    first = F.row_number().over(Window.partitionBy(*place).orderBy("line_no")) == 1
+    ordered = placed.withColumn("_first", first).sortWithinPartitions(*place, "line_no")
+    ordered.select(*place, with_kept_mark(F.col("line"), F.col("_first")).alias("value")).write.partitionBy(
+        *place).option("lineSep", "\n").text(raw_dir)
+
+
+def read_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``batch_id, text``: every line that :func:`land_files` wrote, of replaced
+    files too."""
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(raw_dir)
+    landing = F.regexp_extract("_metadata.file_path", "/landing=([^/]+)/part=", 1)
+    return raw.select(landing.cast("bigint").alias("batch_id"), lenient_utf8(F.col("value")).alias("text"))
+
+
 def read_raw_directory(spark: SparkSession, raw_dir: str | list[str]) -> DataFrame:
     """Every line of every file in the raw directory, or in the landed files'
     folders that are listed, as ``text`` (decoded)."""

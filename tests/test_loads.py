@@ -50,6 +50,70 @@ def test_a_landing_reads_only_files_that_share_a_day(spark, tmp_dir, monkeypatch
         assert names(read[-1]) == files_read if files_read else isinstance(read[-1], str)
 
 
+def _made_up_landings(spark, landings):
+    """``log_lines`` and ``log_batches`` of ``(name, days)`` landings made up for the
+    test, two of which arrive at a time; a day that is None stands for a line without a record."""
+    text = 'h{0} - - [{1}/Jul/2023:01:00:00 +0000] "GET /{0} HTTP/1.1" 200 1'
+    lines = [(batch, k, (text.format(batch, day) if day else "no record").encode())
+             for batch, (_, days) in enumerate(landings) for k, day in enumerate(days)]
+    batches = [(batch, name, f"2023-08-01 00:{batch // 2:02d}:00") for batch, (name, _) in enumerate(landings)]
+    return (spark.createDataFrame(lines, "batch_id BIGINT, line_no INT, line BINARY"),
+            spark.createDataFrame(batches, "batch_id BIGINT, batch_name STRING, t STRING").selectExpr(
+                "batch_id", "batch_name", "cast(t AS TIMESTAMP) AS landed_at"))
+
+
+def test_many_landings_give_the_tables_of_single_ones(spark, tmp_dir):
+    """Replaced files give up days that others hold, that nobody holds, and that a later file brings back."""
+    landings = [("a.log", ["01", "02"]), ("b.log", ["02", None]), ("a.log", ["01", "03"]), ("a.log", []), ("_c/=.log", ["03", "03", None]),
+                ("b.log", []), ("d.log", ["02", "05"]), ("_c/=.log", ["04"])]
+    lines, batches = _made_up_landings(spark, landings)
+    earlier = spark.createDataFrame([("old", "-", "-", "GET /old HTTP/1.1", 200, 1, day) for day in ("03/Jul/2023", "09/Jul/2023", "09/Jul/2023", None)],
+                                    "host STRING, identity STRING, `user` STRING, request STRING, status INT, size BIGINT, log_date STRING")
+    single, many = (table_jobs.unique_name(kind) for kind in ("single", "many"))
+    for name in (single, many):
+        warehouse.create_processed_table(spark, name, f"{tmp_dir}/{name}")
+        warehouse.load_processed_table(spark, name, earlier)
+    total, expected = 4, []
+    for batch, (name, _) in enumerate(landings):
+        total = loads.ingest_landing(spark, f"{tmp_dir}/raw", single, name, lines.where(F.col("batch_id") == batch).drop("batch_id"), total)
+        assert total == spark.table(single).count()
+        expected.append((batch, total))
+    report = loads.ingest_landings(spark, f"{tmp_dir}/raw-many", many, lines, batches)
+    assert sorted(tuple(row) for row in report.collect()) == expected
+    assert as_multiset(spark.table(many).collect()) == as_multiset(spark.table(single).collect())
+
+
+def test_more_landings_take_no_more_jobs(spark, tmp_dir):
+    from loglark.sources import tables
+
+    jobs = []
+    for count in (3, 30):
+        lines, batches = _made_up_landings(spark, [(f"{k}.log", ["01", "02"]) for k in range(count)])
+        folder = f"{tmp_dir}/{count}"
+        lines.withColumn("line_id", F.monotonically_increasing_id()).write.parquet(tables.table_path(folder, tables.LOG_LINES))
+        batches.write.parquet(tables.table_path(folder, tables.LOG_BATCHES))
+        spark.createDataFrame([], "host STRING, identity STRING, `user` STRING, request STRING, status INT, size BIGINT, log_date STRING"
+                              ).write.parquet(tables.table_path(folder, tables.PROCESSED_LOGS))
+        spark.sparkContext.setJobGroup(folder, "landings")
+        assert sorted(row.total_rows for row in loads.ingest_batch(spark, folder).collect()) == [2 * k + 2 for k in range(count)]
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] < jobs[0] + 10
+
+
+def test_files_landed_at_once_keep_their_lines_in_order(spark, tmp_dir, monkeypatch):
+    """Lines made up for the test; byte-order marks begin a file, a part of it and a line within."""
+    monkeypatch.setattr(files, "PART_LINES", 3)
+    texts = ["\ufeffa", "b", "\ufeffc", "\ufeffd", "", "f\re", "g"]
+    rows = [(batch, "x.log", k, text.encode()) for k, text in reversed([*enumerate(texts)]) for batch in (1, 2)]
+    files.land_files(f"{tmp_dir}/raw", spark.createDataFrame(rows, "batch_id BIGINT, batch_name STRING, line_no INT, line BINARY"))
+    back = files.read_landings(spark, f"{tmp_dir}/raw")
+    assert as_multiset(back.collect()) == as_multiset([(batch, text) for batch in (1, 2) for text in texts])
+    for batch in (1, 2):
+        parts = [spark.read.option("lineSep", "\n").text(f"{tmp_dir}/raw/file=x.log/landing={batch}/part={k}").collect() for k in range(3)]
+        assert [row.value for part in parts for row in part] == texts
+
+
 def test_incremental_runs_and_restarts_give_the_full_load(spark, small_dir):
     full = as_multiset(table_jobs.load_processed_logs(spark, small_dir).collect())
     for runs in (1, 4):
